@@ -1,110 +1,97 @@
-"""Column-expression helpers shared by every layer.
+"""Spark SQL expression helpers shared by every layer.
 
-All helpers return built-in Spark expressions, so they stay inside
-whole-stage code generation; none of them evaluates Python per row.
+The helpers build Spark SQL expression *text* (``"try_cast(... AS DECIMAL(18,2))"``)
+that jobs hand to ``selectExpr``, ``expr`` or ``filter``.  A projection of a
+hundred columns is then one parsed statement on the JVM rather than
+thousands of client calls, and every expression is a built-in, so it stays
+inside whole-stage code generation; nothing evaluates Python per row.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+MONEY = "DECIMAL(18,2)"
+RATE = "DECIMAL(8,4)"
+PCT = "DECIMAL(38,2)"
 
-MONEY = "decimal(18,2)"
-RATE = "decimal(8,4)"
-PCT = "decimal(38,2)"
 
+def quote(value: object) -> str:
+    """A SQL literal for a string or number."""
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return str(value)
 
-def hundred() -> Column:
-    """The decimal literal 100.0, which keeps arithmetic exact."""
-    return F.lit(Decimal("100.0"))
 
+def in_list(values: Iterable[object]) -> str:
+    return "(" + ", ".join(quote(v) for v in values) + ")"
 
-def col(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
 
+def money(cents: str) -> str:
+    """Integer cents as currency units, DECIMAL(18,2), exact; NULL on overflow."""
+    return f"try_cast(try_divide({cents}, 100.0BD) AS {MONEY})"
 
-def money(cents: str | Column) -> Column:
-    """Integer cents as currency units, DECIMAL(18,2); NULL on overflow."""
-    return F.try_divide(col(cents), hundred()).try_cast(MONEY)
 
-
-def ratio(numerator: Column, denominator: Column, cast_to: str = RATE) -> Column:
-    """numerator / denominator cast to a narrow decimal.
+def ratio(numerator: str, denominator: str, cast_to: str = RATE) -> str:
+    """numerator / denominator in decimal arithmetic, cast to a narrow decimal.
 
     A zero or NULL divisor and a quotient that overflows the target type both
     give NULL rather than an error.
     """
-    return F.try_divide(numerator, denominator).try_cast(cast_to)
+    return f"try_cast(try_divide({numerator}, {denominator}) AS {cast_to})"
 
 
-def pct(part: Column, whole: Column, places: int = 2, cast_to: str | None = PCT) -> Column:
+def pct(part: str, whole: str, places: int = 2, cast_to: str | None = PCT) -> str:
     """part × 100 / whole, rounded half up; NULL when whole is 0 or NULL.
 
-    The arithmetic is decimal, so the rounding is exact.
+    ``part * 100.0BD`` keeps the arithmetic in decimals, so the rounding is exact.
     """
-    value = F.round(F.try_divide(part * hundred(), whole), places)
-    return value.try_cast(cast_to) if cast_to else value
+    value = f"round(try_divide(({part}) * 100.0BD, {whole}), {places})"
+    return f"try_cast({value} AS {cast_to})" if cast_to else value
 
 
-def flag(condition: Column) -> Column:
+def flag(condition: str) -> str:
     """A boolean that is FALSE, never NULL, when its condition is NULL."""
-    return F.coalesce(condition, F.lit(False))
+    return f"coalesce({condition}, false)"
 
 
-def count_of(condition: Column) -> Column:
+def count_of(condition: str) -> str:
     """Number of rows in the group where the condition holds (NULL counts 0)."""
-    return F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
-
+    return f"CAST(count_if(coalesce({condition}, false)) AS BIGINT)"
 
-def band(value: Column, bounds: Sequence[tuple[object, str]], otherwise: str | None,
-         inclusive: bool = False) -> Column:
-    """First matching band of an ordered list of (upper bound, label).
 
-    With ``inclusive`` the test is ``value <= bound`` else ``value < bound``.
-    A NULL value falls through to ``otherwise``.
-    """
-    expr = None
-    for bound, label in bounds:
-        test = value <= F.lit(bound) if inclusive else value < F.lit(bound)
-        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
+def band_below(value: str, bounds: Sequence[tuple[object, str]], otherwise: str) -> str:
+    """First band whose upper bound (exclusive) is above the value."""
+    whens = " ".join(f"WHEN {value} < {quote(b)} THEN {quote(label)}" for b, label in bounds)
+    return f"CASE {whens} ELSE {quote(otherwise)} END"
 
 
-def band_at_least(value: Column, bounds: Sequence[tuple[object, str]], otherwise: str) -> Column:
-    """First matching band of an ordered list of (lower bound, label), value >= bound."""
-    expr = None
-    for bound, label in bounds:
-        test = value >= F.lit(bound)
-        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    return expr.otherwise(F.lit(otherwise))
+def band_upto(value: str, bounds: Sequence[tuple[object, str]], otherwise: str) -> str:
+    """First band whose upper bound (inclusive) is at or above the value."""
+    whens = " ".join(f"WHEN {value} <= {quote(b)} THEN {quote(label)}" for b, label in bounds)
+    return f"CASE {whens} ELSE {quote(otherwise)} END"
 
 
-def lookup(value: Column, mapping: Iterable[tuple[Iterable[str], str]], otherwise: str | None) -> Column:
-    """Map groups of values to labels: [((v1, v2), label), ...]."""
-    expr = None
-    for values, label in mapping:
-        test = value.isin(list(values))
-        expr = F.when(test, F.lit(label)) if expr is None else expr.when(test, F.lit(label))
-    return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
+def band_from(value: str, bounds: Sequence[tuple[object, str]], otherwise: str) -> str:
+    """First band whose lower bound (inclusive) is at or below the value."""
+    whens = " ".join(f"WHEN {value} >= {quote(b)} THEN {quote(label)}" for b, label in bounds)
+    return f"CASE {whens} ELSE {quote(otherwise)} END"
 
 
-def trim_spaces(c: str | Column) -> Column:
-    """Strip ASCII spaces only, as SQL TRIM does."""
-    return F.trim(col(c))
+def lookup(value: str, mapping: Iterable[tuple[Iterable[str], object]],
+           otherwise: object | None) -> str:
+    """Map groups of values to labels: [((v1, v2), label), ...]; NULL or ``otherwise`` else."""
+    whens = " ".join(f"WHEN {value} IN {in_list(values)} THEN {quote(label)}"
+                     for values, label in mapping)
+    tail = f" ELSE {quote(otherwise)}" if otherwise is not None else ""
+    return f"CASE {whens}{tail} END"
 
 
-def file_name(path: str | Column) -> Column:
+def file_name(path: str) -> str:
     """The part of a path after its last '/'."""
-    return F.substring_index(col(path), "/", -1)
-
-
-def as_of_date(as_of: str | None) -> Column:
-    """The reference date as a DATE column; today's date when not given."""
-    return F.to_date(F.lit(as_of)) if as_of else F.current_date()
+    return f"substring_index({path}, '/', -1)"
 
 
-def first_of_month(d: Column) -> Column:
-    return F.trunc(d, "month")
+def as_of_date(as_of: str | None) -> str:
+    """The reference date as a DATE expression; today's date when not given."""
+    return f"DATE {quote(as_of)}" if as_of else "current_date()"

@@ -1,8 +1,8 @@
 """Named row-quality rules of the conformed (silver) tables.
 
-A rule is a predicate over the *conformed* columns, so it is tested after
-trimming and case normalisation.  A row is kept only when every rule of its
-entity is TRUE; a rule whose test is NULL drops the row as well.
+A rule is a Spark SQL predicate over the *conformed* columns, so it is
+tested after trimming and case normalisation.  A row is kept only when every
+rule of its entity is TRUE; a rule whose test is NULL drops the row as well.
 
 The rule names and their allowed value sets are part of the published data
 contract of each conformed table, so they are written out plainly here.
@@ -11,11 +11,9 @@ contract of each conformed table, so they are written out plainly here.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from typing import Callable, Sequence
+from typing import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from .expressions import in_list
 
 # Allowed values of the enumerated fields.
 CURRENCIES = ("USD", "GBP", "CAD", "AUD")
@@ -36,44 +34,44 @@ LIABILITIES = ("merchant", "issuer", "shared")
 
 @dataclass(frozen=True)
 class Rule:
-    """A named predicate; ``test()`` builds the Spark column lazily."""
+    """A named predicate, as Spark SQL text over conformed columns."""
 
     name: str
-    test: Callable[[], Column]
+    sql: str
 
 
-def not_null(c: str) -> Callable[[], Column]:
-    return lambda: F.col(c).isNotNull()
+def not_null(c: str) -> str:
+    return f"{c} IS NOT NULL"
 
 
-def one_of(c: str, values: Sequence[str]) -> Callable[[], Column]:
-    return lambda: F.col(c).isin(list(values))
+def one_of(c: str, values: Sequence[str]) -> str:
+    return f"{c} IN {in_list(values)}"
 
 
-def positive(c: str) -> Callable[[], Column]:
-    return lambda: F.col(c) > 0
+def positive(c: str) -> str:
+    return f"{c} > 0"
 
 
-def digits(c: str, n: int) -> Callable[[], Column]:
+def digits(c: str, n: int) -> str:
     """Exactly n ASCII digits."""
-    return lambda: (F.length(F.col(c)) == n) & F.col(c).rlike(f"^[0-9]{{{n}}}$")
+    return f"length({c}) = {n} AND {c} RLIKE '^[0-9]{{{n}}}$'"
 
 
-def within(c: str, low: int, high: int) -> Callable[[], Column]:
-    return lambda: F.col(c).between(low, high)
+def within(c: str, low: int, high: int) -> str:
+    return f"{c} BETWEEN {low} AND {high}"
 
 
-def not_blank(c: str) -> Callable[[], Column]:
-    return lambda: F.col(c).isNotNull() & (F.length(F.trim(F.col(c))) > 0)
+def not_blank(c: str) -> str:
+    return f"{c} IS NOT NULL AND length(trim({c})) > 0"
 
 
-def hashed(c: str) -> Callable[[], Column]:
-    """Starts with 'hash' and at least one more character (LIKE 'hash_%')."""
-    return lambda: F.col(c).isNotNull() & F.col(c).like("hash_%")
+def hashed(c: str) -> str:
+    """'hash' followed by at least one more character (LIKE 'hash_%', '_' is a wildcard)."""
+    return f"{c} IS NOT NULL AND {c} LIKE 'hash_%'"
 
 
-def off_by_at_most(c: str, parts: Callable[[], Column], cents: int) -> Callable[[], Column]:
-    return lambda: F.abs(F.col(c) - parts()) <= cents
+def off_by_at_most(c: str, parts: str, cents: int) -> str:
+    return f"abs({c} - ({parts})) <= {cents}"
 
 
 MERCHANT_RULES = (
@@ -112,8 +110,7 @@ ORDER_RULES = (
     Rule("valid_currency", one_of("order_currency", CURRENCIES)),
     Rule("valid_total", positive("total_amount_cents")),
     Rule("valid_amount_sum", off_by_at_most(
-        "total_amount_cents",
-        lambda: F.col("subtotal_cents") + F.col("tax_cents") + F.col("tip_cents"), 2)),
+        "total_amount_cents", "subtotal_cents + tax_cents + tip_cents", 2)),
     Rule("valid_created_at", not_null("order_created_at")),
     Rule("valid_channel", one_of("order_channel", CHANNELS)),
 )
@@ -138,8 +135,7 @@ PAYOUT_RULES = (
     Rule("valid_currency", one_of("payout_currency", CURRENCIES)),
     Rule("valid_gross", positive("gross_cents")),
     Rule("valid_net_calculation", off_by_at_most(
-        "net_cents",
-        lambda: F.col("gross_cents") - F.col("fees_cents") - F.col("reserve_cents"), 2)),
+        "net_cents", "gross_cents - fees_cents - reserve_cents", 2)),
     Rule("valid_status", one_of("payout_status", PAYOUT_STATUSES)),
     Rule("valid_paid_at", not_null("payout_paid_at")),
 )
@@ -151,8 +147,8 @@ DISPUTE_RULES = (
     Rule("valid_amount", positive("dispute_amount_cents")),
     Rule("valid_stage", one_of("dispute_stage", DISPUTE_STAGES)),
     Rule("valid_opened_at", not_null("dispute_opened_at")),
-    Rule("valid_date_logic", lambda: F.col("dispute_closed_at").isNull()
-         | (F.col("dispute_closed_at") >= F.col("dispute_opened_at"))),
+    Rule("valid_date_logic",
+         "dispute_closed_at IS NULL OR dispute_closed_at >= dispute_opened_at"),
     Rule("valid_status", one_of("dispute_status", DISPUTE_STATUSES)),
     Rule("valid_liability", one_of("liability_party", LIABILITIES)),
 )
@@ -176,10 +172,15 @@ RULES_BY_ENTITY = {
 }
 
 
-def passes(rule: Rule) -> Column:
+def passes(rule: Rule) -> str:
     """TRUE only when the rule's test is TRUE (NULL counts as a failure)."""
-    return F.coalesce(rule.test(), F.lit(False))
+    return f"coalesce(({rule.sql}), false)"
 
 
-def passes_all(rules: Sequence[Rule]) -> Column:
-    return reduce(lambda a, b: a & b, (passes(r) for r in rules))
+def all_pass(rules: Sequence[Rule]) -> str:
+    """Conjunction of the rules; NULL (and so dropped by a filter) when one is NULL.
+
+    Left as a plain conjunction so Catalyst can push the parts that test raw
+    columns (IS NOT NULL, ranges, IN lists) into the Parquet scan.
+    """
+    return " AND ".join(f"({r.sql})" for r in rules)

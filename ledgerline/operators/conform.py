@@ -18,15 +18,14 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ..functions.expressions import (
-    RATE, as_of_date, band, flag, hundred, lookup, money, ratio, trim_spaces,
+    as_of_date, band_below, band_upto, flag, in_list, lookup, money, quote, ratio,
 )
 from ..functions.rules import (
     CUSTOMER_RULES, DISPUTE_RULES, MERCHANT_RULES, ORDER_RULES, PAYMENT_RULES,
-    PAYOUT_RULES, TRANSACTION_RULES, Rule,
+    PAYOUT_RULES, TRANSACTION_RULES, Rule, all_pass,
 )
 
 # Merchant category code ranges (inclusive, compared as strings) and labels.
@@ -71,6 +70,13 @@ DISPUTE_CATEGORIES = (
     (("UNAUTHORIZED",), "unauthorized"),
 )
 
+# Card brand network tiers; other brands have no tier.
+NETWORK_TIERS = (
+    (("visa", "mastercard", "discover"), "general"),
+    (("amex",), "premium"),
+    (("diners",), "specialty"),
+)
+
 # Dispute stage severity, lowest to highest.
 STAGE_SEVERITY = (("inquiry", 1), ("chargeback", 2), ("pre_arbitration", 3), ("arbitration", 4))
 
@@ -128,71 +134,55 @@ CONFORMED_COLUMNS = {
 }
 
 
-def _ingested(raw: DataFrame) -> Column:
-    """Carry the raw table's ingestion time; a feed read directly has none yet."""
-    if "_ingested_at" in raw.columns:
-        return F.col("_ingested_at")
-    return F.current_timestamp().alias("_ingested_at")
-
+def _lineage(raw: DataFrame, keep: Sequence[str]) -> list[str]:
+    """Carry the raw table's ingestion time (a feed read directly has none yet),
+    stamp the processing time and pass through any requested raw columns."""
+    ingested = "_ingested_at" if "_ingested_at" in raw.columns else "current_timestamp()"
+    return [f"{ingested} AS _ingested_at", "current_timestamp() AS _processed_at",
+            *[f"`{c}`" for c in keep]]
 
-def _lineage(raw: DataFrame, keep: Sequence[str]) -> list[Column]:
-    return [_ingested(raw).alias("_ingested_at"),
-            F.current_timestamp().alias("_processed_at"),
-            *[F.col(c) for c in keep]]
 
-
-def _keep_valid(df: DataFrame, rules: Sequence[Rule], enforce: bool) -> DataFrame:
-    if not enforce:
-        return df
-    condition = None
-    for rule in rules:
-        test = rule.test()
-        condition = test if condition is None else condition & test
-    return df.filter(condition)
+def _project(raw: DataFrame, columns: list[tuple[str, str]], rules: Sequence[Rule],
+             keep: Sequence[str], enforce: bool) -> DataFrame:
+    out = raw.selectExpr(*[f"{expr} AS {name}" for name, expr in columns], *_lineage(raw, keep))
+    return out.filter(all_pass(rules)) if enforce else out
 
 
 def conform_merchants(raw: DataFrame, keep: Sequence[str] = (), enforce: bool = True) -> DataFrame:
     """Merchants: trimmed ids and names, normalised statuses, category group."""
-    mcc = F.col("mcc")
-    category = None
-    for low, high, label in MCC_RANGES:
-        test = mcc.between(low, high)
-        category = F.when(test, label) if category is None else category.when(test, label)
-    kyb, tier, risk = F.lower("kyb_status"), F.lower("pricing_tier"), F.lower("risk_level")
-    out = raw.select(
-        trim_spaces("merchant_id").alias("merchant_id"),
-        trim_spaces("legal_name").alias("legal_name"),
-        mcc.alias("merchant_category_code"),
-        F.upper("country").alias("country_code"),
-        kyb.alias("kyb_status"),
-        tier.alias("pricing_tier"),
-        risk.alias("risk_level"),
-        flag(kyb == "approved").alias("is_kyb_approved"),
-        flag(risk.isin("high", "critical")).alias("is_high_risk"),
-        flag(tier == "enterprise").alias("is_enterprise"),
-        category.otherwise("other").alias("mcc_category"),
-        F.col("created_at").alias("merchant_created_at"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, MERCHANT_RULES, enforce)
+    category = " ".join(f"WHEN mcc BETWEEN {quote(low)} AND {quote(high)} THEN {quote(label)}"
+                        for low, high, label in MCC_RANGES)
+    columns = [
+        ("merchant_id", "trim(merchant_id)"),
+        ("legal_name", "trim(legal_name)"),
+        ("merchant_category_code", "mcc"),
+        ("country_code", "upper(country)"),
+        ("kyb_status", "lower(kyb_status)"),
+        ("pricing_tier", "lower(pricing_tier)"),
+        ("risk_level", "lower(risk_level)"),
+        ("is_kyb_approved", flag("lower(kyb_status) = 'approved'")),
+        ("is_high_risk", flag("lower(risk_level) IN ('high', 'critical')")),
+        ("is_enterprise", flag("lower(pricing_tier) = 'enterprise'")),
+        ("mcc_category", f"CASE {category} ELSE 'other' END"),
+        ("merchant_created_at", "created_at"),
+    ]
+    return _project(raw, columns, MERCHANT_RULES, keep, enforce)
 
 
 def conform_customers(raw: DataFrame, as_of: str | None, keep: Sequence[str] = (),
                       enforce: bool = True) -> DataFrame:
     """Customers: lower-cased hashes and type, VIP/flagged flags, tenure in days."""
-    ctype = F.lower("customer_type")
-    out = raw.select(
-        trim_spaces("customer_id").alias("customer_id"),
-        F.lower("email_hash").alias("email_hash"),
-        F.lower("phone_hash").alias("phone_hash"),
-        ctype.alias("customer_type"),
-        flag(ctype == "vip").alias("is_vip_customer"),
-        flag(ctype == "flagged").alias("is_flagged_customer"),
-        F.datediff(as_of_date(as_of), F.to_date("created_at")).alias("customer_tenure_days"),
-        F.col("created_at").alias("customer_created_at"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, CUSTOMER_RULES, enforce)
+    columns = [
+        ("customer_id", "trim(customer_id)"),
+        ("email_hash", "lower(email_hash)"),
+        ("phone_hash", "lower(phone_hash)"),
+        ("customer_type", "lower(customer_type)"),
+        ("is_vip_customer", flag("lower(customer_type) = 'vip'")),
+        ("is_flagged_customer", flag("lower(customer_type) = 'flagged'")),
+        ("customer_tenure_days", f"datediff({as_of_date(as_of)}, to_date(created_at))"),
+        ("customer_created_at", "created_at"),
+    ]
+    return _project(raw, columns, CUSTOMER_RULES, keep, enforce)
 
 
 def conform_payments(raw: DataFrame, as_of: str | None, keep: Sequence[str] = (),
@@ -200,200 +190,171 @@ def conform_payments(raw: DataFrame, as_of: str | None, keep: Sequence[str] = ()
     """Payment instruments: masked card, wallet, expiry and network tier.
 
     The expiry date is only built for a month in 1..12, so an impossible
-    month yields a NULL (not expired) instead of an error; such rows are
+    month yields NULL (not expired) instead of an error; such rows are
     dropped by the expiry rule anyway.
     """
-    brand = F.lower("brand")
-    status = F.lower("status")
-    month, year = F.col("expiry_month"), F.col("expiry_year")
-    expiry = F.when(month.between(1, 12) & year.between(1, 9999),
-                    F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
-    out = raw.select(
-        trim_spaces("payment_id").alias("payment_id"),
-        trim_spaces("customer_id").alias("customer_id"),
-        brand.alias("card_brand"),
-        F.col("bin").alias("card_bin"),
-        F.concat(F.lit("****-"), F.col("last4")).alias("card_last4_masked"),
-        F.col("last4").alias("card_last4"),
-        month.alias("card_expiry_month"),
-        year.alias("card_expiry_year"),
-        F.when(F.col("wallet_type").isNull(), F.lit("card_only"))
-         .otherwise(F.lower("wallet_type")).alias("wallet_type"),
-        status.alias("payment_status"),
-        flag(status == "active").alias("is_active"),
-        F.col("wallet_type").isNotNull().alias("is_wallet_payment"),
-        flag(expiry < as_of_date(as_of)).alias("is_expired"),
-        F.when(brand.isin("visa", "mastercard", "discover"), "general")
-         .when(brand == "amex", "premium")
-         .when(brand == "diners", "specialty").alias("card_network_tier"),
-        F.col("first_seen_at").alias("payment_first_seen_at"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, PAYMENT_RULES, enforce)
+    expiry = ("CASE WHEN expiry_month BETWEEN 1 AND 12 AND expiry_year BETWEEN 1 AND 9999 "
+              "THEN make_date(CAST(expiry_year AS INT), CAST(expiry_month AS INT), 1) END")
+    columns = [
+        ("payment_id", "trim(payment_id)"),
+        ("customer_id", "trim(customer_id)"),
+        ("card_brand", "lower(brand)"),
+        ("card_bin", "bin"),
+        ("card_last4_masked", "concat('****-', last4)"),
+        ("card_last4", "last4"),
+        ("card_expiry_month", "expiry_month"),
+        ("card_expiry_year", "expiry_year"),
+        ("wallet_type", "CASE WHEN wallet_type IS NULL THEN 'card_only' ELSE lower(wallet_type) END"),
+        ("payment_status", "lower(status)"),
+        ("is_active", flag("lower(status) = 'active'")),
+        ("is_wallet_payment", "wallet_type IS NOT NULL"),
+        ("is_expired", flag(f"{expiry} < {as_of_date(as_of)}")),
+        ("card_network_tier", lookup("lower(brand)", NETWORK_TIERS, None)),
+        ("payment_first_seen_at", "first_seen_at"),
+    ]
+    return _project(raw, columns, PAYMENT_RULES, keep, enforce)
 
 
 def conform_orders(raw: DataFrame, keep: Sequence[str] = (), enforce: bool = True) -> DataFrame:
     """Orders: money amounts, tax and tip rates, channel, size band, calendar."""
-    channel = F.lower("channel")
-    subtotal = F.col("subtotal_cents")
-    total = F.col("total_amount_cents")
-    one = F.lit(1).cast("decimal(1,0)")
-    out = raw.select(
-        trim_spaces("order_id").alias("order_id"),
-        trim_spaces("merchant_id").alias("merchant_id"),
-        trim_spaces("customer_id").alias("customer_id"),
-        F.col("currency").alias("order_currency"),
-        subtotal.alias("subtotal_cents"),
-        F.col("tax_cents"),
-        F.col("tip_cents"),
-        total.alias("total_amount_cents"),
-        money("subtotal_cents").alias("subtotal_amount"),
-        money("tax_cents").alias("tax_amount"),
-        money("tip_cents").alias("tip_amount"),
-        money("total_amount_cents").alias("total_amount"),
-        ratio(F.col("tax_cents") * one, subtotal, RATE).alias("tax_rate"),
-        ratio(F.col("tip_cents") * one, subtotal, RATE).alias("tip_rate"),
-        channel.alias("order_channel"),
-        flag(channel == "ecommerce").alias("is_ecommerce_order"),
-        flag(F.col("tip_cents") > 0).alias("has_tip"),
-        flag(total >= 10000).alias("is_high_value_order"),
-        band(total, ORDER_SIZE_BANDS, "extra_large").alias("order_size_category"),
-        F.col("created_at").alias("order_created_at"),
-        F.to_date("created_at").alias("order_date"),
-        F.hour("created_at").alias("order_hour"),
-        F.dayofweek("created_at").alias("order_day_of_week"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, ORDER_RULES, enforce)
+    columns = [
+        ("order_id", "trim(order_id)"),
+        ("merchant_id", "trim(merchant_id)"),
+        ("customer_id", "trim(customer_id)"),
+        ("order_currency", "currency"),
+        ("subtotal_cents", "subtotal_cents"),
+        ("tax_cents", "tax_cents"),
+        ("tip_cents", "tip_cents"),
+        ("total_amount_cents", "total_amount_cents"),
+        ("subtotal_amount", money("subtotal_cents")),
+        ("tax_amount", money("tax_cents")),
+        ("tip_amount", money("tip_cents")),
+        ("total_amount", money("total_amount_cents")),
+        ("tax_rate", ratio("tax_cents * 1.0BD", "subtotal_cents")),
+        ("tip_rate", ratio("tip_cents * 1.0BD", "subtotal_cents")),
+        ("order_channel", "lower(channel)"),
+        ("is_ecommerce_order", flag("lower(channel) = 'ecommerce'")),
+        ("has_tip", flag("tip_cents > 0")),
+        ("is_high_value_order", flag("total_amount_cents >= 10000")),
+        ("order_size_category", band_below("total_amount_cents", ORDER_SIZE_BANDS, "extra_large")),
+        ("order_created_at", "created_at"),
+        ("order_date", "to_date(created_at)"),
+        ("order_hour", "hour(created_at)"),
+        ("order_day_of_week", "dayofweek(created_at)"),
+    ]
+    return _project(raw, columns, ORDER_RULES, keep, enforce)
 
 
 def conform_transactions(raw: DataFrame, keep: Sequence[str] = (),
                          enforce: bool = True) -> DataFrame:
     """Transactions: flattened state, decoded response, fees, net and outcome flags."""
-    state = F.col("state.state_name")
-    code = F.col("response_code")
-    three_ds = F.col("three_ds")
-    amount = F.col("amount_cents")
-    fees = F.col("fees_total_cents")
-    description = None
-    for value, label in RESPONSE_CODES:
-        description = F.when(code == value, label) if description is None \
-            else description.when(code == value, label)
-    out = raw.select(
-        trim_spaces("txn_id").alias("txn_id"),
-        trim_spaces("order_id").alias("order_id"),
-        trim_spaces("payment_id").alias("payment_id"),
-        F.col("currency").alias("transaction_currency"),
-        amount.alias("amount_cents"),
-        money("amount_cents").alias("transaction_amount"),
-        F.lower(state).alias("transaction_state"),
-        F.from_unixtime((F.col("state.timestamp") / 1000).cast("bigint")).alias("state_timestamp"),
-        lookup(state, STATE_CATEGORIES, "in_progress").alias("transaction_state_category"),
-        trim_spaces(code).alias("response_code"),
-        description.otherwise("other_decline").alias("response_code_description"),
-        F.lower(three_ds).alias("three_ds_status"),
-        flag(three_ds.isin("frictionless", "challenge")).alias("is_3ds_authenticated"),
-        fees.alias("fees_total_cents"),
-        money("fees_total_cents").alias("fees_total_amount"),
-        F.col("network_fee_cents"),
-        money("network_fee_cents").alias("network_fee_amount"),
-        ratio(fees * hundred(), amount, RATE).alias("effective_fee_rate_pct"),
-        (amount - fees).alias("net_amount_cents"),
-        money(amount - fees).alias("net_amount"),
-        F.lower("processor_name").alias("processor_name"),
-        flag(state.isin(*SUCCESS_STATES)).alias("is_successful"),
-        flag(state.isin(*FAILED_STATES)).alias("is_failed"),
-        flag(state.isin(*DISPUTED_STATES)).alias("is_disputed"),
-        flag(code != "00").alias("is_declined"),
-        F.col("authorized_at").alias("transaction_authorized_at"),
-        F.to_date("authorized_at").alias("transaction_date"),
-        F.hour("authorized_at").alias("transaction_hour"),
-        F.dayofweek("authorized_at").alias("transaction_day_of_week"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, TRANSACTION_RULES, enforce)
+    state = "state.state_name"
+    responses = " ".join(f"WHEN response_code = {quote(code)} THEN {quote(label)}"
+                         for code, label in RESPONSE_CODES)
+    columns = [
+        ("txn_id", "trim(txn_id)"),
+        ("order_id", "trim(order_id)"),
+        ("payment_id", "trim(payment_id)"),
+        ("transaction_currency", "currency"),
+        ("amount_cents", "amount_cents"),
+        ("transaction_amount", money("amount_cents")),
+        ("transaction_state", f"lower({state})"),
+        ("state_timestamp", "from_unixtime(CAST(state.timestamp / 1000 AS BIGINT))"),
+        ("transaction_state_category", lookup(state, STATE_CATEGORIES, "in_progress")),
+        ("response_code", "trim(response_code)"),
+        ("response_code_description", f"CASE {responses} ELSE 'other_decline' END"),
+        ("three_ds_status", "lower(three_ds)"),
+        ("is_3ds_authenticated", flag("three_ds IN ('frictionless', 'challenge')")),
+        ("fees_total_cents", "fees_total_cents"),
+        ("fees_total_amount", money("fees_total_cents")),
+        ("network_fee_cents", "network_fee_cents"),
+        ("network_fee_amount", money("network_fee_cents")),
+        ("effective_fee_rate_pct", ratio("fees_total_cents * 100.0BD", "amount_cents")),
+        ("net_amount_cents", "amount_cents - fees_total_cents"),
+        ("net_amount", money("amount_cents - fees_total_cents")),
+        ("processor_name", "lower(processor_name)"),
+        ("is_successful", flag(f"{state} IN {in_list(SUCCESS_STATES)}")),
+        ("is_failed", flag(f"{state} IN {in_list(FAILED_STATES)}")),
+        ("is_disputed", flag(f"{state} IN {in_list(DISPUTED_STATES)}")),
+        ("is_declined", flag("response_code <> '00'")),
+        ("transaction_authorized_at", "authorized_at"),
+        ("transaction_date", "to_date(authorized_at)"),
+        ("transaction_hour", "hour(authorized_at)"),
+        ("transaction_day_of_week", "dayofweek(authorized_at)"),
+    ]
+    return _project(raw, columns, TRANSACTION_RULES, keep, enforce)
 
 
 def conform_payouts(raw: DataFrame, keep: Sequence[str] = (), enforce: bool = True) -> DataFrame:
-    """Payouts: money amounts, fee/reserve/net rates, size band, settlement delay."""
-    gross = F.col("gross_cents")
-    status = F.lower("status")
-    count = F.col("transaction_count")
-    out = raw.select(
-        trim_spaces("payout_id").alias("payout_id"),
-        trim_spaces("merchant_id").alias("merchant_id"),
-        F.col("batch_day").alias("payout_batch_date"),
-        F.col("currency").alias("payout_currency"),
-        gross.alias("gross_cents"),
-        F.col("fees_cents"),
-        F.col("reserve_cents"),
-        F.col("net_cents"),
-        money("gross_cents").alias("gross_amount"),
-        money("fees_cents").alias("fees_amount"),
-        money("reserve_cents").alias("reserve_amount"),
-        money("net_cents").alias("net_amount"),
-        ratio(F.col("fees_cents") * hundred(), gross, RATE).alias("effective_fee_rate_pct"),
-        ratio(F.col("reserve_cents") * hundred(), gross, RATE).alias("reserve_rate_pct"),
-        ratio(F.col("net_cents") * hundred(), gross, RATE).alias("net_margin_pct"),
-        count.alias("payout_transaction_count"),
-        # Average per payout transaction, divided in floating point as the
-        # integer quotient gross / count is not exact.
-        F.try_divide(F.try_divide(gross, count), hundred()).try_cast("decimal(18,2)")
-         .alias("avg_transaction_amount"),
-        status.alias("payout_status"),
-        flag(status == "paid").alias("is_payout_completed"),
-        flag(status == "failed").alias("is_payout_failed"),
-        flag(status == "in_transit").alias("is_payout_in_transit"),
-        band(gross, PAYOUT_SIZE_BANDS, "extra_large").alias("payout_size_category"),
-        flag(gross >= 100000).alias("is_large_payout"),
-        F.col("paid_at").alias("payout_paid_at"),
-        F.datediff(F.to_date("paid_at"), F.col("batch_day")).alias("settlement_delay_days"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, PAYOUT_RULES, enforce)
+    """Payouts: money amounts, fee/reserve/net rates, size band, settlement delay.
+
+    The average amount per payout transaction divides in floating point, as
+    gross / count is generally not a finite decimal.
+    """
+    columns = [
+        ("payout_id", "trim(payout_id)"),
+        ("merchant_id", "trim(merchant_id)"),
+        ("payout_batch_date", "batch_day"),
+        ("payout_currency", "currency"),
+        ("gross_cents", "gross_cents"),
+        ("fees_cents", "fees_cents"),
+        ("reserve_cents", "reserve_cents"),
+        ("net_cents", "net_cents"),
+        ("gross_amount", money("gross_cents")),
+        ("fees_amount", money("fees_cents")),
+        ("reserve_amount", money("reserve_cents")),
+        ("net_amount", money("net_cents")),
+        ("effective_fee_rate_pct", ratio("fees_cents * 100.0BD", "gross_cents")),
+        ("reserve_rate_pct", ratio("reserve_cents * 100.0BD", "gross_cents")),
+        ("net_margin_pct", ratio("net_cents * 100.0BD", "gross_cents")),
+        ("payout_transaction_count", "transaction_count"),
+        ("avg_transaction_amount",
+         "try_cast(try_divide(try_divide(gross_cents, transaction_count), 100.0BD) "
+         "AS DECIMAL(18,2))"),
+        ("payout_status", "lower(status)"),
+        ("is_payout_completed", flag("lower(status) = 'paid'")),
+        ("is_payout_failed", flag("lower(status) = 'failed'")),
+        ("is_payout_in_transit", flag("lower(status) = 'in_transit'")),
+        ("payout_size_category", band_below("gross_cents", PAYOUT_SIZE_BANDS, "extra_large")),
+        ("is_large_payout", flag("gross_cents >= 100000")),
+        ("payout_paid_at", "paid_at"),
+        ("settlement_delay_days", "datediff(to_date(paid_at), batch_day)"),
+    ]
+    return _project(raw, columns, PAYOUT_RULES, keep, enforce)
 
 
 def conform_disputes(raw: DataFrame, as_of: str | None, keep: Sequence[str] = (),
                      enforce: bool = True) -> DataFrame:
     """Disputes: reason category, stage severity, age, outcome and SLA band."""
-    reason = F.upper("reason_code")
-    stage = F.lower("stage")
-    liability = F.lower("liability")
-    status = F.lower("status")
-    opened_date = F.to_date("opened_at")
-    closed_date = F.to_date("closed_at")
-    age = F.datediff(F.coalesce(closed_date, as_of_date(as_of)), opened_date)
-    severity = None
-    for name, level in STAGE_SEVERITY:
-        severity = F.when(stage == name, F.lit(level)) if severity is None \
-            else severity.when(stage == name, F.lit(level))
-    out = raw.select(
-        trim_spaces("dispute_id").alias("dispute_id"),
-        trim_spaces("txn_id").alias("txn_id"),
-        reason.alias("dispute_reason_code"),
-        lookup(reason, DISPUTE_CATEGORIES, "other").alias("dispute_category"),
-        stage.alias("dispute_stage"),
-        liability.alias("liability_party"),
-        status.alias("dispute_status"),
-        severity.alias("stage_severity_level"),
-        F.col("amount_cents").alias("dispute_amount_cents"),
-        money("amount_cents").alias("dispute_amount"),
-        F.col("opened_at").alias("dispute_opened_at"),
-        F.col("closed_at").alias("dispute_closed_at"),
-        age.alias("dispute_age_days"),
-        opened_date.alias("dispute_opened_date"),
-        closed_date.alias("dispute_closed_date"),
-        F.col("closed_at").isNotNull().alias("is_dispute_closed"),
-        flag(status == "won").alias("is_dispute_won"),
-        flag(status == "lost").alias("is_dispute_lost"),
-        flag(liability == "merchant").alias("is_merchant_liable"),
-        flag(liability == "issuer").alias("is_issuer_liable"),
-        flag(reason == "FRAUD").alias("is_fraud_dispute"),
-        flag(stage.isin("pre_arbitration", "arbitration")).alias("is_escalated"),
-        band(age, SLA_BANDS, "sla_breached", inclusive=True).alias("sla_status"),
-        *_lineage(raw, keep),
-    )
-    return _keep_valid(out, DISPUTE_RULES, enforce)
+    age = f"datediff(coalesce(to_date(closed_at), {as_of_date(as_of)}), to_date(opened_at))"
+    severity = " ".join(f"WHEN lower(stage) = {quote(name)} THEN {level}"
+                        for name, level in STAGE_SEVERITY)
+    columns = [
+        ("dispute_id", "trim(dispute_id)"),
+        ("txn_id", "trim(txn_id)"),
+        ("dispute_reason_code", "upper(reason_code)"),
+        ("dispute_category", lookup("upper(reason_code)", DISPUTE_CATEGORIES, "other")),
+        ("dispute_stage", "lower(stage)"),
+        ("liability_party", "lower(liability)"),
+        ("dispute_status", "lower(status)"),
+        ("stage_severity_level", f"CASE {severity} END"),
+        ("dispute_amount_cents", "amount_cents"),
+        ("dispute_amount", money("amount_cents")),
+        ("dispute_opened_at", "opened_at"),
+        ("dispute_closed_at", "closed_at"),
+        ("dispute_age_days", age),
+        ("dispute_opened_date", "to_date(opened_at)"),
+        ("dispute_closed_date", "to_date(closed_at)"),
+        ("is_dispute_closed", "closed_at IS NOT NULL"),
+        ("is_dispute_won", flag("lower(status) = 'won'")),
+        ("is_dispute_lost", flag("lower(status) = 'lost'")),
+        ("is_merchant_liable", flag("lower(liability) = 'merchant'")),
+        ("is_issuer_liable", flag("lower(liability) = 'issuer'")),
+        ("is_fraud_dispute", flag("upper(reason_code) = 'FRAUD'")),
+        ("is_escalated", flag("lower(stage) IN ('pre_arbitration', 'arbitration')")),
+        ("sla_status", band_upto(age, SLA_BANDS, "sla_breached")),
+    ]
+    return _project(raw, columns, DISPUTE_RULES, keep, enforce)
 
 
 def conform(entity: str, raw: DataFrame, as_of: str | None = None, keep: Sequence[str] = (),

@@ -12,7 +12,7 @@ Repeated keys multiply rows: the joins never deduplicate silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,35 +21,29 @@ def select_as(df: DataFrame, alias: str, columns: list[str]) -> DataFrame:
     return df.select(*columns).alias(alias)
 
 
-def q(name: str, as_name: str | None = None) -> Column:
-    """A qualified column such as ``t.txn_id``, optionally renamed."""
-    column = F.col(name)
-    return column.alias(as_name) if as_name else column.alias(name.split(".", 1)[1])
-
-
 def join_order(t: DataFrame, o: DataFrame) -> DataFrame:
     """Transactions (alias t) to their order (alias o); orphans vanish."""
-    return t.join(o, F.col("t.order_id") == F.col("o.order_id"), "inner")
+    return t.join(o, F.expr("t.order_id = o.order_id"), "inner")
 
 
 def join_merchant(df: DataFrame, m: DataFrame) -> DataFrame:
     """Attach the order's merchant (alias m)."""
-    return df.join(m, F.col("o.merchant_id") == F.col("m.merchant_id"), "inner")
+    return df.join(m, F.expr("o.merchant_id = m.merchant_id"), "inner")
 
 
 def join_customer(df: DataFrame, c: DataFrame) -> DataFrame:
     """Attach the order's customer (alias c), not the card owner."""
-    return df.join(c, F.col("o.customer_id") == F.col("c.customer_id"), "inner")
+    return df.join(c, F.expr("o.customer_id = c.customer_id"), "inner")
 
 
 def join_instrument(df: DataFrame, p: DataFrame) -> DataFrame:
     """Attach the payment instrument (alias p) used by the transaction."""
-    return df.join(p, F.col("t.payment_id") == F.col("p.payment_id"), "inner")
+    return df.join(p, F.expr("t.payment_id = p.payment_id"), "inner")
 
 
 def attach_disputes(df: DataFrame, d: DataFrame) -> DataFrame:
     """Left join disputes (alias d): one row per dispute, or one without."""
-    return df.join(d, F.col("t.txn_id") == F.col("d.txn_id"), "left")
+    return df.join(d, F.expr("t.txn_id = d.txn_id"), "left")
 
 
 def attach_payouts(df: DataFrame, y: DataFrame, merchant: str, day: str) -> DataFrame:
@@ -59,5 +53,4 @@ def attach_payouts(df: DataFrame, y: DataFrame, merchant: str, day: str) -> Data
     NULL payout fields.  Currency is not part of the match.
     """
     return df.join(
-        y, (F.col(merchant) == F.col("y.merchant_id")) & (F.col(day) == F.col("y.payout_batch_date")),
-        "left")
+        y, F.expr(f"{merchant} = y.merchant_id AND {day} = y.payout_batch_date"), "left")

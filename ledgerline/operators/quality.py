@@ -10,31 +10,31 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import file_name
-from ..functions.rules import RULES_BY_ENTITY, passes, passes_all
+from ..functions.expressions import file_name, quote
+from ..functions.rules import RULES_BY_ENTITY, all_pass, passes
 from ..sources.feeds import ENTITIES, FEEDS
 from .conform import conform
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_file", "_source_file_name", "_source_file_modified")
 
 
-def raw_records(feed: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+def raw_records(feed: DataFrame, ingested_at: str = "current_timestamp()") -> DataFrame:
     """Landed records as raw rows: feed columns as they arrived plus lineage.
 
     ``_source_file`` is the landing file, ``_source_file_name`` its last path
     part, ``_source_file_modified`` its landing time and ``_ingested_at`` the
     time of this run.  Nothing is trimmed, cast or filtered.
     """
-    data_columns = [c for c in feed.columns if c not in ("source_file", "landed_at")]
-    return feed.select(
+    data_columns = [f"`{c}`" for c in feed.columns if c not in ("source_file", "landed_at")]
+    return feed.selectExpr(
         *data_columns,
-        (ingested_at if ingested_at is not None else F.current_timestamp()).alias("_ingested_at"),
-        F.col("source_file").alias("_source_file"),
-        file_name("source_file").alias("_source_file_name"),
-        F.col("landed_at").alias("_source_file_modified"),
+        f"{ingested_at} AS _ingested_at",
+        "source_file AS _source_file",
+        f"{file_name('source_file')} AS _source_file_name",
+        "landed_at AS _source_file_modified",
     )
 
 
@@ -57,17 +57,15 @@ def expectation_counts(feeds: dict[str, DataFrame], as_of: str | None) -> DataFr
         rules = RULES_BY_ENTITY[entity]
         checked = _checked(entity, feeds[entity], as_of, ())
         totals = checked.agg(
-            F.count(F.lit(1)).alias("input_rows"),
-            F.count_if(passes_all(rules)).alias("kept_rows"),
-            *[F.count_if(~passes(r)).alias(f"fail_{i}") for i, r in enumerate(rules)],
+            F.expr("count(1) AS input_rows"),
+            F.expr(f"count_if(coalesce({all_pass(rules)}, false)) AS kept_rows"),
+            *[F.expr(f"count_if(NOT {passes(r)}) AS fail_{i}") for i, r in enumerate(rules)],
         )
-        stacked = F.explode(F.array(*[
-            F.struct(F.lit(r.name).alias("rule_name"), F.col(f"fail_{i}").alias("failed_rows"))
-            for i, r in enumerate(rules)]))
-        reports.append(totals.select(
-            F.lit(entity).alias("feed"), F.col("input_rows"), F.col("kept_rows"),
-            stacked.alias("r"))
-            .select("feed", "r.rule_name", "input_rows", "r.failed_rows", "kept_rows"))
+        pairs = ", ".join(f"{quote(r.name)}, fail_{i}" for i, r in enumerate(rules))
+        reports.append(totals.selectExpr(
+            f"{quote(entity)} AS feed", "input_rows", "kept_rows",
+            f"stack({len(rules)}, {pairs}) AS (rule_name, failed_rows)")
+            .select("feed", "rule_name", "input_rows", "failed_rows", "kept_rows"))
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -86,12 +84,8 @@ def rule_violations(feeds: dict[str, DataFrame], as_of: str | None) -> DataFrame
         key = FEEDS[entity].key
         feed = feeds[entity].withColumn("__record_id", F.col(key))
         checked = _checked(entity, feed, as_of, ("__record_id", "source_file", "landed_at"))
-        failed = F.filter(
-            F.array(*[F.when(~passes(r), F.lit(r.name)) for r in rules]),
-            lambda x: x.isNotNull())
-        listings.append(checked.select(
-            F.lit(entity).alias("feed"),
-            F.col("__record_id").alias("record_id"),
-            "source_file", "landed_at",
-            F.explode(failed).alias("rule_name")))
+        names = ", ".join(f"CASE WHEN NOT {passes(r)} THEN {quote(r.name)} END" for r in rules)
+        listings.append(checked.selectExpr(
+            f"{quote(entity)} AS feed", "__record_id AS record_id", "source_file", "landed_at",
+            f"explode(filter(array({names}), x -> x IS NOT NULL)) AS rule_name"))
     return reduce(DataFrame.unionByName, listings)

@@ -7,16 +7,15 @@ currency units.  A NULL condition scores 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ..functions.expressions import flag
 
-# Merchant risk level points; not-approved KYB adds 10.
+# Merchant risk level points; a not-approved KYB status adds 10.
 MERCHANT_LEVEL_POINTS = (("critical", 30), ("high", 20), ("medium", 10))
-# Transaction amount points (amount strictly above the bound).
+# Transaction amount points, for an amount strictly above the bound.
 AMOUNT_POINTS = ((1000, 15), (500, 10), (100, 5))
-# Total score classification (at least the bound).
+# Total score classes, for a total at least the bound.
 RISK_CLASSES = ((70, "critical"), (50, "high"), (30, "medium"))
 INDICATORS = (
     "confirmed_fraud", "suspected_fraud", "flagged_customer_decline", "high_value_no_auth",
@@ -24,91 +23,75 @@ INDICATORS = (
 )
 
 
-def _points(expr: Column | None, test: Column, points: int) -> Column:
-    return F.when(test, F.lit(points)) if expr is None else expr.when(test, F.lit(points))
+def merchant_risk_score(risk_level: str, kyb_approved: str) -> str:
+    level = " ".join(f"WHEN {risk_level} = '{name}' THEN {points}"
+                     for name, points in MERCHANT_LEVEL_POINTS)
+    return f"(CASE {level} ELSE 0 END + CASE WHEN NOT {kyb_approved} THEN 10 ELSE 0 END)"
 
 
-def merchant_risk_score(risk_level: Column, kyb_approved: Column) -> Column:
-    level = None
-    for name, points in MERCHANT_LEVEL_POINTS:
-        level = _points(level, risk_level == name, points)
-    return level.otherwise(0) + F.when(~kyb_approved, 10).otherwise(0)
+def customer_risk_score(flagged: str, tenure_days: str, vip: str) -> str:
+    return (f"(CASE WHEN {flagged} THEN 30 WHEN {tenure_days} < 7 THEN 20 "
+            f"WHEN {tenure_days} < 30 THEN 10 ELSE 0 END + CASE WHEN {vip} THEN -10 ELSE 0 END)")
 
 
-def customer_risk_score(flagged: Column, tenure_days: Column, vip: Column) -> Column:
-    base = (F.when(flagged, 30).when(tenure_days < 7, 20).when(tenure_days < 30, 10)
-            .otherwise(0))
-    return base + F.when(vip, -10).otherwise(0)
+def pattern_risk_score(amount: str, authenticated: str, hour: str, card_age_days: str) -> str:
+    size = " ".join(f"WHEN {amount} > {bound} THEN {points}" for bound, points in AMOUNT_POINTS)
+    return (f"(CASE {size} ELSE 0 END"
+            f" + CASE WHEN NOT {authenticated} THEN 15 ELSE 0 END"
+            f" + CASE WHEN {hour} < 6 THEN 10 ELSE 0 END"
+            f" + CASE WHEN {card_age_days} < 1 THEN 10 ELSE 0 END)")
 
 
-def pattern_risk_score(amount: Column, authenticated: Column, hour: Column,
-                       card_age_days: Column) -> Column:
-    size = None
-    for bound, points in AMOUNT_POINTS:
-        size = _points(size, amount > bound, points)
-    return (size.otherwise(0)
-            + F.when(~authenticated, 15).otherwise(0)
-            + F.when(hour < 6, 10).otherwise(0)
-            + F.when(card_age_days < 1, 10).otherwise(0))
+def score_columns(hour: str) -> list[str]:
+    """The three component scores over risk-view column names."""
+    return [
+        merchant_risk_score("merchant_risk_level", "is_merchant_kyb_approved")
+        + " AS merchant_risk_score",
+        customer_risk_score("is_flagged_customer", "customer_tenure_days", "is_vip_customer")
+        + " AS customer_risk_score",
+        pattern_risk_score("transaction_amount", "is_3ds_authenticated", hour,
+                           "days_since_payment_first_seen") + " AS transaction_pattern_risk_score",
+    ]
+
+
+TOTAL = "least(merchant_risk_score + customer_risk_score + transaction_pattern_risk_score, 100)"
 
 
 def risk_scores(df: DataFrame, hour_source: str = "order") -> DataFrame:
     """The three component scores and their capped total for risk-view rows.
 
     ``hour_source`` picks the night-time hour: ``"authorisation"`` uses the
-    transaction hour, ``"order"`` the order hour.
+    transaction hour, ``"order"`` the order hour.  The total is capped at 100
+    but has no floor, so it ranges from -10 to 100.
     """
-    hour = F.col("transaction_hour") if hour_source == "authorisation" else F.col("order_hour")
-    return df.select(
-        "txn_id", "dispute_id",
-        *_score_columns(hour),
-    ).withColumn("total_risk_score", F.least(
-        F.col("merchant_risk_score") + F.col("customer_risk_score")
-        + F.col("transaction_pattern_risk_score"), F.lit(100)))
-
+    hour = "transaction_hour" if hour_source == "authorisation" else "order_hour"
+    return (df.selectExpr("txn_id", "dispute_id", *score_columns(hour))
+            .selectExpr("*", f"{TOTAL} AS total_risk_score"))
 
-def _score_columns(hour: Column) -> list[Column]:
-    return [
-        merchant_risk_score(F.col("merchant_risk_level"), F.col("is_merchant_kyb_approved"))
-        .alias("merchant_risk_score"),
-        customer_risk_score(F.col("is_flagged_customer"), F.col("customer_tenure_days"),
-                            F.col("is_vip_customer")).alias("customer_risk_score"),
-        pattern_risk_score(F.col("transaction_amount"), F.col("is_3ds_authenticated"), hour,
-                           F.col("days_since_payment_first_seen"))
-        .alias("transaction_pattern_risk_score"),
-    ]
 
+def risk_classification(total: str) -> str:
+    whens = " ".join(f"WHEN {total} >= {bound} THEN '{label}'" for bound, label in RISK_CLASSES)
+    return f"CASE {whens} ELSE 'low' END"
 
-def risk_classification(total: Column) -> Column:
-    expr = None
-    for bound, label in RISK_CLASSES:
-        expr = F.when(total >= bound, label) if expr is None else expr.when(total >= bound, label)
-    return expr.otherwise("low")
 
+FRAUD_INDICATORS = (
+    ("confirmed_fraud", flag("is_fraud_dispute")),
+    ("suspected_fraud", flag("has_dispute AND dispute_category = 'fraud_related'")),
+    ("flagged_customer_decline", flag("is_flagged_customer AND is_declined")),
+    ("high_value_no_auth", flag("NOT is_3ds_authenticated AND transaction_amount > 200")),
+    ("new_card_high_value", flag("days_since_payment_first_seen = 0 AND transaction_amount > 100")),
+    ("new_customer_high_value", flag("days_since_customer_created < 1 AND transaction_amount > 200")),
+    ("late_night_high_value", flag("order_hour < 2 AND transaction_amount > 300")),
+)
 
-def fraud_indicators() -> list[Column]:
-    amount = F.col("transaction_amount")
-    return [
-        flag(F.col("is_fraud_dispute")).alias("confirmed_fraud"),
-        flag(F.col("has_dispute") & (F.col("dispute_category") == "fraud_related"))
-        .alias("suspected_fraud"),
-        flag(F.col("is_flagged_customer") & F.col("is_declined")).alias("flagged_customer_decline"),
-        flag(~F.col("is_3ds_authenticated") & (amount > 200)).alias("high_value_no_auth"),
-        flag((F.col("days_since_payment_first_seen") == 0) & (amount > 100))
-        .alias("new_card_high_value"),
-        flag((F.col("days_since_customer_created") < 1) & (amount > 200))
-        .alias("new_customer_high_value"),
-        flag((F.col("order_hour") < 2) & (amount > 300)).alias("late_night_high_value"),
-    ]
+INDICATOR_COUNT = " + ".join(f"CAST({name} AS INT)" for name in INDICATORS)
 
 
-def recommended_action(confirmed: Column, indicator_count: Column, total: Column,
-                       open_dispute: Column) -> Column:
-    return (F.when(confirmed | (indicator_count >= 3), "block_merchant")
-            .when(total >= 70, "manual_review")
-            .when(open_dispute, "monitor")
-            .when(total >= 50, "enhanced_monitoring")
-            .otherwise("normal"))
+def recommended_action(total: str, count: str) -> str:
+    return (f"CASE WHEN confirmed_fraud OR {count} >= 3 THEN 'block_merchant' "
+            f"WHEN {total} >= 70 THEN 'manual_review' "
+            f"WHEN {flag('has_dispute AND NOT is_dispute_closed')} THEN 'monitor' "
+            f"WHEN {total} >= 50 THEN 'enhanced_monitoring' ELSE 'normal' END")
 
 
 MONITORING_PASS_THROUGH = (
@@ -134,28 +117,23 @@ def risk_fraud_monitoring(risk_view: DataFrame) -> DataFrame:
 
     The view's own scores (authorisation hour) are ignored.  Adds the capped
     total, its class, seven fraud indicators, their count and an action.
+    A fraud dispute sets both confirmed and suspected fraud, so it alone
+    counts two indicators.
     """
-    scored = risk_view.select(
-        *MONITORING_PASS_THROUGH,
-        F.col("is_dispute_closed"),
-        F.col("fees_total_amount").alias("transaction_fees"),
-        F.col("net_amount").alias("merchant_net_revenue"),
-        *_score_columns(F.col("order_hour")),
-        *fraud_indicators(),
-    )
-    total = F.least(F.col("merchant_risk_score") + F.col("customer_risk_score")
-                    + F.col("transaction_pattern_risk_score"), F.lit(100))
-    count = sum((F.col(c).cast("int") for c in INDICATORS[1:]), F.col(INDICATORS[0]).cast("int"))
-    open_dispute = flag(F.col("has_dispute") & ~F.col("is_dispute_closed"))
-    return scored.select(
+    scored = risk_view.selectExpr(
+        *MONITORING_PASS_THROUGH, "is_dispute_closed",
+        "fees_total_amount AS transaction_fees", "net_amount AS merchant_net_revenue",
+        *score_columns("order_hour"),
+        *[f"{expr} AS {name}" for name, expr in FRAUD_INDICATORS],
+    ).selectExpr("*", f"{TOTAL} AS total_risk_score", f"{INDICATOR_COUNT} AS fraud_indicator_count")
+    return scored.selectExpr(
         *MONITORING_PASS_THROUGH,
         "transaction_fees", "merchant_net_revenue",
         "merchant_risk_score", "customer_risk_score", "transaction_pattern_risk_score",
-        total.alias("total_risk_score"),
-        risk_classification(total).alias("risk_classification"),
+        "total_risk_score",
+        f"{risk_classification('total_risk_score')} AS risk_classification",
         *INDICATORS,
-        count.alias("fraud_indicator_count"),
-        recommended_action(F.col("confirmed_fraud"), count, total, open_dispute)
-        .alias("recommended_action"),
-        F.current_timestamp().alias("gold_created_at"),
+        "fraud_indicator_count",
+        f"{recommended_action('total_risk_score', 'fraud_indicator_count')} AS recommended_action",
+        "current_timestamp() AS gold_created_at",
     )

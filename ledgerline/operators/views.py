@@ -8,28 +8,28 @@ carries only those columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import flag
-from ..functions.rules import UNIFIED_RULES
+from ..functions.rules import UNIFIED_RULES, all_pass
 from .joins import (
-    attach_disputes, attach_payouts, join_customer, join_instrument, join_merchant, join_order, q,
+    attach_disputes, attach_payouts, join_customer, join_instrument, join_merchant, join_order,
     select_as,
 )
 from .merchants import daily_merchant_summary, DAILY_MEASURES
 from .risk import merchant_risk_score, customer_risk_score, pattern_risk_score
 
 
-def _cols(specs: str) -> list[Column]:
-    """Turn "t.a, o.b:c" into qualified columns, ":" giving the output name."""
+def _cols(specs: str) -> list[str]:
+    """Turn "t.a, o.b:c" into "t.a AS a", "o.b AS c": ":" gives the output name."""
     out = []
     for spec in specs.split(","):
         spec = spec.strip()
         if not spec:
             continue
         name, _, rename = spec.partition(":")
-        out.append(q(name, rename or None))
+        out.append(f"{name} AS {rename or name.split('.', 1)[1]}")
     return out
 
 
@@ -70,13 +70,13 @@ def settlement_ops(t: DataFrame, o: DataFrame, m: DataFrame, y: DataFrame) -> Da
             select_as(m, "m", _needed(spec, "m", ("merchant_id",)))),
         select_as(y, "y", _needed(spec, "y", ("merchant_id", "payout_batch_date"))),
         "m.merchant_id", "t.transaction_date")
-    return joined.select(
+    return joined.selectExpr(
         *_cols(spec),
-        F.col("y.payout_id").isNull().alias("payout_pending"),
-        flag(F.col("y.settlement_delay_days") > 3).alias("settlement_delayed"),
-        flag(F.col("t.effective_fee_rate_pct") > 5).alias("large_fee_variance"),
-        flag(F.col("t.is_successful") & F.col("y.is_payout_failed")).alias("settlement_mismatch"),
-        F.current_timestamp().alias("_processed_at"),
+        "y.payout_id IS NULL AS payout_pending",
+        f"{flag('y.settlement_delay_days > 3')} AS settlement_delayed",
+        f"{flag('t.effective_fee_rate_pct > 5')} AS large_fee_variance",
+        f"{flag('t.is_successful AND y.is_payout_failed')} AS settlement_mismatch",
+        "current_timestamp() AS _processed_at",
     )
 
 
@@ -122,17 +122,14 @@ def customer_service(t: DataFrame, o: DataFrame, c: DataFrame, p: DataFrame, m:
     """
     spec = CUSTOMER_SERVICE_COLUMNS
     joined = _context(spec, t, o, c, p, m, d)
-    has_dispute = F.col("d.dispute_id").isNotNull()
-    return joined.select(
+    return joined.selectExpr(
         *_cols(spec),
-        has_dispute.alias("has_dispute"),
-        flag(has_dispute & ~F.col("d.is_dispute_closed")).alias("has_open_dispute"),
-        flag(F.col("t.is_failed") & F.col("t.response_code").isin("51", "61"))
-        .alias("is_refund_candidate"),
-        flag(F.col("c.is_flagged_customer")
-             | ((F.col("c.customer_tenure_days") < 7) & F.col("t.is_declined")))
-        .alias("customer_at_risk"),
-        F.current_timestamp().alias("_processed_at"),
+        "d.dispute_id IS NOT NULL AS has_dispute",
+        f"{flag('d.dispute_id IS NOT NULL AND NOT d.is_dispute_closed')} AS has_open_dispute",
+        f"{flag("t.is_failed AND t.response_code IN ('51', '61')")} AS is_refund_candidate",
+        f"{flag('c.is_flagged_customer OR (c.customer_tenure_days < 7 AND t.is_declined)')}"
+        " AS customer_at_risk",
+        "current_timestamp() AS _processed_at",
     )
 
 
@@ -167,32 +164,37 @@ def risk_operations(t: DataFrame, o: DataFrame, c: DataFrame, p: DataFrame, m: D
     spec = RISK_COLUMNS
     joined = _context(spec, t, o, c, p, m, d, c_extra=("customer_created_at",),
                       m_extra=("merchant_created_at",))
-    day = F.col("t.transaction_date")
-    card_age = F.datediff(day, F.to_date("p.payment_first_seen_at"))
-    merchant_score = merchant_risk_score(F.col("m.risk_level"), F.col("m.is_kyb_approved"))
-    customer_score = customer_risk_score(F.col("c.is_flagged_customer"),
-                                         F.col("c.customer_tenure_days"),
-                                         F.col("c.is_vip_customer"))
-    pattern_score = pattern_risk_score(F.col("t.transaction_amount"),
-                                       F.col("t.is_3ds_authenticated"),
-                                       F.col("t.transaction_hour"), card_age)
-    total = merchant_score + customer_score + pattern_score
-    has_dispute = F.col("d.dispute_id").isNotNull()
-    return joined.select(
+    card_age = "datediff(t.transaction_date, to_date(p.payment_first_seen_at))"
+    merchant_score = merchant_risk_score("m.risk_level", "m.is_kyb_approved")
+    customer_score = customer_risk_score("c.is_flagged_customer", "c.customer_tenure_days",
+                                         "c.is_vip_customer")
+    pattern_score = pattern_risk_score("t.transaction_amount", "t.is_3ds_authenticated",
+                                       "t.transaction_hour", card_age)
+    scored = joined.selectExpr(
         *_cols(spec),
-        has_dispute.alias("has_dispute"),
-        F.datediff(day, F.to_date("c.customer_created_at")).alias("days_since_customer_created"),
-        F.datediff(day, F.to_date("m.merchant_created_at")).alias("days_since_merchant_created"),
-        card_age.alias("days_since_payment_first_seen"),
-        merchant_score.alias("merchant_risk_score"),
-        customer_score.alias("customer_risk_score"),
-        pattern_score.alias("transaction_pattern_risk_score"),
-        flag(F.col("d.is_fraud_dispute")).alias("confirmed_fraud"),
-        flag(has_dispute & (F.col("d.dispute_category") == "fraud_related")).alias("suspected_fraud"),
-        (total >= 50).alias("high_risk_transaction"),
-        (total >= 70).alias("needs_manual_review"),
-        F.current_timestamp().alias("_processed_at"),
+        "d.dispute_id IS NOT NULL AS has_dispute",
+        *_entity_ages(),
+        f"{merchant_score} AS merchant_risk_score",
+        f"{customer_score} AS customer_risk_score",
+        f"{pattern_score} AS transaction_pattern_risk_score",
+        f"{flag('d.is_fraud_dispute')} AS confirmed_fraud",
+        f"{flag("d.dispute_id IS NOT NULL AND d.dispute_category = 'fraud_related'")}"
+        " AS suspected_fraud",
     )
+    total = "merchant_risk_score + customer_risk_score + transaction_pattern_risk_score"
+    return scored.selectExpr(
+        "*", f"{total} >= 50 AS high_risk_transaction", f"{total} >= 70 AS needs_manual_review",
+        "current_timestamp() AS _processed_at")
+
+
+def _entity_ages() -> list[str]:
+    """Calendar days from customer, merchant and card creation to the transaction date."""
+    return [
+        "datediff(t.transaction_date, to_date(c.customer_created_at)) AS days_since_customer_created",
+        "datediff(t.transaction_date, to_date(m.merchant_created_at)) AS days_since_merchant_created",
+        "datediff(t.transaction_date, to_date(p.payment_first_seen_at))"
+        " AS days_since_payment_first_seen",
+    ]
 
 
 MERCHANT_PROFILE_COLUMNS = """
@@ -218,22 +220,21 @@ def merchant_operations(t: DataFrame, o: DataFrame, m: DataFrame, y: DataFrame)
     """
     daily = daily_merchant_summary(t, o).alias("a")
     profile = select_as(m, "m", _needed(MERCHANT_PROFILE_COLUMNS, "m", ("kyb_status",)))
-    joined = profile.join(daily, F.col("m.merchant_id") == F.col("a.merchant_id"), "inner")
+    joined = profile.join(daily, F.expr("m.merchant_id = a.merchant_id"), "inner")
     joined = attach_payouts(
         joined, select_as(y, "y", _needed(MERCHANT_PAYOUT_COLUMNS, "y",
                                            ("merchant_id", "payout_batch_date"))),
         "m.merchant_id", "a.transaction_date")
-    gross = F.col("a.daily_gross_revenue")
-    return joined.select(
+    return joined.selectExpr(
         *_cols(MERCHANT_PROFILE_COLUMNS),
-        F.col("a.transaction_date").alias("transaction_date"),
-        *[F.col(f"a.{c}").alias(c) for c in DAILY_MEASURES],
+        "a.transaction_date AS transaction_date",
+        *[f"a.{c} AS {c}" for c in DAILY_MEASURES],
         *_cols(MERCHANT_PAYOUT_COLUMNS),
-        flag(F.col("m.kyb_status") != "approved").alias("kyb_action_needed"),
-        flag(F.col("a.success_rate_pct") < 85).alias("high_decline_rate"),
-        flag(F.col("y.payout_id").isNull() & (gross > 0)).alias("payout_overdue"),
-        flag(F.col("m.is_high_risk") & (gross > 5000)).alias("high_risk_high_volume"),
-        F.current_timestamp().alias("_processed_at"),
+        f"{flag("m.kyb_status <> 'approved'")} AS kyb_action_needed",
+        f"{flag('a.success_rate_pct < 85')} AS high_decline_rate",
+        f"{flag('y.payout_id IS NULL AND a.daily_gross_revenue > 0')} AS payout_overdue",
+        f"{flag('m.is_high_risk AND a.daily_gross_revenue > 5000')} AS high_risk_high_volume",
+        "current_timestamp() AS _processed_at",
     )
 
 
@@ -272,28 +273,22 @@ d.stage_severity_level:dispute_severity_level
 
 def unified_projection(joined: DataFrame) -> DataFrame:
     """The 107 columns of the unified table from an aliased t/o/m/c/p/d join."""
-    day = F.col("t.transaction_date")
-    return joined.select(
+    return joined.selectExpr(
         *_cols(UNIFIED_COLUMNS),
-        F.col("d.dispute_id").isNotNull().alias("has_dispute"),
-        F.datediff(day, F.to_date("c.customer_created_at")).alias("days_since_customer_created"),
-        F.datediff(day, F.to_date("m.merchant_created_at")).alias("days_since_merchant_created"),
-        F.datediff(day, F.to_date("p.payment_first_seen_at")).alias("days_since_payment_first_seen"),
-        (F.unix_timestamp("t.transaction_authorized_at") - F.unix_timestamp("o.order_created_at"))
-        .alias("order_to_auth_seconds"),
-        F.col("t.net_amount").alias("merchant_net_revenue"),
-        F.col("t.fees_total_amount").alias("psp_revenue"),
-        (F.col("o.total_amount") - F.col("t.net_amount")).alias("total_psp_fees"),
-        F.current_timestamp().alias("unified_created_at"),
+        "d.dispute_id IS NOT NULL AS has_dispute",
+        *_entity_ages(),
+        "unix_timestamp(t.transaction_authorized_at) - unix_timestamp(o.order_created_at)"
+        " AS order_to_auth_seconds",
+        "t.net_amount AS merchant_net_revenue",
+        "t.fees_total_amount AS psp_revenue",
+        "o.total_amount - t.net_amount AS total_psp_fees",
+        "current_timestamp() AS unified_created_at",
     )
 
 
 def keep_unified_valid(df: DataFrame) -> DataFrame:
     """The unified table's own rules: its four ids must be present."""
-    condition = None
-    for rule in UNIFIED_RULES:
-        condition = rule.test() if condition is None else condition & rule.test()
-    return df.filter(condition)
+    return df.filter(all_pass(UNIFIED_RULES))
 
 
 def unified_transactions(t: DataFrame, o: DataFrame, m: DataFrame, c: DataFrame, p: DataFrame,

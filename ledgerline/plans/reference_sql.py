@@ -1,0 +1,306 @@
+"""Independent SQL statements of what several jobs return, for DuckDB.
+
+Each constant is one SQL query over the stored feeds registered as views
+under their table names (``order_feed``, ``txn_feed``, ...).  They restate
+the conformance and aggregation rules in plain SQL so that tests can compare
+the Spark jobs against a second engine.  Columns whose value is the run time
+(``_ingested_at``, ``_processed_at``) are left out.
+
+``trim(x, ' ')`` strips ASCII spaces only, like Spark's TRIM.  Spark rounds
+DECIMAL results half up, while DuckDB divides decimals in floating point, so
+every division here is done in integers:
+``round_half_up(a / b, k)`` is ``(2·|a|·10^k + |b|) // (2·|b|)`` units of
+10^-k with the sign of a·b.
+"""
+
+from __future__ import annotations
+
+AS_OF = "DATE '2025-07-01'"
+
+
+def _div(num: str, den: str, places: int, type_: str) -> str:
+    """SQL for num / den rounded half up to ``places`` decimals, NULL when den is 0."""
+    scale = 10 ** places
+    unit = "0." + "0" * (places - 1) + "1" if places else "1"
+    return (f"TRY_CAST(CASE WHEN ({den}) = 0 THEN NULL ELSE "
+            f"CAST(sign({num}) * sign({den}) * ((2 * abs(CAST({num} AS HUGEINT)) * {scale} "
+            f"+ abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) "
+            f"AS DECIMAL(38,0)) * {unit} END AS {type_})")
+
+
+def _money(cents: str) -> str:
+    return f"TRY_CAST({cents} * 0.01 AS DECIMAL(18,2))"
+
+
+def _flag(cond: str) -> str:
+    return f"coalesce({cond}, false)"
+
+
+CONFORMED_ORDERS_SQL = f"""
+SELECT
+  trim(order_id, ' ') AS order_id, trim(merchant_id, ' ') AS merchant_id, trim(customer_id, ' ') AS customer_id,
+  currency AS order_currency, subtotal_cents, tax_cents, tip_cents, total_amount_cents,
+  {_money('subtotal_cents')} AS subtotal_amount, {_money('tax_cents')} AS tax_amount,
+  {_money('tip_cents')} AS tip_amount, {_money('total_amount_cents')} AS total_amount,
+  {_div('tax_cents', 'subtotal_cents', 4, 'DECIMAL(8,4)')} AS tax_rate,
+  {_div('tip_cents', 'subtotal_cents', 4, 'DECIMAL(8,4)')} AS tip_rate,
+  lower(channel) AS order_channel,
+  {_flag("lower(channel) = 'ecommerce'")} AS is_ecommerce_order,
+  {_flag('tip_cents > 0')} AS has_tip,
+  {_flag('total_amount_cents >= 10000')} AS is_high_value_order,
+  CASE WHEN total_amount_cents < 2000 THEN 'small' WHEN total_amount_cents < 5000 THEN 'medium'
+       WHEN total_amount_cents < 10000 THEN 'large' ELSE 'extra_large' END AS order_size_category,
+  created_at AS order_created_at, CAST(created_at AS DATE) AS order_date,
+  CAST(hour(created_at) AS INTEGER) AS order_hour,
+  CAST(dayofweek(created_at) + 1 AS INTEGER) AS order_day_of_week
+FROM order_feed
+WHERE trim(order_id, ' ') IS NOT NULL AND trim(merchant_id, ' ') IS NOT NULL
+  AND trim(customer_id, ' ') IS NOT NULL AND currency IN ('USD', 'GBP', 'CAD', 'AUD')
+  AND total_amount_cents > 0
+  AND abs(total_amount_cents - (subtotal_cents + tax_cents + tip_cents)) <= 2
+  AND created_at IS NOT NULL AND lower(channel) IN ('ecommerce', 'pos', 'mobile', 'ivr')
+"""
+
+CONFORMED_TRANSACTIONS_SQL = f"""
+SELECT
+  trim(txn_id, ' ') AS txn_id, trim(order_id, ' ') AS order_id, trim(payment_id, ' ') AS payment_id,
+  currency AS transaction_currency, amount_cents, {_money('amount_cents')} AS transaction_amount,
+  lower(state.state_name) AS transaction_state,
+  strftime(to_timestamp(CAST(trunc(state.timestamp / 1000) AS BIGINT)) AT TIME ZONE 'UTC',
+           '%Y-%m-%d %H:%M:%S') AS state_timestamp,
+  CASE WHEN state.state_name IN ('completed', 'closed') THEN 'terminal_success'
+       WHEN state.state_name IN ('failed', 'cancelled') THEN 'terminal_failure'
+       WHEN state.state_name IN ('disputed', 'under_review', 'chargeback') THEN 'disputed'
+       WHEN state.state_name IN ('refunded', 'refund_pending') THEN 'refunded'
+       ELSE 'in_progress' END AS transaction_state_category,
+  trim(response_code, ' ') AS response_code,
+  CASE response_code WHEN '00' THEN 'approved' WHEN '05' THEN 'do_not_honor'
+       WHEN '51' THEN 'insufficient_funds' WHEN '54' THEN 'expired_card'
+       WHEN '61' THEN 'exceeds_limit' WHEN '65' THEN 'activity_limit'
+       ELSE 'other_decline' END AS response_code_description,
+  lower(three_ds) AS three_ds_status,
+  {_flag("three_ds IN ('frictionless', 'challenge')")} AS is_3ds_authenticated,
+  fees_total_cents, {_money('fees_total_cents')} AS fees_total_amount,
+  network_fee_cents, {_money('network_fee_cents')} AS network_fee_amount,
+  {_div('fees_total_cents * 100', 'amount_cents', 4, 'DECIMAL(8,4)')} AS effective_fee_rate_pct,
+  amount_cents - fees_total_cents AS net_amount_cents,
+  {_money('(amount_cents - fees_total_cents)')} AS net_amount,
+  lower(processor_name) AS processor_name,
+  {_flag("state.state_name IN ('completed', 'closed')")} AS is_successful,
+  {_flag("state.state_name IN ('declined', 'failed')")} AS is_failed,
+  {_flag("state.state_name IN ('disputed', 'under_review', 'chargeback')")} AS is_disputed,
+  {_flag("response_code <> '00'")} AS is_declined,
+  authorized_at AS transaction_authorized_at, CAST(authorized_at AS DATE) AS transaction_date,
+  CAST(hour(authorized_at) AS INTEGER) AS transaction_hour,
+  CAST(dayofweek(authorized_at) + 1 AS INTEGER) AS transaction_day_of_week
+FROM txn_feed
+WHERE trim(txn_id, ' ') IS NOT NULL AND trim(order_id, ' ') IS NOT NULL AND trim(payment_id, ' ') IS NOT NULL
+  AND amount_cents > 0 AND currency IN ('USD', 'GBP', 'CAD', 'AUD')
+  AND lower(state.state_name) IS NOT NULL AND trim(response_code, ' ') IS NOT NULL
+  AND authorized_at IS NOT NULL
+  AND lower(processor_name) IN ('mastercard_network', 'discover_network', 'visa_network',
+                                'amex_network')
+  AND lower(three_ds) IN ('not_supported', 'attempted', 'frictionless', 'challenge')
+"""
+
+CONFORMED_MERCHANTS_SQL = """
+SELECT
+  trim(merchant_id, ' ') AS merchant_id, trim(legal_name, ' ') AS legal_name,
+  mcc AS merchant_category_code, upper(country) AS country_code,
+  lower(kyb_status) AS kyb_status, lower(pricing_tier) AS pricing_tier,
+  lower(risk_level) AS risk_level,
+  coalesce(lower(kyb_status) = 'approved', false) AS is_kyb_approved,
+  coalesce(lower(risk_level) IN ('high', 'critical'), false) AS is_high_risk,
+  coalesce(lower(pricing_tier) = 'enterprise', false) AS is_enterprise,
+  CASE WHEN mcc BETWEEN '5411' AND '5499' THEN 'grocery'
+       WHEN mcc BETWEEN '5811' AND '5814' THEN 'food_and_beverage'
+       WHEN mcc BETWEEN '5541' AND '5542' THEN 'fuel'
+       WHEN mcc = '5912' THEN 'pharmacy'
+       WHEN mcc BETWEEN '5200' AND '5261' THEN 'home_improvement'
+       WHEN mcc BETWEEN '5600' AND '5699' THEN 'apparel'
+       WHEN mcc BETWEEN '7011' AND '7033' THEN 'lodging'
+       WHEN mcc BETWEEN '4511' AND '4599' THEN 'travel'
+       ELSE 'other' END AS mcc_category,
+  created_at AS merchant_created_at
+FROM merchant_feed
+WHERE trim(merchant_id, ' ') IS NOT NULL AND trim(legal_name, ' ') IS NOT NULL
+  AND length(trim(legal_name, ' ')) > 0
+  AND length(mcc) = 4 AND regexp_full_match(mcc, '[0-9]{4}')
+  AND upper(country) IN ('US', 'GB', 'CA', 'AU')
+  AND lower(kyb_status) IN ('pending', 'approved', 'rejected', 'review')
+  AND lower(pricing_tier) IN ('standard', 'premium', 'enterprise')
+  AND lower(risk_level) IN ('low', 'medium', 'high', 'critical')
+  AND created_at IS NOT NULL
+"""
+
+CONFORMED_CUSTOMERS_SQL = f"""
+SELECT
+  trim(customer_id, ' ') AS customer_id, lower(email_hash) AS email_hash,
+  lower(phone_hash) AS phone_hash, lower(customer_type) AS customer_type,
+  coalesce(lower(customer_type) = 'vip', false) AS is_vip_customer,
+  coalesce(lower(customer_type) = 'flagged', false) AS is_flagged_customer,
+  CAST({AS_OF} - CAST(created_at AS DATE) AS INTEGER) AS customer_tenure_days,
+  created_at AS customer_created_at
+FROM customer_feed
+WHERE trim(customer_id, ' ') IS NOT NULL
+  AND lower(email_hash) LIKE 'hash_%' AND lower(phone_hash) LIKE 'hash_%'
+  AND lower(customer_type) IN ('regular', 'vip', 'flagged')
+  AND created_at IS NOT NULL
+"""
+
+CONFORMED_PAYMENTS_SQL = f"""
+SELECT
+  trim(payment_id, ' ') AS payment_id, trim(customer_id, ' ') AS customer_id,
+  lower(brand) AS card_brand, bin AS card_bin, '****-' || last4 AS card_last4_masked,
+  last4 AS card_last4, expiry_month AS card_expiry_month, expiry_year AS card_expiry_year,
+  CASE WHEN wallet_type IS NULL THEN 'card_only' ELSE lower(wallet_type) END AS wallet_type,
+  lower(status) AS payment_status,
+  coalesce(lower(status) = 'active', false) AS is_active,
+  wallet_type IS NOT NULL AS is_wallet_payment,
+  coalesce(CASE WHEN expiry_month BETWEEN 1 AND 12
+                THEN make_date(expiry_year, expiry_month, 1) END < {AS_OF}, false) AS is_expired,
+  CASE WHEN lower(brand) IN ('visa', 'mastercard', 'discover') THEN 'general'
+       WHEN lower(brand) = 'amex' THEN 'premium'
+       WHEN lower(brand) = 'diners' THEN 'specialty' END AS card_network_tier,
+  first_seen_at AS payment_first_seen_at
+FROM instrument_feed
+WHERE trim(payment_id, ' ') IS NOT NULL AND trim(customer_id, ' ') IS NOT NULL
+  AND lower(brand) IN ('visa', 'mastercard', 'amex', 'discover', 'diners')
+  AND length(bin) = 6 AND regexp_full_match(bin, '[0-9]{{6}}')
+  AND length(last4) = 4 AND regexp_full_match(last4, '[0-9]{{4}}')
+  AND expiry_month BETWEEN 1 AND 12 AND expiry_year BETWEEN 2024 AND 2035
+"""
+
+CONFORMED_PAYOUTS_SQL = f"""
+SELECT
+  trim(payout_id, ' ') AS payout_id, trim(merchant_id, ' ') AS merchant_id,
+  batch_day AS payout_batch_date, currency AS payout_currency,
+  gross_cents, fees_cents, reserve_cents, net_cents,
+  {_money('gross_cents')} AS gross_amount, {_money('fees_cents')} AS fees_amount,
+  {_money('reserve_cents')} AS reserve_amount, {_money('net_cents')} AS net_amount,
+  {_div('fees_cents * 100', 'gross_cents', 4, 'DECIMAL(8,4)')} AS effective_fee_rate_pct,
+  {_div('reserve_cents * 100', 'gross_cents', 4, 'DECIMAL(8,4)')} AS reserve_rate_pct,
+  {_div('net_cents * 100', 'gross_cents', 4, 'DECIMAL(8,4)')} AS net_margin_pct,
+  transaction_count AS payout_transaction_count,
+  {_div('gross_cents', 'transaction_count * 100', 2, 'DECIMAL(18,2)')} AS avg_transaction_amount,
+  lower(status) AS payout_status,
+  coalesce(lower(status) = 'paid', false) AS is_payout_completed,
+  coalesce(lower(status) = 'failed', false) AS is_payout_failed,
+  coalesce(lower(status) = 'in_transit', false) AS is_payout_in_transit,
+  CASE WHEN gross_cents < 50000 THEN 'small' WHEN gross_cents < 200000 THEN 'medium'
+       WHEN gross_cents < 500000 THEN 'large' ELSE 'extra_large' END AS payout_size_category,
+  coalesce(gross_cents >= 100000, false) AS is_large_payout,
+  paid_at AS payout_paid_at,
+  CAST(CAST(paid_at AS DATE) - batch_day AS INTEGER) AS settlement_delay_days
+FROM payout_feed
+WHERE trim(payout_id, ' ') IS NOT NULL AND trim(merchant_id, ' ') IS NOT NULL AND batch_day IS NOT NULL
+  AND currency IN ('USD', 'GBP', 'CAD', 'AUD') AND gross_cents > 0
+  AND abs(net_cents - (gross_cents - fees_cents - reserve_cents)) <= 2
+  AND lower(status) IN ('paid', 'pending', 'in_transit', 'failed') AND paid_at IS NOT NULL
+"""
+
+CONFORMED_DISPUTES_SQL = f"""
+SELECT
+  trim(dispute_id, ' ') AS dispute_id, trim(txn_id, ' ') AS txn_id,
+  upper(reason_code) AS dispute_reason_code,
+  CASE WHEN upper(reason_code) = 'FRAUD' THEN 'fraud_related'
+       WHEN upper(reason_code) IN ('PRODUCT_NOT_RECEIVED', 'NOT_AS_DESCRIBED') THEN 'service_issue'
+       WHEN upper(reason_code) IN ('DUPLICATE', 'CREDIT_NOT_PROCESSED') THEN 'processing_error'
+       WHEN upper(reason_code) = 'SUBSCRIPTION_CANCELED' THEN 'subscription_issue'
+       WHEN upper(reason_code) = 'UNAUTHORIZED' THEN 'unauthorized'
+       ELSE 'other' END AS dispute_category,
+  lower(stage) AS dispute_stage, lower(liability) AS liability_party,
+  lower(status) AS dispute_status,
+  CAST(CASE lower(stage) WHEN 'inquiry' THEN 1 WHEN 'chargeback' THEN 2
+       WHEN 'pre_arbitration' THEN 3 WHEN 'arbitration' THEN 4 END AS INTEGER)
+    AS stage_severity_level,
+  amount_cents AS dispute_amount_cents, {_money('amount_cents')} AS dispute_amount,
+  opened_at AS dispute_opened_at, closed_at AS dispute_closed_at,
+  CAST(coalesce(CAST(closed_at AS DATE), {AS_OF}) - CAST(opened_at AS DATE) AS INTEGER)
+    AS dispute_age_days,
+  CAST(opened_at AS DATE) AS dispute_opened_date, CAST(closed_at AS DATE) AS dispute_closed_date,
+  closed_at IS NOT NULL AS is_dispute_closed,
+  coalesce(lower(status) = 'won', false) AS is_dispute_won,
+  coalesce(lower(status) = 'lost', false) AS is_dispute_lost,
+  coalesce(lower(liability) = 'merchant', false) AS is_merchant_liable,
+  coalesce(lower(liability) = 'issuer', false) AS is_issuer_liable,
+  coalesce(upper(reason_code) = 'FRAUD', false) AS is_fraud_dispute,
+  coalesce(lower(stage) IN ('pre_arbitration', 'arbitration'), false) AS is_escalated,
+  CASE WHEN coalesce(CAST(closed_at AS DATE), {AS_OF}) - CAST(opened_at AS DATE) <= 7
+         THEN 'within_sla'
+       WHEN coalesce(CAST(closed_at AS DATE), {AS_OF}) - CAST(opened_at AS DATE) <= 30
+         THEN 'approaching_sla'
+       WHEN coalesce(CAST(closed_at AS DATE), {AS_OF}) - CAST(opened_at AS DATE) <= 60
+         THEN 'sla_warning'
+       ELSE 'sla_breached' END AS sla_status
+FROM dispute_feed
+WHERE trim(dispute_id, ' ') IS NOT NULL AND trim(txn_id, ' ') IS NOT NULL AND reason_code IS NOT NULL
+  AND amount_cents > 0
+  AND lower(stage) IN ('inquiry', 'chargeback', 'pre_arbitration', 'arbitration')
+  AND opened_at IS NOT NULL AND (closed_at IS NULL OR closed_at >= opened_at)
+  AND lower(status) IN ('open', 'pending_evidence', 'won', 'lost')
+  AND lower(liability) IN ('merchant', 'issuer', 'shared')
+"""
+
+
+def _pct_count(part: str, whole: str) -> str:
+    return _div(f"({part}) * 100", whole, 2, "DECIMAL(38,2)")
+
+
+def _count_if(cond: str) -> str:
+    return f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT)"
+
+
+DAILY_MERCHANT_SUMMARY_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+j AS (
+  SELECT t.*, o.merchant_id, o.customer_id, o.total_amount, o.total_amount_cents,
+         o.is_ecommerce_order, o.order_channel
+  FROM t JOIN o ON t.order_id = o.order_id
+)
+SELECT
+  merchant_id, transaction_date,
+  CAST(count(DISTINCT txn_id) AS BIGINT) AS daily_transaction_count,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS daily_order_count,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS daily_unique_customers,
+  {_count_if('is_successful')} AS successful_transactions,
+  {_count_if('is_failed')} AS failed_transactions,
+  {_count_if('is_declined')} AS declined_transactions,
+  {_pct_count(_count_if('is_successful'), 'count(*)')} AS success_rate_pct,
+  {_pct_count(_count_if('is_declined'), 'count(*)')} AS decline_rate_pct,
+  CAST(sum(total_amount) AS DECIMAL(28,2)) AS daily_gross_revenue,
+  {_div('sum(total_amount_cents)', 'count(total_amount_cents) * 100', 6, 'DECIMAL(22,6)')}
+    AS avg_order_value,
+  min(total_amount) AS min_order_value, max(total_amount) AS max_order_value,
+  CAST(sum(fees_total_amount) AS DECIMAL(28,2)) AS daily_total_fees,
+  CAST(sum(network_fee_amount) AS DECIMAL(28,2)) AS daily_network_fees,
+  {_div('CAST(sum(effective_fee_rate_pct) * 10000 AS HUGEINT)',
+        'count(effective_fee_rate_pct) * 10000', 8, 'DECIMAL(12,8)')} AS avg_fee_rate_pct,
+  CAST(sum(net_amount) AS DECIMAL(28,2)) AS daily_net_revenue,
+  {_count_if('is_ecommerce_order')} AS ecommerce_transactions,
+  {_count_if("order_channel = 'pos'")} AS pos_transactions,
+  {_count_if("order_channel = 'mobile'")} AS mobile_transactions,
+  {_count_if('is_3ds_authenticated')} AS authenticated_3ds_count,
+  CAST(count(DISTINCT payment_id) AS BIGINT) AS unique_payment_instruments
+FROM j
+GROUP BY merchant_id, transaction_date
+"""
+
+DAILY_PAYOUTS_SQL = f"""
+WITH y AS ({CONFORMED_PAYOUTS_SQL})
+SELECT
+  merchant_id, payout_batch_date,
+  CAST(count(DISTINCT payout_id) AS BIGINT) AS daily_payout_count,
+  CAST(sum(gross_amount) AS DECIMAL(28,2)) AS daily_payout_gross,
+  CAST(sum(fees_amount) AS DECIMAL(28,2)) AS daily_payout_fees,
+  CAST(sum(reserve_amount) AS DECIMAL(28,2)) AS daily_payout_reserves,
+  CAST(sum(net_amount) AS DECIMAL(28,2)) AS daily_payout_net,
+  CAST(sum(payout_transaction_count) AS BIGINT) AS payout_transaction_volume,
+  {_div('CAST(sum(effective_fee_rate_pct) * 10000 AS HUGEINT)',
+        'count(effective_fee_rate_pct) * 10000', 8, 'DECIMAL(12,8)')} AS avg_payout_fee_rate_pct,
+  {_count_if('is_payout_completed')} AS completed_payouts,
+  {_count_if('is_payout_failed')} AS failed_payouts,
+  avg(settlement_delay_days) AS avg_settlement_delay_days
+FROM y
+GROUP BY merchant_id, payout_batch_date
+"""
