@@ -128,3 +128,34 @@ def unified_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame
     table = env.path("silver_l2", "unified_transactions")
     run_unified_stream(spark, paths, table, env.checkpoint("silver_l2", "unified_transactions"))
     return spark.read.parquet(table)
+
+
+def merchant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current merchant table after merging the stored feed's valid records by id."""
+    from ..sources.keyed_table import upsert_merchants
+    from . import layers
+    valid = layers.silver(spark, data_dir, "merchants", keep=("landed_at", "source_file"))
+    merged = upsert_merchants(spark, new_work_area(spark, "merchant_current"), valid)
+    return merged.drop("source_file")
+
+
+def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts appended by the streaming risk scorer over freshly ingested feeds."""
+    from ..streaming.alerts import run_risk_alerts
+    env = _environment(spark, "alerts")
+    refresh.ingest_layers(spark, env, refresh.feed_sources(spark, data_dir), AS_OF)
+    paths = {e: env.path("silver", refresh.SILVER_NAMES[e]) for e in refresh.ENTITIES}
+    table = env.path("silver_l2", "risk_alerts")
+    run_risk_alerts(spark, paths, table, env.checkpoint("silver_l2", "risk_alerts"))
+    return spark.read.parquet(table)
+
+
+def zorder_unified_layout(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+    """The unified table rewritten clustered on txn_id, date, merchant and customer."""
+    from ..operators.layout import zorder
+    from . import layers
+    target = new_work_area(spark, "unified_zordered")
+    clustered = zorder(layers.unified_view(spark, data_dir),
+                       ["txn_id", "transaction_date", "merchant_id", "customer_id"], files)
+    clustered.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
