@@ -60,7 +60,7 @@ def register_table(spark: SparkSession, env: Environment, dataset: Dataset, loca
     qualified = f"`{database}`.`{dataset.name}`"
     properties = {"quality": dataset.layer, "kind": dataset.kind, **dataset.tags}
     props = ", ".join(f"{_sql_text(k)} = {_sql_text(str(v))}" for k, v in properties.items())
-    if spark.catalog.tableExists(dataset.name, database):
+    if spark.catalog.tableExists(f"`{database}`.`{dataset.name}`"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_text(location)}")
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
         spark.sql(f"REFRESH TABLE {qualified}")
