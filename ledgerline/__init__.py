@@ -16,4 +16,4 @@ plans       ready-to-run jobs taking ``(spark, data_dir)``
 """
 
 AS_OF = "2025-07-01"
-"""Default reference date for ages and trailing windows."""
+"""Default as-of date for ages and trailing windows."""

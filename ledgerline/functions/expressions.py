@@ -93,5 +93,5 @@ def file_name(path: str) -> str:
 
 
 def as_of_date(as_of: str | None) -> str:
-    """The reference date as a DATE expression; today's date when not given."""
+    """The as-of date as a DATE expression; today's date when not given."""
     return f"DATE {quote(as_of)}" if as_of else "current_date()"

@@ -4,8 +4,8 @@ A rule is a Spark SQL predicate over the *conformed* columns, so it is
 tested after trimming and case normalisation.  A row is kept only when every
 rule of its entity is TRUE; a rule whose test is NULL drops the row as well.
 
-The rule names and their allowed value sets are part of the published data
-contract of each conformed table, so they are written out plainly here.
+The rule names and their allowed value sets are part of each conformed
+table's published definition, so they are written out plainly here.
 """
 
 from __future__ import annotations

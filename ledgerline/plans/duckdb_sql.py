@@ -304,3 +304,144 @@ SELECT
 FROM y
 GROUP BY merchant_id, payout_batch_date
 """
+
+
+HOURLY_VOLUME_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL})
+SELECT transaction_day_of_week, transaction_hour,
+  CAST(count(*) AS BIGINT) AS attempts, {_count_if('is_successful')} AS successful,
+  CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS amount,
+  {_div('sum(amount_cents)', 'count(*) * 100', 2, 'DECIMAL(22,2)')} AS avg_amount
+FROM t GROUP BY transaction_day_of_week, transaction_hour
+"""
+
+
+def _successful_sum(column: str) -> str:
+    return f"CAST(coalesce(sum({column}) FILTER (WHERE is_successful), 0) AS DECIMAL(28,2))"
+
+
+CURRENCY_DAILY_TOTALS_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL})
+SELECT transaction_date, transaction_currency,
+  CAST(count(*) AS BIGINT) AS attempts, {_count_if('is_successful')} AS successful,
+  {_successful_sum('transaction_amount')} AS gross, {_successful_sum('fees_total_amount')} AS fees,
+  {_successful_sum('net_amount')} AS net
+FROM t GROUP BY transaction_date, transaction_currency
+"""
+
+DECLINE_REASONS_BY_PROCESSOR_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}),
+c AS (SELECT processor_name, three_ds_status, response_code_description,
+             CAST(count(*) AS BIGINT) AS declines
+      FROM t WHERE is_declined GROUP BY 1, 2, 3)
+SELECT processor_name, three_ds_status, response_code_description, declines,
+  {_div('declines * 100', 'sum(declines) OVER (PARTITION BY processor_name)', 2, 'DECIMAL(10,2)')}
+    AS share_pct
+FROM c
+"""
+
+SUCCESS_RATE_BY_CHANNEL_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+j AS (SELECT t.*, o.order_channel FROM t JOIN o ON t.order_id = o.order_id)
+SELECT order_channel, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS attempts, {_count_if('is_successful')} AS successful,
+  {_count_if('is_declined')} AS declined, {_count_if('is_failed')} AS failed,
+  {_div(_count_if('is_successful') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS success_rate_pct,
+  {_div(_count_if('is_declined') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS decline_rate_pct,
+  {_successful_sum('transaction_amount')} AS gross_amount
+FROM j GROUP BY 1, 2
+"""
+
+# (entity, feed table, key column, event-time column) of the seven feeds.
+_FEEDS = (
+    ("merchants", "merchant_feed", "merchant_id", "created_at"),
+    ("customers", "customer_feed", "customer_id", "created_at"),
+    ("payments", "instrument_feed", "payment_id", "first_seen_at"),
+    ("orders", "order_feed", "order_id", "created_at"),
+    ("transactions", "txn_feed", "txn_id", "authorized_at"),
+    ("payouts", "payout_feed", "payout_id", "paid_at"),
+    ("disputes", "dispute_feed", "dispute_id", "opened_at"),
+)
+
+LANDING_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{entity}' AS feed, source_file, regexp_extract(source_file, '[^/]*$') AS file_name,
+  CAST(count(*) AS BIGINT) AS record_count, min(landed_at) AS first_landed_at,
+  max(landed_at) AS last_landed_at
+FROM {table} GROUP BY source_file""" for entity, table, _, _ in _FEEDS)
+
+LATE_ARRIVALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{entity}' AS feed, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE {event} IS NULL) AS BIGINT) AS no_event_time,
+  CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS negative_lag,
+  CAST(count(*) FILTER (WHERE lag > 3600) AS BIGINT) AS over_1h,
+  CAST(count(*) FILTER (WHERE lag > 86400) AS BIGINT) AS over_1d,
+  CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM (SELECT {event}, CAST(trunc((epoch_us(landed_at) - epoch_us({event})) / 1000000.0) AS BIGINT)
+        AS lag FROM {table})""" for entity, table, _, event in _FEEDS)
+
+DUPLICATE_RECORDS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{entity}' AS feed,
+  (SELECT CAST(count(*) AS BIGINT) FROM {table}) AS total_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM {table})
+    - (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {table})) AS duplicate_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM {table} WHERE {key} IS NULL) AS key_nulls,
+  (SELECT CAST(count(DISTINCT trim({key}, ' ')) AS BIGINT) FROM {table}) AS distinct_keys,
+  (SELECT CAST(count(*) AS BIGINT) FROM (
+     SELECT trim({key}, ' ') AS k FROM (SELECT DISTINCT * FROM {table})
+     WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)) AS repeated_keys"""
+    for entity, table, key, _ in _FEEDS)
+
+# (child feed, child column, parent feed, parent key, relation name) of every foreign key.
+_RELATIONS = (
+    ("order_feed", "merchant_id", "merchant_feed", "merchant_id", "orders.merchant_id"),
+    ("order_feed", "customer_id", "customer_feed", "customer_id", "orders.customer_id"),
+    ("instrument_feed", "customer_id", "customer_feed", "customer_id", "payments.customer_id"),
+    ("txn_feed", "order_id", "order_feed", "order_id", "transactions.order_id"),
+    ("txn_feed", "payment_id", "instrument_feed", "payment_id", "transactions.payment_id"),
+    ("payout_feed", "merchant_id", "merchant_feed", "merchant_id", "payouts.merchant_id"),
+    ("dispute_feed", "txn_id", "txn_feed", "txn_id", "disputes.txn_id"),
+)
+
+REFERENTIAL_ORPHANS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS child_rows,
+  CAST(count(*) FILTER (WHERE ref IS NULL) AS BIGINT) AS null_refs,
+  CAST(count(*) FILTER (WHERE ref IS NOT NULL AND ref NOT IN (
+    SELECT trim({pkey}, ' ') FROM {parent} WHERE {pkey} IS NOT NULL)) AS BIGINT) AS orphan_rows,
+  {_div(f"count(*) FILTER (WHERE ref IS NOT NULL AND ref NOT IN (SELECT trim({pkey}, ' ') FROM {parent} WHERE {pkey} IS NOT NULL)) * 100", 'count(*)', 2, 'DECIMAL(10,2)')}
+    AS orphan_pct
+FROM (SELECT trim({column}, ' ') AS ref FROM {child})"""
+    for child, column, parent, pkey, name in _RELATIONS)
+
+ORDER_RETRIES_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+a AS (SELECT t.order_id, t.txn_id, min(o.merchant_id) AS merchant_id,
+             bool_or(t.is_declined) AS declined, bool_or(t.is_successful) AS successful,
+             min(t.transaction_authorized_at) AS first_at,
+             max(t.transaction_authorized_at) AS last_at
+      FROM t JOIN o ON t.order_id = o.order_id GROUP BY t.order_id, t.txn_id)
+SELECT order_id, min(merchant_id) AS merchant_id, CAST(count(*) AS BIGINT) AS attempts,
+  CAST(count(*) FILTER (WHERE declined) AS BIGINT) AS declined_attempts,
+  bool_or(successful) AS paid, min(first_at) AS first_attempt_at, max(last_at) AS last_attempt_at,
+  CAST(trunc((epoch_us(max(last_at)) - epoch_us(min(first_at))) / 1000000.0) AS BIGINT)
+    AS retry_seconds
+FROM a GROUP BY order_id
+"""
+
+TOP_MERCHANTS_BY_COUNTRY_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+m AS ({CONFORMED_MERCHANTS_SQL}),
+s AS (SELECT o.merchant_id, t.txn_id, max(t.transaction_amount) AS amount
+      FROM t JOIN o ON t.order_id = o.order_id WHERE t.is_successful GROUP BY 1, 2),
+v AS (SELECT merchant_id, sum(amount) AS volume, CAST(count(*) AS BIGINT) AS transactions
+      FROM s GROUP BY 1),
+p AS (SELECT merchant_id, max(country_code) AS merchant_country,
+             max(legal_name) AS merchant_legal_name FROM m GROUP BY 1),
+r AS (SELECT p.merchant_country, v.merchant_id, p.merchant_legal_name,
+             CAST(v.volume AS DECIMAL(28,2)) AS volume, v.transactions,
+             CAST(row_number() OVER (PARTITION BY p.merchant_country
+                                     ORDER BY v.volume DESC, v.merchant_id) AS INTEGER) AS rank
+      FROM v JOIN p ON v.merchant_id = p.merchant_id)
+SELECT merchant_country, rank, merchant_id, merchant_legal_name, volume, transactions
+FROM r WHERE rank <= 10
+"""
