@@ -70,7 +70,7 @@ LINEAGE_DDL = "source_file STRING, landed_at TIMESTAMP"
 def feed_schema(entity: str, with_lineage: bool = True) -> T.StructType:
     """Declared schema of a feed, optionally with its landing columns."""
     ddl = FEEDS[entity].ddl + (", " + LINEAGE_DDL if with_lineage else "")
-    return T._parse_datatype_string(ddl)
+    return T.StructType.fromDDL(ddl)
 
 
 def feed_path(data_dir: str, entity: str) -> str:
@@ -78,8 +78,13 @@ def feed_path(data_dir: str, entity: str) -> str:
 
 
 def read_feed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    """Read one stored feed as a batch DataFrame."""
-    return spark.read.parquet(feed_path(data_dir, entity))
+    """Read one stored feed as a batch DataFrame with its declared schema.
+
+    Giving the schema skips footer-based schema inference (a job per read
+    over many files on a large table).  Fields added to a feed later are
+    not part of the declared schema; the raw ingest stream admits them.
+    """
+    return spark.read.schema(feed_schema(entity)).parquet(feed_path(data_dir, entity))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
