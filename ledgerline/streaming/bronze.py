@@ -50,11 +50,15 @@ def landed_stream(spark: SparkSession, source: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(source)
-    if "source_file" not in df.columns:
-        # Plain landing files: lineage comes from the file the record was read from.
-        df = df.selectExpr("*", "_metadata.file_path AS source_file",
-                           "_metadata.file_modification_time AS landed_at")
-    return df
+    # Records that do not carry their landing file and time (plain landing
+    # files) take them from the file they were read from.
+    data = [f"`{c}`" for c in df.columns if c not in ("source_file", "landed_at")]
+    file_path = "_metadata.file_path"
+    file_time = "_metadata.file_modification_time"
+    if "source_file" in df.columns:
+        file_path = f"coalesce(source_file, {file_path})"
+        file_time = f"coalesce(landed_at, {file_time})"
+    return df.selectExpr(*data, f"{file_path} AS source_file", f"{file_time} AS landed_at")
 
 
 def ingest_feed(spark: SparkSession, source: str, entity: str, table_path: str,
@@ -81,7 +85,7 @@ def raw_table_schema(entity: str, extra: T.StructType | None = None) -> T.Struct
         names = {f.name for f in fields}
         fields += [f for f in extra.fields if f.name not in names
                    and f.name not in ("source_file", "landed_at")]
-    lineage = T._parse_datatype_string(
+    lineage = T.StructType.fromDDL(
         "_ingested_at TIMESTAMP, _source_file STRING, _source_file_name STRING, "
         "_source_file_modified TIMESTAMP")
     return T.StructType([*fields, *lineage.fields])
