@@ -28,8 +28,12 @@ def in_list(values: Iterable[object]) -> str:
 
 
 def money(cents: str) -> str:
-    """Integer cents as currency units, DECIMAL(18,2), exact; NULL on overflow."""
-    return f"try_cast(try_divide({cents}, 100.0BD) AS {MONEY})"
+    """Integer cents as currency units, DECIMAL(18,2), exact; NULL on overflow.
+
+    Multiplying by 0.01 gives the same exact value as dividing by 100 but
+    avoids a decimal division per row.
+    """
+    return f"try_cast(({cents}) * 0.01BD AS {MONEY})"
 
 
 def ratio(numerator: str, denominator: str, cast_to: str = RATE) -> str:

@@ -445,3 +445,78 @@ r AS (SELECT p.merchant_country, v.merchant_id, p.merchant_legal_name,
 SELECT merchant_country, rank, merchant_id, merchant_legal_name, volume, transactions
 FROM r WHERE rank <= 10
 """
+
+
+CUSTOMER_LIFETIME_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+c AS ({CONFORMED_CUSTOMERS_SQL}), p AS ({CONFORMED_PAYMENTS_SQL}),
+m AS ({CONFORMED_MERCHANTS_SQL}), d AS ({CONFORMED_DISPUTES_SQL}),
+v AS (
+  SELECT t.txn_id, t.transaction_date, t.transaction_amount, t.amount_cents,
+         t.transaction_currency, t.is_successful, t.is_failed, t.is_declined,
+         t.is_3ds_authenticated, o.order_id, o.total_amount_cents, o.tip_amount, o.tip_rate,
+         o.has_tip, o.is_ecommerce_order, o.order_channel, o.is_high_value_order,
+         m.merchant_id, m.country_code AS merchant_country,
+         c.customer_id, c.customer_type, c.email_hash AS customer_email_hash,
+         c.phone_hash AS customer_phone_hash, c.is_vip_customer, c.is_flagged_customer,
+         c.customer_tenure_days, c.customer_created_at,
+         p.payment_id, p.card_brand, p.is_wallet_payment,
+         d.dispute_id, d.dispute_amount, d.is_fraud_dispute,
+         d.dispute_id IS NOT NULL AS has_dispute
+  FROM t JOIN o ON t.order_id = o.order_id JOIN c ON o.customer_id = c.customer_id
+  JOIN p ON t.payment_id = p.payment_id JOIN m ON o.merchant_id = m.merchant_id
+  LEFT JOIN d ON t.txn_id = d.txn_id)
+SELECT customer_id, customer_type, customer_email_hash, customer_phone_hash, is_vip_customer,
+  is_flagged_customer, customer_tenure_days, customer_created_at,
+  CAST(count(DISTINCT txn_id) AS BIGINT) AS lifetime_transaction_count,
+  CAST(count(DISTINCT order_id) AS BIGINT) AS lifetime_order_count,
+  CAST(count(DISTINCT merchant_id) AS BIGINT) AS unique_merchants_count,
+  CAST(count(DISTINCT payment_id) AS BIGINT) AS unique_payment_methods,
+  {_count_if('is_successful')} AS successful_transactions,
+  {_count_if('is_failed')} AS failed_transactions,
+  {_count_if('is_declined')} AS declined_transactions,
+  {_pct_count(_count_if('is_successful'), 'count(*)')} AS customer_success_rate_pct,
+  CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS lifetime_gross_value,
+  CAST(coalesce(sum(transaction_amount) FILTER (WHERE is_successful), 0) AS DECIMAL(28,2))
+    AS lifetime_net_value,
+  {_div('sum(amount_cents)', 'count(amount_cents) * 100', 6, 'DECIMAL(22,6)')} AS avg_transaction_amount,
+  min(transaction_amount) AS min_transaction_amount, max(transaction_amount) AS max_transaction_amount,
+  {_div('sum(total_amount_cents)', 'count(total_amount_cents) * 100', 6, 'DECIMAL(22,6)')}
+    AS avg_order_value,
+  CAST(sum(tip_amount) AS DECIMAL(28,2)) AS lifetime_tips_given,
+  {_div('CAST(sum(tip_rate) * 10000 AS HUGEINT)', 'count(tip_rate) * 10000', 8, 'DECIMAL(12,8)')}
+    AS avg_tip_rate,
+  {_count_if('has_tip')} AS orders_with_tips,
+  {_count_if('is_ecommerce_order')} AS ecommerce_orders,
+  {_count_if("order_channel = 'pos'")} AS pos_orders,
+  {_count_if("order_channel = 'mobile'")} AS mobile_orders,
+  {_count_if("order_channel = 'ivr'")} AS ivr_orders,
+  {_count_if('is_wallet_payment')} AS wallet_transactions,
+  {_pct_count(_count_if('is_wallet_payment'), 'count(*)')} AS wallet_usage_pct,
+  {_count_if("card_brand = 'visa'")} AS visa_transactions,
+  {_count_if("card_brand = 'mastercard'")} AS mastercard_transactions,
+  {_count_if("card_brand = 'amex'")} AS amex_transactions,
+  {_count_if('is_3ds_authenticated')} AS authenticated_transactions,
+  {_pct_count(_count_if('is_3ds_authenticated'), 'count(*)')} AS authentication_rate_pct,
+  {_count_if('has_dispute')} AS total_disputes,
+  {_count_if('is_fraud_dispute')} AS fraud_disputes,
+  CAST(sum(dispute_amount) AS DECIMAL(28,2)) AS total_disputed_amount,
+  min(transaction_date) AS first_transaction_date, max(transaction_date) AS last_transaction_date,
+  CAST(max(transaction_date) - min(transaction_date) AS INTEGER) AS customer_active_days,
+  CAST({AS_OF} - max(transaction_date) AS INTEGER) AS days_since_last_transaction,
+  {_div('count(DISTINCT txn_id)', 'max(transaction_date) - min(transaction_date)', 2, 'DECIMAL(38,2)')}
+    AS avg_transactions_per_day,
+  {_count_if('is_high_value_order')} AS high_value_orders,
+  {_pct_count(_count_if('is_high_value_order'), 'count(*)')} AS high_value_order_pct,
+  CAST(count(DISTINCT merchant_country) AS BIGINT) AS countries_transacted,
+  CAST(count(DISTINCT transaction_currency) AS BIGINT) AS currencies_used,
+  {_count_if(f'{AS_OF} - transaction_date <= 30')} AS transactions_last_30d,
+  CAST(coalesce(sum(transaction_amount) FILTER (WHERE {AS_OF} - transaction_date <= 30), 0)
+       AS DECIMAL(28,2)) AS spend_last_30d,
+  {_count_if(f'{AS_OF} - transaction_date <= 90')} AS transactions_last_90d,
+  CAST(coalesce(sum(transaction_amount) FILTER (WHERE {AS_OF} - transaction_date <= 90), 0)
+       AS DECIMAL(28,2)) AS spend_last_90d
+FROM v
+GROUP BY customer_id, customer_type, customer_email_hash, customer_phone_hash, is_vip_customer,
+  is_flagged_customer, customer_tenure_days, customer_created_at
+"""
