@@ -54,6 +54,17 @@ def pct(part: str, whole: str, places: int = 2, cast_to: str | None = PCT) -> st
     return f"try_cast({value} AS {cast_to})" if cast_to else value
 
 
+def pct_of_amounts(part: str, whole: str, places: int = 2, cast_to: str = PCT) -> str:
+    """pct() of two money sums.
+
+    Both are narrowed to DECIMAL(20,2) first, so Spark keeps 14 decimals in
+    the quotient before rounding half up to ``places`` (two wide decimal
+    operands would leave it only 6, rounding twice).
+    """
+    return pct(f"try_cast({part} AS DECIMAL(20,2))", f"try_cast({whole} AS DECIMAL(20,2))", places,
+               cast_to)
+
+
 def flag(condition: str) -> str:
     """A boolean that is FALSE, never NULL, when its condition is NULL."""
     return f"coalesce({condition}, false)"

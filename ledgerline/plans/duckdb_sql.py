@@ -520,3 +520,103 @@ FROM v
 GROUP BY customer_id, customer_type, customer_email_hash, customer_phone_hash, is_vip_customer,
   is_flagged_customer, customer_tenure_days, customer_created_at
 """
+
+
+def _band_from(value: str, bounds: tuple, otherwise: str) -> str:
+    whens = " ".join(f"WHEN {value} >= {b} THEN '{label}'" for b, label in bounds)
+    return f"CASE {whens} ELSE '{otherwise}' END"
+
+
+MERCHANT_OPERATIONS_SQL = f"""
+WITH a AS ({DAILY_MERCHANT_SUMMARY_SQL}), m AS ({CONFORMED_MERCHANTS_SQL}),
+y AS ({CONFORMED_PAYOUTS_SQL})
+SELECT m.merchant_id, m.legal_name AS merchant_legal_name, m.merchant_category_code,
+  m.mcc_category, m.country_code AS merchant_country, m.kyb_status AS merchant_kyb_status,
+  m.pricing_tier AS merchant_pricing_tier, m.risk_level AS merchant_risk_level, m.is_kyb_approved,
+  m.is_high_risk, m.is_enterprise, m.merchant_created_at, a.transaction_date,
+  a.daily_transaction_count, a.daily_order_count, a.daily_unique_customers,
+  a.successful_transactions, a.failed_transactions, a.declined_transactions, a.success_rate_pct,
+  a.decline_rate_pct, a.daily_gross_revenue, a.avg_order_value, a.min_order_value,
+  a.max_order_value, a.daily_total_fees, a.daily_network_fees, a.avg_fee_rate_pct,
+  a.daily_net_revenue, a.ecommerce_transactions, a.pos_transactions, a.mobile_transactions,
+  a.authenticated_3ds_count, a.unique_payment_instruments,
+  y.payout_id, y.payout_status, y.gross_amount AS payout_gross_amount,
+  y.fees_amount AS payout_fees_amount, y.net_amount AS payout_net_amount,
+  y.settlement_delay_days, y.is_payout_completed, y.is_payout_failed,
+  coalesce(m.kyb_status <> 'approved', false) AS kyb_action_needed,
+  coalesce(a.success_rate_pct < 85, false) AS high_decline_rate,
+  coalesce(y.payout_id IS NULL AND a.daily_gross_revenue > 0, false) AS payout_overdue,
+  coalesce(m.is_high_risk AND a.daily_gross_revenue > 5000, false) AS high_risk_high_volume
+FROM m JOIN a ON m.merchant_id = a.merchant_id
+LEFT JOIN y ON m.merchant_id = y.merchant_id AND a.transaction_date = y.payout_batch_date
+"""
+
+MERCHANT_PERFORMANCE_SQL = f"""
+WITH v AS ({MERCHANT_OPERATIONS_SQL}), p AS ({DAILY_PAYOUTS_SQL})
+SELECT v.merchant_id, v.merchant_legal_name, v.merchant_category_code, v.merchant_country,
+  v.merchant_kyb_status, v.merchant_pricing_tier, v.merchant_risk_level, v.is_kyb_approved,
+  v.is_high_risk, v.is_enterprise, v.transaction_date,
+  CAST(dayofweek(v.transaction_date) + 1 AS INTEGER) AS day_of_week,
+  CAST(weekofyear(v.transaction_date) AS INTEGER) AS week_of_year,
+  CAST(month(v.transaction_date) AS INTEGER) AS month,
+  CAST(quarter(v.transaction_date) AS INTEGER) AS quarter,
+  CAST(year(v.transaction_date) AS INTEGER) AS year,
+  v.daily_transaction_count, v.daily_order_count, v.daily_unique_customers,
+  v.successful_transactions, v.failed_transactions, v.declined_transactions, v.success_rate_pct,
+  v.decline_rate_pct, v.daily_gross_revenue, v.avg_order_value, v.min_order_value,
+  v.max_order_value, v.daily_total_fees, v.daily_network_fees, v.avg_fee_rate_pct,
+  v.daily_net_revenue,
+  {_div('CAST(v.daily_net_revenue * 100 AS HUGEINT) * 100',
+        'CAST(v.daily_gross_revenue * 100 AS HUGEINT)', 2, 'DECIMAL(38,2)')} AS net_margin_pct,
+  v.ecommerce_transactions, v.pos_transactions, v.mobile_transactions,
+  {_div('v.ecommerce_transactions * 100', 'v.daily_transaction_count', 2, 'DECIMAL(38,2)')}
+    AS ecommerce_pct,
+  v.authenticated_3ds_count, v.unique_payment_instruments,
+  {_div('v.authenticated_3ds_count * 100', 'v.daily_transaction_count', 2, 'DECIMAL(38,2)')}
+    AS authentication_rate_pct,
+  p.daily_payout_count, p.daily_payout_gross, p.daily_payout_fees, p.daily_payout_reserves,
+  p.daily_payout_net, p.payout_transaction_volume, p.avg_payout_fee_rate_pct,
+  p.completed_payouts, p.failed_payouts, p.avg_settlement_delay_days,
+  {_band_from('v.success_rate_pct', ((95, 'excellent'), (90, 'good'), (85, 'fair')), 'poor')}
+    AS performance_rating,
+  {_band_from('v.daily_gross_revenue', ((10000, 'high'), (5000, 'medium'), (1000, 'low')), 'minimal')}
+    AS revenue_tier
+FROM v LEFT JOIN p ON v.merchant_id = p.merchant_id AND v.transaction_date = p.payout_batch_date
+"""
+
+CUSTOMER_ANALYTICS_SQL = f"""
+WITH l AS ({CUSTOMER_LIFETIME_SQL})
+SELECT customer_id, customer_type, customer_email_hash, customer_phone_hash, is_vip_customer,
+  is_flagged_customer, customer_tenure_days, customer_created_at, lifetime_transaction_count,
+  lifetime_order_count, unique_merchants_count, unique_payment_methods, successful_transactions,
+  failed_transactions, declined_transactions, customer_success_rate_pct, lifetime_gross_value,
+  lifetime_net_value, avg_transaction_amount, min_transaction_amount, max_transaction_amount,
+  avg_order_value, lifetime_tips_given, avg_tip_rate, orders_with_tips,
+  {_div('orders_with_tips * 100', 'lifetime_order_count', 2, 'DECIMAL(38,2)')} AS tip_frequency_pct,
+  ecommerce_orders, pos_orders, mobile_orders, ivr_orders,
+  {_div('ecommerce_orders * 100', 'lifetime_transaction_count', 2, 'DECIMAL(38,2)')}
+    AS ecommerce_preference_pct,
+  wallet_transactions, wallet_usage_pct, visa_transactions, mastercard_transactions,
+  amex_transactions, authenticated_transactions, authentication_rate_pct, total_disputes,
+  fraud_disputes, total_disputed_amount, first_transaction_date, last_transaction_date,
+  customer_active_days, days_since_last_transaction, avg_transactions_per_day, high_value_orders,
+  high_value_order_pct, countries_transacted, currencies_used, transactions_last_30d,
+  spend_last_30d, transactions_last_90d, spend_last_90d,
+  {_band_from('lifetime_net_value', ((10000, 'whale'), (5000, 'high_value'), (1000, 'medium_value'), (100, 'low_value')), 'minimal')}
+    AS value_segment,
+  CASE WHEN days_since_last_transaction <= 7 THEN 'active'
+       WHEN days_since_last_transaction <= 30 THEN 'engaged'
+       WHEN days_since_last_transaction <= 90 THEN 'at_risk' ELSE 'churned' END AS lifecycle_stage,
+  {_band_from('avg_transactions_per_day', ((1.0, 'very_frequent'), (0.1, 'frequent'), (0.01, 'occasional')), 'rare')}
+    AS frequency_segment,
+  CASE WHEN is_flagged_customer THEN 'flagged' WHEN fraud_disputes > 0 THEN 'fraud_history'
+       WHEN customer_success_rate_pct < 80 THEN 'high_decline_rate'
+       WHEN total_disputes > 3 THEN 'dispute_prone' ELSE 'normal' END AS risk_profile,
+  CAST(round(customer_success_rate_pct * 0.3
+             + coalesce(least(avg_transactions_per_day * 100, 100), 100) * 0.2
+             + (CASE WHEN days_since_last_transaction <= 30 THEN 100
+                     ELSE 100 - least(days_since_last_transaction, 100) END) * 0.3
+             + least(lifetime_transaction_count * 2, 100) * 0.2, 2) AS DECIMAL(38,2))
+    AS customer_health_score
+FROM l
+"""
