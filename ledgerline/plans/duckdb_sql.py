@@ -620,3 +620,140 @@ SELECT customer_id, customer_type, customer_email_hash, customer_phone_hash, is_
     AS customer_health_score
 FROM l
 """
+
+
+def _with_columns(sql: str, table: str, extra: str) -> str:
+    """A conformed statement that also carries some raw columns of its feed."""
+    return sql.replace(f"\nFROM {table}\n", f",\n  {extra}\nFROM {table}\n", 1)
+
+
+TRANSACTION_CURRENT_STATE_SQL = f"""
+WITH t AS ({_with_columns(CONFORMED_TRANSACTIONS_SQL, 'txn_feed',
+                          'landed_at, state.timestamp AS state_ms')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY state_ms IS NOT NULL DESC,
+                 state_ms DESC, landed_at DESC, transaction_state DESC) AS pick FROM t),
+g AS (SELECT txn_id, CAST(count(*) AS BIGINT) AS state_rows,
+             CAST(count(DISTINCT transaction_state) AS BIGINT) AS distinct_states,
+             bool_or(EXISTS (SELECT 1 FROM t t2 WHERE t2.txn_id = t1.txn_id
+                             AND t2.state_ms > t1.state_ms AND t2.landed_at < t1.landed_at))
+               AS out_of_order
+      FROM t t1 GROUP BY txn_id)
+SELECT r.txn_id, r.order_id, r.payment_id, r.transaction_state AS current_state,
+  make_timestamp(r.state_ms * 1000) AS state_time, g.state_rows, g.distinct_states,
+  g.out_of_order
+FROM r JOIN g ON r.txn_id = g.txn_id WHERE r.pick = 1
+"""
+
+DISPUTE_CURRENT_STATE_SQL = f"""
+WITH d AS ({_with_columns(CONFORMED_DISPUTES_SQL, 'dispute_feed', 'landed_at')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY dispute_id ORDER BY landed_at DESC,
+                 stage_severity_level DESC, dispute_status DESC) AS pick,
+             row_number() OVER (PARTITION BY dispute_id ORDER BY landed_at ASC,
+                 stage_severity_level ASC) AS first_pick,
+             count(*) OVER (PARTITION BY dispute_id) AS versions FROM d),
+f AS (SELECT dispute_id, stage_severity_level AS first_level FROM r WHERE first_pick = 1)
+SELECT r.dispute_id, r.txn_id, r.dispute_stage, r.dispute_status, r.dispute_category,
+  r.dispute_amount, r.dispute_opened_at, r.dispute_closed_at, r.is_dispute_closed,
+  CAST(r.versions AS BIGINT) AS versions,
+  coalesce(r.stage_severity_level > f.first_level, false) AS escalated_since_first
+FROM r JOIN f ON r.dispute_id = f.dispute_id WHERE r.pick = 1
+"""
+
+PAYOUT_RECONCILIATION_SQL = f"""
+WITH t AS ({_with_columns(CONFORMED_TRANSACTIONS_SQL, 'txn_feed', 'state.state_name AS raw_state')}),
+o AS ({CONFORMED_ORDERS_SQL}), y AS ({CONFORMED_PAYOUTS_SQL}),
+x AS (SELECT o.merchant_id, t.transaction_date AS day, t.txn_id,
+             max(t.transaction_amount) AS amount, max(t.fees_total_amount) AS fees
+      FROM t JOIN o ON t.order_id = o.order_id
+      WHERE t.raw_state IN ('completed', 'closed', 'settled') GROUP BY 1, 2, 3),
+c AS (SELECT merchant_id, day, sum(amount) AS captured_amount, sum(fees) AS captured_fees,
+             count(*) AS captured_txns FROM x GROUP BY 1, 2),
+p AS (SELECT merchant_id, payout_batch_date AS day, count(*) AS payouts,
+             sum(gross_amount) AS paid_gross, sum(net_amount) AS paid_net FROM y GROUP BY 1, 2),
+s AS (SELECT coalesce(c.merchant_id, p.merchant_id) AS merchant_id, coalesce(c.day, p.day) AS day,
+             CAST(coalesce(c.captured_amount, 0) AS DECIMAL(28,2)) AS captured_amount,
+             CAST(coalesce(c.captured_fees, 0) AS DECIMAL(28,2)) AS captured_fees,
+             CAST(coalesce(p.payouts, 0) AS BIGINT) AS payouts,
+             CAST(coalesce(p.paid_gross, 0) AS DECIMAL(28,2)) AS paid_gross,
+             CAST(coalesce(p.paid_net, 0) AS DECIMAL(28,2)) AS paid_net,
+             coalesce(c.captured_txns, 0) AS captured_txns
+      FROM c FULL OUTER JOIN p ON c.merchant_id = p.merchant_id AND c.day = p.day)
+SELECT merchant_id, day, captured_amount, captured_fees, payouts, paid_gross, paid_net,
+  CAST(paid_gross - captured_amount AS DECIMAL(28,2)) AS gap,
+  CASE WHEN payouts = 0 THEN 'no_payout' WHEN captured_txns = 0 THEN 'no_transactions'
+       WHEN abs(paid_gross - captured_amount) <= 0.01 * captured_amount THEN 'balanced'
+       ELSE 'mismatch' END AS status
+FROM s
+"""
+
+PAYMENT_METHOD_PERFORMANCE_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), p AS ({CONFORMED_PAYMENTS_SQL}),
+d AS ({CONFORMED_DISPUTES_SQL}),
+x AS (SELECT p.card_brand, p.wallet_type, p.card_network_tier, t.txn_id,
+             bool_or(t.is_successful) AS successful, bool_or(t.is_3ds_authenticated) AS authed,
+             max(t.transaction_amount) AS amount, max(t.effective_fee_rate_pct) AS fee_rate,
+             bool_or(d.dispute_id IS NOT NULL) AS disputed
+      FROM t JOIN p ON t.payment_id = p.payment_id LEFT JOIN d ON t.txn_id = d.txn_id
+      GROUP BY 1, 2, 3, 4)
+SELECT card_brand, wallet_type, card_network_tier, CAST(count(*) AS BIGINT) AS transactions,
+  {_count_if('successful')} AS successful,
+  {_div(_count_if('successful') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS success_rate_pct,
+  {_div(_count_if('authed') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS authenticated_pct,
+  CAST(sum(amount) AS DECIMAL(28,2)) AS total_amount,
+  {_div('CAST(sum(fee_rate) * 10000 AS HUGEINT)', 'count(fee_rate) * 10000', 4, 'DECIMAL(12,4)')}
+    AS avg_fee_rate_pct,
+  {_count_if('disputed')} AS disputed
+FROM x GROUP BY 1, 2, 3
+"""
+
+INSTRUMENT_VELOCITY_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}),
+a AS (SELECT txn_id, payment_id, transaction_authorized_at AS at, bool_or(is_declined) AS declined
+      FROM t GROUP BY 1, 2, 3)
+SELECT a.txn_id, a.payment_id, a.at AS transaction_authorized_at,
+  CAST(count(*) FILTER (WHERE b.at > a.at - INTERVAL 1 HOUR) AS BIGINT) AS attempts_1h,
+  CAST(count(*) AS BIGINT) AS attempts_24h,
+  CAST(count(*) FILTER (WHERE b.declined) AS BIGINT) AS declines_24h,
+  count(*) FILTER (WHERE b.at > a.at - INTERVAL 1 HOUR) >= 5
+    OR count(*) FILTER (WHERE b.declined) >= 3 AS burst
+FROM a JOIN a b ON a.payment_id = b.payment_id AND b.at <= a.at
+  AND b.at > a.at - INTERVAL 24 HOUR
+GROUP BY a.txn_id, a.payment_id, a.at
+"""
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+act AS (SELECT DISTINCT o.customer_id, CAST(date_trunc('month', t.transaction_date) AS DATE) AS month
+        FROM t JOIN o ON t.order_id = o.order_id),
+f AS (SELECT customer_id, min(month) AS cohort_month FROM act GROUP BY 1),
+n AS (SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, act.month) AS INTEGER) AS ms,
+             count(*) AS active
+      FROM act JOIN f ON act.customer_id = f.customer_id GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1),
+g AS (SELECT s.cohort_month, s.cohort_size, CAST(unnest(range(0,
+             datediff('month', s.cohort_month, (SELECT max(month) FROM act)) + 1)) AS INTEGER) AS ms
+      FROM s)
+SELECT g.cohort_month, g.ms AS months_since, CAST(g.cohort_size AS BIGINT) AS cohort_size,
+  CAST(coalesce(n.active, 0) AS BIGINT) AS active_customers,
+  {_div('coalesce(n.active, 0) * 100', 'g.cohort_size', 2, 'DECIMAL(10,2)')} AS retention_pct
+FROM g LEFT JOIN n ON g.cohort_month = n.cohort_month AND g.ms = n.ms
+"""
+
+MERCHANT_MONTHLY_ROLLUP_SQL = f"""
+WITH v AS ({MERCHANT_OPERATIONS_SQL}),
+d AS (SELECT merchant_id, transaction_date, max(merchant_country) AS merchant_country,
+             max(mcc_category) AS mcc_category, max(daily_gross_revenue) AS gross,
+             max(daily_net_revenue) AS net, max(daily_transaction_count) AS transactions
+      FROM v GROUP BY 1, 2),
+r AS (SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, merchant_country,
+             mcc_category, merchant_id, GROUPING(month, merchant_country, mcc_category, merchant_id) AS gid,
+             CAST(sum(gross) AS DECIMAL(28,2)) AS gross, CAST(sum(net) AS DECIMAL(28,2)) AS net,
+             CAST(sum(transactions) AS BIGINT) AS transactions, CAST(count(*) AS BIGINT) AS active_days
+      FROM d GROUP BY GROUPING SETS ((month, merchant_country, mcc_category, merchant_id),
+                                     (month, merchant_country, mcc_category),
+                                     (month, merchant_country), (month)))
+SELECT CASE gid WHEN 0 THEN 'merchant' WHEN 1 THEN 'category' WHEN 3 THEN 'country'
+                WHEN 7 THEN 'month' END AS level,
+  month, merchant_country, mcc_category, merchant_id, gross, net, transactions, active_days
+FROM r
+"""
