@@ -757,3 +757,135 @@ SELECT CASE gid WHEN 0 THEN 'merchant' WHEN 1 THEN 'category' WHEN 3 THEN 'count
   month, merchant_country, mcc_category, merchant_id, gross, net, transactions, active_days
 FROM r
 """
+
+
+def _sla(age: str) -> str:
+    return (f"CASE WHEN {age} <= 7 THEN 'within_sla' WHEN {age} <= 30 THEN 'approaching_sla' "
+            f"WHEN {age} <= 60 THEN 'sla_warning' ELSE 'sla_breached' END")
+
+
+DISPUTE_TRENDS_SQL = f"""
+WITH c AS ({DISPUTE_CURRENT_STATE_SQL})
+SELECT CAST(date_trunc('week', CAST(dispute_opened_at AS DATE)) AS DATE) AS week, dispute_category,
+  CAST(count(*) AS BIGINT) AS disputes, CAST(sum(dispute_amount) AS DECIMAL(28,2)) AS amount,
+  {_count_if("dispute_status = 'won'")} AS won, {_count_if("dispute_status = 'lost'")} AS lost,
+  {_count_if('NOT is_dispute_closed')} AS still_open,
+  {_count_if("dispute_stage IN ('pre_arbitration', 'arbitration')")} AS escalated,
+  {_div(_count_if("dispute_status = 'won'") + ' * 100',
+        _count_if("dispute_status IN ('won', 'lost')"), 2, 'DECIMAL(10,2)')} AS win_rate_pct
+FROM c GROUP BY 1, 2
+"""
+
+DISPUTE_SLA_BACKLOG_SQL = f"""
+WITH c AS ({DISPUTE_CURRENT_STATE_SQL}), t AS ({CONFORMED_TRANSACTIONS_SQL}),
+o AS ({CONFORMED_ORDERS_SQL}),
+x AS (SELECT DISTINCT t.txn_id, o.merchant_id FROM t JOIN o ON t.order_id = o.order_id),
+j AS (SELECT x.merchant_id, c.dispute_amount,
+             CAST({AS_OF} - CAST(c.dispute_opened_at AS DATE) AS INTEGER) AS age
+      FROM c JOIN x ON c.txn_id = x.txn_id WHERE NOT c.is_dispute_closed)
+SELECT merchant_id, {_sla('age')} AS sla_status, CAST(count(*) AS BIGINT) AS open_disputes,
+  CAST(sum(dispute_amount) AS DECIMAL(28,2)) AS amount_at_stake,
+  CAST(max(age) AS INTEGER) AS oldest_age_days
+FROM j GROUP BY 1, 2
+"""
+
+MERCHANT_DISPUTE_RATIO_SQL = f"""
+WITH c AS ({DISPUTE_CURRENT_STATE_SQL}), t AS ({CONFORMED_TRANSACTIONS_SQL}),
+o AS ({CONFORMED_ORDERS_SQL}),
+s AS (SELECT DISTINCT o.merchant_id, CAST(date_trunc('month', t.transaction_date) AS DATE) AS month,
+             t.txn_id
+      FROM t JOIN o ON t.order_id = o.order_id WHERE t.is_successful),
+k AS (SELECT s.merchant_id, s.month, CAST(count(*) AS BIGINT) AS successful,
+             CAST(count(*) FILTER (WHERE s.txn_id IN (SELECT txn_id FROM c)) AS BIGINT) AS disputed
+      FROM s GROUP BY 1, 2)
+SELECT merchant_id, month, successful, disputed,
+  {_div('disputed * 100', 'successful', 2, 'DECIMAL(10,2)')} AS ratio_pct,
+  CASE WHEN {_div('disputed * 100', 'successful', 2, 'DECIMAL(10,2)')} >= 1.5 THEN 'excessive'
+       WHEN {_div('disputed * 100', 'successful', 2, 'DECIMAL(10,2)')} >= 0.9 THEN 'elevated'
+       ELSE 'normal' END AS level
+FROM k
+"""
+
+ORDERS_AFTER_TRANSACTIONS_SQL = f"""
+WITH t AS ({_with_columns(CONFORMED_TRANSACTIONS_SQL, 'txn_feed', 'landed_at')}),
+o AS ({_with_columns(CONFORMED_ORDERS_SQL, 'order_feed', 'landed_at')}),
+f AS (SELECT order_id, min(landed_at) AS order_landed_at FROM o GROUP BY 1)
+SELECT t.txn_id, t.order_id, t.landed_at AS txn_landed_at, f.order_landed_at,
+  CAST(trunc((epoch_us(f.order_landed_at) - epoch_us(t.landed_at)) / 1000000.0) AS BIGINT)
+    AS wait_seconds
+FROM t JOIN f ON t.order_id = f.order_id WHERE f.order_landed_at > t.landed_at
+"""
+
+CARD_EXPIRY_EXPOSURE_SQL = f"""
+WITH p AS ({_with_columns(CONFORMED_PAYMENTS_SQL, 'instrument_feed', 'landed_at, source_file')}),
+t AS ({CONFORMED_TRANSACTIONS_SQL}),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (
+        PARTITION BY payment_id ORDER BY landed_at DESC, source_file DESC NULLS LAST,
+        customer_id DESC NULLS LAST, card_brand DESC NULLS LAST, card_bin DESC NULLS LAST,
+        card_last4 DESC NULLS LAST, card_expiry_year DESC NULLS LAST,
+        card_expiry_month DESC NULLS LAST, wallet_type DESC NULLS LAST,
+        payment_status DESC NULLS LAST) AS pick FROM p) WHERE pick = 1),
+r AS (SELECT payment_id, max(transaction_date) AS last_used_date,
+             CAST(count(*) AS BIGINT) AS recent_transactions
+      FROM t WHERE {AS_OF} - transaction_date BETWEEN 0 AND 90 GROUP BY 1),
+e AS (SELECT l.payment_id, l.customer_id, l.card_brand, l.card_expiry_year, l.card_expiry_month,
+             CASE WHEN make_date(l.card_expiry_year, l.card_expiry_month, 1) < {AS_OF} THEN 'expired'
+                  WHEN make_date(l.card_expiry_year, l.card_expiry_month, 1) < DATE '2025-10-01'
+                    THEN 'expiring' END AS status,
+             r.last_used_date, r.recent_transactions
+      FROM l JOIN r ON l.payment_id = r.payment_id WHERE l.is_active)
+SELECT * FROM e WHERE status IS NOT NULL
+"""
+
+SETTLEMENT_OPS_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+m AS ({CONFORMED_MERCHANTS_SQL}), y AS ({CONFORMED_PAYOUTS_SQL})
+SELECT t.txn_id, t.transaction_date, t.transaction_authorized_at, t.transaction_state,
+  t.transaction_state_category, t.transaction_amount, t.transaction_currency, t.response_code,
+  t.response_code_description, t.processor_name, t.is_successful, t.is_failed, t.is_declined,
+  t.fees_total_amount, t.fees_total_cents, t.network_fee_amount, t.network_fee_cents,
+  t.effective_fee_rate_pct, t.net_amount, t.net_amount_cents,
+  o.order_id, o.subtotal_amount, o.tax_amount, o.tip_amount, o.total_amount AS order_total_amount,
+  o.order_channel, o.is_ecommerce_order, o.is_high_value_order,
+  m.merchant_id, m.legal_name AS merchant_legal_name, m.merchant_category_code,
+  m.country_code AS merchant_country, m.pricing_tier AS merchant_pricing_tier,
+  m.risk_level AS merchant_risk_level, m.is_kyb_approved, m.is_high_risk, m.is_enterprise,
+  y.payout_id, y.payout_status, y.gross_amount AS payout_gross_amount,
+  y.fees_amount AS payout_fees_amount, y.net_amount AS payout_net_amount,
+  y.settlement_delay_days, y.is_payout_completed, y.is_payout_failed, y.is_payout_in_transit,
+  y.payout_paid_at,
+  y.payout_id IS NULL AS payout_pending,
+  coalesce(y.settlement_delay_days > 3, false) AS settlement_delayed,
+  coalesce(t.effective_fee_rate_pct > 5, false) AS large_fee_variance,
+  coalesce(t.is_successful AND y.is_payout_failed, false) AS settlement_mismatch
+FROM t JOIN o ON t.order_id = o.order_id JOIN m ON o.merchant_id = m.merchant_id
+LEFT JOIN y ON m.merchant_id = y.merchant_id AND t.transaction_date = y.payout_batch_date
+"""
+
+RISK_SCORES_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+c AS ({CONFORMED_CUSTOMERS_SQL}), p AS ({CONFORMED_PAYMENTS_SQL}),
+m AS ({CONFORMED_MERCHANTS_SQL}), d AS ({CONFORMED_DISPUTES_SQL}),
+v AS (
+  SELECT t.txn_id, d.dispute_id,
+    CASE m.risk_level WHEN 'critical' THEN 30 WHEN 'high' THEN 20 WHEN 'medium' THEN 10 ELSE 0 END
+      + CASE WHEN NOT m.is_kyb_approved THEN 10 ELSE 0 END AS merchant_risk_score,
+    CASE WHEN c.is_flagged_customer THEN 30 WHEN c.customer_tenure_days < 7 THEN 20
+         WHEN c.customer_tenure_days < 30 THEN 10 ELSE 0 END
+      + CASE WHEN c.is_vip_customer THEN -10 ELSE 0 END AS customer_risk_score,
+    CASE WHEN t.transaction_amount > 1000 THEN 15 WHEN t.transaction_amount > 500 THEN 10
+         WHEN t.transaction_amount > 100 THEN 5 ELSE 0 END
+      + CASE WHEN NOT t.is_3ds_authenticated THEN 15 ELSE 0 END
+      + CASE WHEN o.order_hour < 6 THEN 10 ELSE 0 END
+      + CASE WHEN t.transaction_date - CAST(p.payment_first_seen_at AS DATE) < 1 THEN 10 ELSE 0 END
+      AS transaction_pattern_risk_score
+  FROM t JOIN o ON t.order_id = o.order_id JOIN c ON o.customer_id = c.customer_id
+  JOIN p ON t.payment_id = p.payment_id JOIN m ON o.merchant_id = m.merchant_id
+  LEFT JOIN d ON t.txn_id = d.txn_id)
+SELECT txn_id, dispute_id, CAST(merchant_risk_score AS INTEGER) AS merchant_risk_score,
+  CAST(customer_risk_score AS INTEGER) AS customer_risk_score,
+  CAST(transaction_pattern_risk_score AS INTEGER) AS transaction_pattern_risk_score,
+  CAST(least(merchant_risk_score + customer_risk_score + transaction_pattern_risk_score, 100)
+       AS INTEGER) AS total_risk_score
+FROM v
+"""

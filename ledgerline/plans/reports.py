@@ -72,7 +72,7 @@ def bin_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     instruments = latest_instruments(
-        layers.silver(spark, data_dir, "payments", keep=("landed_at",)))
+        layers.silver(spark, data_dir, "payments", keep=("landed_at", "source_file")))
     return reports.card_expiry_exposure(instruments, layers.silver(spark, data_dir, "transactions"),
                                         AS_OF)
 
