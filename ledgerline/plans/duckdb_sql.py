@@ -889,3 +889,117 @@ SELECT txn_id, dispute_id, CAST(merchant_risk_score AS INTEGER) AS merchant_risk
        AS INTEGER) AS total_risk_score
 FROM v
 """
+
+
+HEAVY_HITTER_INSTRUMENTS_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL})
+SELECT payment_id, CAST(count(*) AS BIGINT) AS estimated_rows
+FROM t WHERE payment_id IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM t WHERE payment_id IS NOT NULL)
+"""
+
+MERCHANT_UPSERT_SQL = f"""
+WITH m AS ({_with_columns(CONFORMED_MERCHANTS_SQL, 'merchant_feed', 'landed_at, source_file')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY merchant_id ORDER BY landed_at DESC,
+                                   source_file DESC) AS pick,
+             count(*) OVER (PARTITION BY merchant_id) AS versions FROM m)
+SELECT merchant_id, legal_name, merchant_category_code, country_code, kyb_status, pricing_tier,
+  risk_level, is_kyb_approved, is_high_risk, is_enterprise, mcc_category, merchant_created_at,
+  landed_at, CAST(versions AS BIGINT) AS versions
+FROM r WHERE pick = 1
+"""
+
+BIN_RISK_SUMMARY_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+c AS ({CONFORMED_CUSTOMERS_SQL}), p AS ({CONFORMED_PAYMENTS_SQL}),
+m AS ({CONFORMED_MERCHANTS_SQL}), d AS ({CONFORMED_DISPUTES_SQL}),
+x AS (SELECT p.card_bin, t.txn_id, min(p.payment_id) AS payment_id,
+             bool_or(t.is_declined) AS declined, bool_or(NOT t.is_3ds_authenticated) AS unauth,
+             bool_or(coalesce(d.is_fraud_dispute, false)) AS fraud
+      FROM t JOIN o ON t.order_id = o.order_id JOIN c ON o.customer_id = c.customer_id
+      JOIN p ON t.payment_id = p.payment_id JOIN m ON o.merchant_id = m.merchant_id
+      LEFT JOIN d ON t.txn_id = d.txn_id GROUP BY 1, 2)
+SELECT card_bin, CAST(count(*) AS BIGINT) AS transactions,
+  CAST(count(DISTINCT payment_id) AS BIGINT) AS instruments, {_count_if('declined')} AS declined,
+  {_count_if('unauth')} AS unauthenticated, {_count_if('fraud')} AS fraud_disputed,
+  {_div(_count_if('declined') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS decline_rate_pct,
+  {_div(_count_if('fraud') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS fraud_rate_pct
+FROM x GROUP BY 1
+"""
+
+# Each named rule of each feed as a predicate over the raw feed columns.
+_RAW_RULES = {
+    ("merchants", "merchant_feed"): (
+        ("valid_merchant_id", "trim(merchant_id, ' ') IS NOT NULL"),
+        ("valid_legal_name", "trim(legal_name, ' ') IS NOT NULL AND length(trim(legal_name, ' ')) > 0"),
+        ("valid_mcc", "length(mcc) = 4 AND regexp_full_match(mcc, '[0-9]{4}')"),
+        ("valid_country", "upper(country) IN ('US', 'GB', 'CA', 'AU')"),
+        ("valid_kyb_status", "lower(kyb_status) IN ('pending', 'approved', 'rejected', 'review')"),
+        ("valid_pricing_tier", "lower(pricing_tier) IN ('standard', 'premium', 'enterprise')"),
+        ("valid_risk_level", "lower(risk_level) IN ('low', 'medium', 'high', 'critical')"),
+        ("valid_created_at", "created_at IS NOT NULL")),
+    ("customers", "customer_feed"): (
+        ("valid_customer_id", "trim(customer_id, ' ') IS NOT NULL"),
+        ("valid_email_hash", "lower(email_hash) LIKE 'hash_%'"),
+        ("valid_phone_hash", "lower(phone_hash) LIKE 'hash_%'"),
+        ("valid_customer_type", "lower(customer_type) IN ('regular', 'vip', 'flagged')"),
+        ("valid_created_at", "created_at IS NOT NULL")),
+    ("payments", "instrument_feed"): (
+        ("valid_payment_id", "trim(payment_id, ' ') IS NOT NULL"),
+        ("valid_customer_id", "trim(customer_id, ' ') IS NOT NULL"),
+        ("valid_card_brand", "lower(brand) IN ('visa', 'mastercard', 'amex', 'discover', 'diners')"),
+        ("valid_card_bin", "length(bin) = 6 AND regexp_full_match(bin, '[0-9]{6}')"),
+        ("valid_card_last4", "length(last4) = 4 AND regexp_full_match(last4, '[0-9]{4}')"),
+        ("valid_expiry_month", "expiry_month BETWEEN 1 AND 12"),
+        ("valid_expiry_year", "expiry_year BETWEEN 2024 AND 2035")),
+    ("orders", "order_feed"): (
+        ("valid_order_id", "trim(order_id, ' ') IS NOT NULL"),
+        ("valid_merchant_id", "trim(merchant_id, ' ') IS NOT NULL"),
+        ("valid_customer_id", "trim(customer_id, ' ') IS NOT NULL"),
+        ("valid_currency", "currency IN ('USD', 'GBP', 'CAD', 'AUD')"),
+        ("valid_total", "total_amount_cents > 0"),
+        ("valid_amount_sum", "abs(total_amount_cents - (subtotal_cents + tax_cents + tip_cents)) <= 2"),
+        ("valid_created_at", "created_at IS NOT NULL"),
+        ("valid_channel", "lower(channel) IN ('ecommerce', 'pos', 'mobile', 'ivr')")),
+    ("transactions", "txn_feed"): (
+        ("valid_txn_id", "trim(txn_id, ' ') IS NOT NULL"),
+        ("valid_order_id", "trim(order_id, ' ') IS NOT NULL"),
+        ("valid_payment_id", "trim(payment_id, ' ') IS NOT NULL"),
+        ("valid_amount", "amount_cents > 0"),
+        ("valid_currency", "currency IN ('USD', 'GBP', 'CAD', 'AUD')"),
+        ("valid_state", "lower(state.state_name) IS NOT NULL"),
+        ("valid_response_code", "trim(response_code, ' ') IS NOT NULL"),
+        ("valid_authorized_at", "authorized_at IS NOT NULL"),
+        ("valid_processor", "lower(processor_name) IN ('mastercard_network', 'discover_network', "
+                            "'visa_network', 'amex_network')"),
+        ("valid_three_ds", "lower(three_ds) IN ('not_supported', 'attempted', 'frictionless', "
+                           "'challenge')")),
+    ("payouts", "payout_feed"): (
+        ("valid_payout_id", "trim(payout_id, ' ') IS NOT NULL"),
+        ("valid_merchant_id", "trim(merchant_id, ' ') IS NOT NULL"),
+        ("valid_batch_date", "batch_day IS NOT NULL"),
+        ("valid_currency", "currency IN ('USD', 'GBP', 'CAD', 'AUD')"),
+        ("valid_gross", "gross_cents > 0"),
+        ("valid_net_calculation", "abs(net_cents - (gross_cents - fees_cents - reserve_cents)) <= 2"),
+        ("valid_status", "lower(status) IN ('paid', 'pending', 'in_transit', 'failed')"),
+        ("valid_paid_at", "paid_at IS NOT NULL")),
+    ("disputes", "dispute_feed"): (
+        ("valid_dispute_id", "trim(dispute_id, ' ') IS NOT NULL"),
+        ("valid_txn_id", "trim(txn_id, ' ') IS NOT NULL"),
+        ("valid_reason_code", "reason_code IS NOT NULL"),
+        ("valid_amount", "amount_cents > 0"),
+        ("valid_stage", "lower(stage) IN ('inquiry', 'chargeback', 'pre_arbitration', 'arbitration')"),
+        ("valid_opened_at", "opened_at IS NOT NULL"),
+        ("valid_date_logic", "closed_at IS NULL OR closed_at >= opened_at"),
+        ("valid_status", "lower(status) IN ('open', 'pending_evidence', 'won', 'lost')"),
+        ("valid_liability", "lower(liability) IN ('merchant', 'issuer', 'shared')")),
+}
+
+EXPECTATION_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{entity}' AS feed, '{name}' AS rule_name,
+  (SELECT CAST(count(*) AS BIGINT) FROM {table}) AS input_rows,
+  (SELECT CAST(count(*) FILTER (WHERE NOT coalesce({test}, false)) AS BIGINT) FROM {table})
+    AS failed_rows,
+  (SELECT CAST(count(*) FILTER (WHERE {' AND '.join(f'coalesce({t}, false)' for _, t in rules)})
+          AS BIGINT) FROM {table}) AS kept_rows"""
+    for (entity, table), rules in _RAW_RULES.items() for name, test in rules)
