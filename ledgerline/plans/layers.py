@@ -40,33 +40,41 @@ def silver_set(spark: SparkSession, data_dir: str, entities: str, as_of: str = A
 
 
 def settlement_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The settlement view over freshly conformed feeds."""
     return views.settlement_ops(*silver_set(spark, data_dir, "tomy", as_of))
 
 
 def customer_service_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The customer-service view over freshly conformed feeds."""
     return views.customer_service(*silver_set(spark, data_dir, "tocpmd", as_of))
 
 
 def risk_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The risk view over freshly conformed feeds."""
     return views.risk_operations(*silver_set(spark, data_dir, "tocpmd", as_of))
 
 
 def merchant_operations_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The merchant-operations view over freshly conformed feeds."""
     return views.merchant_operations(*silver_set(spark, data_dir, "tomy", as_of))
 
 
 def unified_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The unified wide table over freshly conformed feeds."""
     return views.unified_transactions(*silver_set(spark, data_dir, "tomcpd", as_of))
 
 
 def merchant_performance_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Gold merchant performance over the merchant-operations view."""
     operations = merchant_operations_view(spark, data_dir, as_of)
     return merch.merchant_performance(operations, silver(spark, data_dir, "payouts", as_of))
 
 
 def customer_analytics_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Gold customer analytics over the customer-service view."""
     return cust.customer_analytics(customer_service_view(spark, data_dir, as_of), as_of)
 
 
 def risk_monitoring_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Gold risk monitoring over the risk view."""
     return risk.risk_fraud_monitoring(risk_view(spark, data_dir, as_of))

@@ -47,58 +47,72 @@ def _silver(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 
 def bronze_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw merchants: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "merchants")
 
 
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customers: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "customers")
 
 
 def bronze_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payment instruments: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "payments")
 
 
 def bronze_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "orders")
 
 
 def bronze_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transactions: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "transactions")
 
 
 def bronze_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payouts: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "payouts")
 
 
 def bronze_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw disputes: every landed record appended exactly once with its lineage."""
     return _bronze(spark, data_dir, "disputes")
 
 
 def silver_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed merchants appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "merchants")
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed customers appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "customers")
 
 
 def silver_instruments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed payment instruments appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "payments")
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed orders appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "orders")
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed transactions appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "transactions")
 
 
 def silver_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed payouts appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "payouts")
 
 
 def silver_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conformed disputes appended by a checkpointed stream over the raw table."""
     return _silver(spark, data_dir, "disputes")
 
 

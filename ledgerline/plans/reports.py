@@ -15,62 +15,76 @@ def _current_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def success_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success and decline rates per order channel and month."""
     return reports.success_rate_by_channel(*layers.silver_set(spark, data_dir, "to"))
 
 
 def payment_method_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes per card brand, wallet and network tier."""
     return reports.payment_method_performance(*layers.silver_set(spark, data_dir, "tpd"))
 
 
 def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Captured transactions against payouts per merchant and day."""
     t = layers.silver(spark, data_dir, "transactions", keep=("state",))
     o, y = layers.silver_set(spark, data_dir, "oy")
     return reports.payout_reconciliation(t, o, y)
 
 
 def dispute_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly dispute counts, amounts and outcomes per category."""
     return reports.dispute_trends(_current_disputes(spark, data_dir))
 
 
 def dispute_sla_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open disputes per merchant and service-level band."""
     t, o = layers.silver_set(spark, data_dir, "to")
     return reports.dispute_sla_backlog(_current_disputes(spark, data_dir), t, o, AS_OF)
 
 
 def merchant_dispute_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly chargeback ratio per merchant with its level."""
     t, o = layers.silver_set(spark, data_dir, "to")
     return reports.merchant_dispute_ratio(_current_disputes(spark, data_dir), t, o)
 
 
 def decline_reasons_by_processor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decline reason mix per processor and 3-D Secure status."""
     return reports.decline_reasons_by_processor(layers.silver(spark, data_dir, "transactions"))
 
 
 def order_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment attempts per order: tries, declined tries, paid, retry span."""
     return reports.order_retries(*layers.silver_set(spark, data_dir, "to"))
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and success by weekday and hour."""
     return reports.hourly_volume(layers.silver(spark, data_dir, "transactions"))
 
 
 def currency_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily processed volume per currency."""
     return reports.currency_daily_totals(layers.silver(spark, data_dir, "transactions"))
 
 
 def merchant_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by country, category and merchant with subtotals."""
     return reports.merchant_monthly_rollup(layers.merchant_operations_view(spark, data_dir))
 
 
 def top_merchants_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten merchants with the most successful volume per country."""
     return reports.top_merchants_by_country(*layers.silver_set(spark, data_dir, "tom"))
 
 
 def bin_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decline, authentication and fraud-dispute rates per card BIN."""
     return reports.bin_risk_summary(layers.risk_view(spark, data_dir))
 
 
 def card_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recently used active cards that are expired or expire soon."""
     instruments = latest_instruments(
         layers.silver(spark, data_dir, "payments", keep=("landed_at", "source_file")))
     return reports.card_expiry_exposure(instruments, layers.silver(spark, data_dir, "transactions"),
@@ -78,4 +92,5 @@ def card_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention of customers by first-transaction month."""
     return reports.customer_cohorts(*layers.silver_set(spark, data_dir, "to"))
