@@ -87,53 +87,6 @@ PAYOUT_SIZE_BANDS = ((50000, "small"), (200000, "medium"), (500000, "large"))
 # Dispute age (days, inclusive upper bounds) and service-level status.
 SLA_BANDS = ((7, "within_sla"), (30, "approaching_sla"), (60, "sla_warning"))
 
-CONFORMED_COLUMNS = {
-    "merchants": (
-        "merchant_id", "legal_name", "merchant_category_code", "country_code", "kyb_status",
-        "pricing_tier", "risk_level", "is_kyb_approved", "is_high_risk", "is_enterprise",
-        "mcc_category", "merchant_created_at", "_ingested_at", "_processed_at"),
-    "customers": (
-        "customer_id", "email_hash", "phone_hash", "customer_type", "is_vip_customer",
-        "is_flagged_customer", "customer_tenure_days", "customer_created_at", "_ingested_at",
-        "_processed_at"),
-    "payments": (
-        "payment_id", "customer_id", "card_brand", "card_bin", "card_last4_masked", "card_last4",
-        "card_expiry_month", "card_expiry_year", "wallet_type", "payment_status", "is_active",
-        "is_wallet_payment", "is_expired", "card_network_tier", "payment_first_seen_at",
-        "_ingested_at", "_processed_at"),
-    "orders": (
-        "order_id", "merchant_id", "customer_id", "order_currency", "subtotal_cents", "tax_cents",
-        "tip_cents", "total_amount_cents", "subtotal_amount", "tax_amount", "tip_amount",
-        "total_amount", "tax_rate", "tip_rate", "order_channel", "is_ecommerce_order", "has_tip",
-        "is_high_value_order", "order_size_category", "order_created_at", "order_date",
-        "order_hour", "order_day_of_week", "_ingested_at", "_processed_at"),
-    "transactions": (
-        "txn_id", "order_id", "payment_id", "transaction_currency", "amount_cents",
-        "transaction_amount", "transaction_state", "state_timestamp",
-        "transaction_state_category", "response_code", "response_code_description",
-        "three_ds_status", "is_3ds_authenticated", "fees_total_cents", "fees_total_amount",
-        "network_fee_cents", "network_fee_amount", "effective_fee_rate_pct", "net_amount_cents",
-        "net_amount", "processor_name", "is_successful", "is_failed", "is_disputed",
-        "is_declined", "transaction_authorized_at", "transaction_date", "transaction_hour",
-        "transaction_day_of_week", "_ingested_at", "_processed_at"),
-    "payouts": (
-        "payout_id", "merchant_id", "payout_batch_date", "payout_currency", "gross_cents",
-        "fees_cents", "reserve_cents", "net_cents", "gross_amount", "fees_amount",
-        "reserve_amount", "net_amount", "effective_fee_rate_pct", "reserve_rate_pct",
-        "net_margin_pct", "payout_transaction_count", "avg_transaction_amount", "payout_status",
-        "is_payout_completed", "is_payout_failed", "is_payout_in_transit",
-        "payout_size_category", "is_large_payout", "payout_paid_at", "settlement_delay_days",
-        "_ingested_at", "_processed_at"),
-    "disputes": (
-        "dispute_id", "txn_id", "dispute_reason_code", "dispute_category", "dispute_stage",
-        "liability_party", "dispute_status", "stage_severity_level", "dispute_amount_cents",
-        "dispute_amount", "dispute_opened_at", "dispute_closed_at", "dispute_age_days",
-        "dispute_opened_date", "dispute_closed_date", "is_dispute_closed", "is_dispute_won",
-        "is_dispute_lost", "is_merchant_liable", "is_issuer_liable", "is_fraud_dispute",
-        "is_escalated", "sla_status", "_ingested_at", "_processed_at"),
-}
-
-
 def _lineage(raw: DataFrame, keep: Sequence[str]) -> list[str]:
     """Carry the raw table's ingestion time (a feed read directly has none yet),
     stamp the processing time and pass through any requested raw columns."""

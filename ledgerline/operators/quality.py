@@ -18,9 +18,6 @@ from ..functions.rules import RULES_BY_ENTITY, all_pass, passes
 from ..sources.feeds import ENTITIES, FEEDS
 from .conform import conform
 
-LINEAGE_COLUMNS = ("_ingested_at", "_source_file", "_source_file_name", "_source_file_modified")
-
-
 def raw_records(feed: DataFrame, ingested_at: str = "current_timestamp()") -> DataFrame:
     """Landed records as raw rows: feed columns as they arrived plus lineage.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import as_of_date, band_from, band_upto, count_of, pct
+from ..functions.expressions import as_of_date, band_from, band_upto, count_of, pct, pct_of_amounts
 from .joins import select_as
 
 PCT10 = "DECIMAL(10,2)"
@@ -348,3 +348,49 @@ def customer_cohorts(t: DataFrame, o: DataFrame) -> DataFrame:
                         "coalesce(n.active_customers, 0) AS active_customers",
                         pct("coalesce(n.active_customers, 0)", "g.cohort_size", cast_to=PCT10)
                         + " AS retention_pct"))
+
+
+def merchant_fee_margin(t: DataFrame, o: DataFrame, m: DataFrame) -> DataFrame:
+    """Provider fee revenue, network cost and margin by merchant pricing tier and month.
+
+    Successful transactions count once each; fees and volume are added across
+    currencies without conversion.  The margin is fees minus network fees.
+    """
+    per_txn = (_with_orders(t.where("is_successful"), o,
+                            ["txn_id", "transaction_date", "transaction_amount",
+                             "fees_total_amount", "network_fee_amount"], ["merchant_id"])
+               .groupBy("merchant_id", "txn_id")
+               .agg(F.expr("max(transaction_date) AS transaction_date"),
+                    F.expr("max(transaction_amount) AS amount"),
+                    F.expr("max(fees_total_amount) AS fees"),
+                    F.expr("max(network_fee_amount) AS network_fees"))).alias("x")
+    tiers = m.groupBy("merchant_id").agg(F.expr("max(pricing_tier) AS pricing_tier")).alias("m")
+    joined = per_txn.join(tiers, F.expr("x.merchant_id = m.merchant_id"), "inner")
+    summed = (joined.groupBy(F.expr("m.pricing_tier AS pricing_tier"),
+                             F.expr("trunc(x.transaction_date, 'month') AS month"))
+              .agg(F.expr("count(1) AS transactions"),
+                   F.expr(f"CAST(sum(x.amount) AS {SUM28}) AS volume"),
+                   F.expr(f"CAST(sum(x.fees) AS {SUM28}) AS fees"),
+                   F.expr(f"CAST(sum(x.network_fees) AS {SUM28}) AS network_fees")))
+    return summed.selectExpr(
+        "pricing_tier", "month", "transactions", "volume", "fees", "network_fees",
+        f"CAST(fees - network_fees AS {SUM28}) AS margin",
+        f"{pct_of_amounts('fees', 'volume', cast_to=PCT10)} AS effective_fee_rate_pct",
+        f"{pct_of_amounts('fees - network_fees', 'fees', cast_to=PCT10)} AS margin_pct")
+
+
+def refund_rates(t: DataFrame, o: DataFrame) -> DataFrame:
+    """Share of each merchant's monthly transactions that ended refunded, and the amount."""
+    per_txn = (_with_orders(t, o, ["txn_id", "transaction_date", "transaction_amount",
+                                   "transaction_state_category"], ["merchant_id"])
+               .groupBy("merchant_id", "txn_id")
+               .agg(F.expr("max(transaction_date) AS transaction_date"),
+                    F.expr("max(transaction_amount) AS amount"),
+                    F.expr("bool_or(transaction_state_category = 'refunded') AS refunded")))
+    return (per_txn.groupBy("merchant_id", F.expr("trunc(transaction_date, 'month') AS month"))
+            .agg(F.expr("count(1) AS transactions"),
+                 F.expr("CAST(count_if(refunded) AS BIGINT) AS refunded"),
+                 F.expr(f"CAST(coalesce(sum(CASE WHEN refunded THEN amount END), 0) AS {SUM28})"
+                        " AS refunded_amount"),
+                 F.expr(pct("count_if(refunded)", "count(1)", cast_to=PCT10)
+                        + " AS refund_rate_pct")))

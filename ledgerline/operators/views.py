@@ -101,16 +101,16 @@ d.is_merchant_liable, d.is_fraud_dispute, d.sla_status:dispute_sla_status
 
 
 def _context(spec: str, t: DataFrame, o: DataFrame, c: DataFrame, p: DataFrame, m: DataFrame,
-             d: DataFrame, t_extra: tuple[str, ...] = (), c_extra: tuple[str, ...] = (),
-             p_extra: tuple[str, ...] = (), m_extra: tuple[str, ...] = (),
-             d_extra: tuple[str, ...] = ()) -> DataFrame:
+             d: DataFrame, c_extra: tuple[str, ...] = (), p_extra: tuple[str, ...] = (),
+             m_extra: tuple[str, ...] = ()) -> DataFrame:
     """Transactions joined to order, customer, instrument, merchant and disputes."""
-    joined = join_order(select_as(t, "t", _needed(spec, "t", ("order_id", "payment_id", "txn_id") + t_extra)),
-                        select_as(o, "o", _needed(spec, "o", ("order_id", "customer_id", "merchant_id"))))
+    tx = select_as(t, "t", _needed(spec, "t", ("order_id", "payment_id", "txn_id")))
+    od = select_as(o, "o", _needed(spec, "o", ("order_id", "customer_id", "merchant_id")))
+    joined = join_order(tx, od)
     joined = join_customer(joined, select_as(c, "c", _needed(spec, "c", ("customer_id",) + c_extra)))
     joined = join_instrument(joined, select_as(p, "p", _needed(spec, "p", ("payment_id",) + p_extra)))
     joined = join_merchant(joined, select_as(m, "m", _needed(spec, "m", ("merchant_id",) + m_extra)))
-    return attach_disputes(joined, select_as(d, "d", _needed(spec, "d", ("txn_id",) + d_extra)))
+    return attach_disputes(joined, select_as(d, "d", _needed(spec, "d", ("txn_id",))))
 
 
 def customer_service(t: DataFrame, o: DataFrame, c: DataFrame, p: DataFrame, m: DataFrame,

@@ -1003,3 +1003,40 @@ EXPECTATION_COUNTS_SQL = "\nUNION ALL\n".join(
   (SELECT CAST(count(*) FILTER (WHERE {' AND '.join(f'coalesce({t}, false)' for _, t in rules)})
           AS BIGINT) FROM {table}) AS kept_rows"""
     for (entity, table), rules in _RAW_RULES.items() for name, test in rules)
+
+
+MERCHANT_FEE_MARGIN_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+m AS ({CONFORMED_MERCHANTS_SQL}),
+x AS (SELECT o.merchant_id, t.txn_id, max(t.transaction_date) AS transaction_date,
+             max(t.transaction_amount) AS amount, max(t.fees_total_amount) AS fees,
+             max(t.network_fee_amount) AS network_fees
+      FROM t JOIN o ON t.order_id = o.order_id WHERE t.is_successful GROUP BY 1, 2),
+p AS (SELECT merchant_id, max(pricing_tier) AS pricing_tier FROM m GROUP BY 1),
+s AS (SELECT p.pricing_tier, CAST(date_trunc('month', x.transaction_date) AS DATE) AS month,
+             CAST(count(*) AS BIGINT) AS transactions,
+             CAST(sum(x.amount) AS DECIMAL(28,2)) AS volume,
+             CAST(sum(x.fees) AS DECIMAL(28,2)) AS fees,
+             CAST(sum(x.network_fees) AS DECIMAL(28,2)) AS network_fees
+      FROM x JOIN p ON x.merchant_id = p.merchant_id GROUP BY 1, 2)
+SELECT pricing_tier, month, transactions, volume, fees, network_fees,
+  CAST(fees - network_fees AS DECIMAL(28,2)) AS margin,
+  {_div('CAST(fees * 100 AS HUGEINT) * 100', 'CAST(volume * 100 AS HUGEINT)', 2, 'DECIMAL(10,2)')}
+    AS effective_fee_rate_pct,
+  {_div('CAST((fees - network_fees) * 100 AS HUGEINT) * 100', 'CAST(fees * 100 AS HUGEINT)', 2,
+        'DECIMAL(10,2)')} AS margin_pct
+FROM s
+"""
+
+REFUND_RATES_SQL = f"""
+WITH t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+x AS (SELECT o.merchant_id, t.txn_id, max(t.transaction_date) AS transaction_date,
+             max(t.transaction_amount) AS amount,
+             bool_or(t.transaction_state_category = 'refunded') AS refunded
+      FROM t JOIN o ON t.order_id = o.order_id GROUP BY 1, 2)
+SELECT merchant_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+  CAST(count(*) AS BIGINT) AS transactions, {_count_if('refunded')} AS refunded,
+  CAST(coalesce(sum(amount) FILTER (WHERE refunded), 0) AS DECIMAL(28,2)) AS refunded_amount,
+  {_div(_count_if('refunded') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS refund_rate_pct
+FROM x GROUP BY 1, 2
+"""

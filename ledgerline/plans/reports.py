@@ -94,3 +94,13 @@ def card_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of customers by first-transaction month."""
     return reports.customer_cohorts(*layers.silver_set(spark, data_dir, "to"))
+
+
+def merchant_fee_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fee revenue, network cost and margin per pricing tier and month."""
+    return reports.merchant_fee_margin(*layers.silver_set(spark, data_dir, "tom"))
+
+
+def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunded share and amount of each merchant's monthly transactions."""
+    return reports.refund_rates(*layers.silver_set(spark, data_dir, "to"))

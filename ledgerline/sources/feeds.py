@@ -87,11 +87,6 @@ def read_feed(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     return spark.read.schema(feed_schema(entity)).parquet(feed_path(data_dir, entity))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read any stored table of the data folder by name."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
 def read_feeds(spark: SparkSession, data_dir: str, entities=ENTITIES) -> dict[str, DataFrame]:
     """Read several stored feeds, keyed by entity."""
     return {e: read_feed(spark, data_dir, e) for e in entities}
