@@ -27,7 +27,11 @@ def raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
 
 def silver(spark: SparkSession, data_dir: str, entity: str, as_of: str = AS_OF,
            keep: tuple[str, ...] = ()) -> DataFrame:
-    """Conformed rows of a feed; ``keep`` carries extra feed columns (e.g. landed_at)."""
+    """Conformed rows of a feed.
+
+    ``keep`` carries extra feed columns such as ``landed_at``; the feed is then
+    conformed directly, so its landing columns are still there to carry.
+    """
     source = read_feed(spark, data_dir, entity) if keep else raw(spark, data_dir, entity)
     return conform(entity, source, as_of, keep=keep)
 

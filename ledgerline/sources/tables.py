@@ -93,3 +93,17 @@ def catalog_listing(spark: SparkSession, env: Environment) -> DataFrame:
                          table.description))
     return spark.createDataFrame(
         rows, "name STRING, layer STRING, kind STRING, location STRING, comment STRING")
+
+
+def scan_table(spark: SparkSession, env: Environment, dataset: Dataset,
+               streaming: bool = False) -> DataFrame:
+    """A published table as a snapshot, or as a stream of the rows appended to it.
+
+    A streaming scan reads the table's folder with its stored schema; on a
+    table written by a streaming sink it follows the sink's commit log, so
+    only committed files are read.
+    """
+    path = env.path(dataset.layer, dataset.name)
+    if not streaming:
+        return spark.table(f"`{env.database(dataset.layer)}`.`{dataset.name}`")
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)

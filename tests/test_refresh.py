@@ -25,3 +25,14 @@ def test_refresh_builds_every_dataset_and_rerun_changes_nothing(spark, tmp_path)
     kinds = {name: r.kind for name, r in listing.items()}
     assert kinds["silver_orders"] == "streaming" and kinds["customer_analytics"] == "materialized"
     assert kinds["unified_transactions"] == "streaming"
+
+
+def test_published_tables_scan_as_snapshot_and_stream(spark, tmp_path):
+    from ledgerline.sources.tables import scan_table
+    landing = write_feeds(spark, scratch(tmp_path), GOLDEN)
+    env = Environment("s" + tmp_path.name[-6:].replace("-", "_"), scratch(tmp_path))
+    refresh.ingest_layers(spark, env, refresh.feed_sources(spark, landing), "2025-07-01")
+    dataset = {d.name: d for d in refresh.datasets()}["silver_orders"]
+    assert scan_table(spark, env, dataset).count() == 1
+    stream = scan_table(spark, env, dataset, streaming=True)
+    assert stream.isStreaming and "order_id" in stream.columns
