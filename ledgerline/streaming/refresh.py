@@ -96,11 +96,12 @@ def feed_sources(spark: SparkSession, landing: str) -> dict[str, str]:
 
 
 def ingest_layers(spark: SparkSession, env: Environment, sources: dict[str, str],
-                  as_of: str, source_format: str = "parquet") -> list[dict[str, object]]:
-    """Raw and conformed streaming tables of every feed; returns the rule reports."""
+                  as_of: str, source_format: str = "parquet",
+                  entities: tuple[str, ...] = ENTITIES) -> list[dict[str, object]]:
+    """Raw and conformed streaming tables of the feeds; returns the rule reports."""
     by_name = {d.name: d for d in datasets()}
     reports = []
-    for entity in ENTITIES:
+    for entity in entities:
         bronze = by_name[BRONZE_NAMES[entity]]
         silver = by_name[SILVER_NAMES[entity]]
         schema = evolve_schema(spark, sources[entity], entity, source_format)

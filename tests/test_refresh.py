@@ -36,3 +36,17 @@ def test_published_tables_scan_as_snapshot_and_stream(spark, tmp_path):
     assert scan_table(spark, env, dataset).count() == 1
     stream = scan_table(spark, env, dataset, streaming=True)
     assert stream.isStreaming and "order_id" in stream.columns
+
+
+def test_refresh_stopped_midway_reaches_the_same_counts(spark, tmp_path):
+    from ledgerline.sources.feeds import ENTITIES
+    landing = write_feeds(spark, scratch(tmp_path), GOLDEN)
+    sources = refresh.feed_sources(spark, landing)
+    whole = Environment("w" + tmp_path.name[-6:].replace("-", "_"), scratch(tmp_path))
+    expected = {r.dataset: r.row_count for r in
+                refresh.incremental_refresh(spark, whole, landing, "2025-07-01").collect()}
+    cut = Environment("c" + tmp_path.name[-6:].replace("-", "_"), scratch(tmp_path))
+    refresh.ingest_layers(spark, cut, sources, "2025-07-01", entities=ENTITIES[:3])  # stopped
+    resumed = {r.dataset: r.row_count for r in
+               refresh.incremental_refresh(spark, cut, landing, "2025-07-01").collect()}
+    assert resumed == expected
