@@ -46,10 +46,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = (e.join(lab, F.expr("e.dst = l.node"))
                    .selectExpr("e.src AS node", "l.label AS label"))
         lowered = (labels.unionByName(offered).groupBy("node")
-                   .agg(F.expr("min(label) AS label")))
-        low, hop = lowered.alias("a"), lowered.alias("b")
-        jumped = (low.join(hop, F.expr("a.label = b.node"), "left")
-                  .selectExpr("a.node AS node", "least(a.label, coalesce(b.label, a.label)) AS label"))
+                   .agg(F.expr("min(label) AS label"))).checkpoint()
+        # Pointer jumping: adopt the label of the node named by the label.
+        hop = lowered.selectExpr("node AS hop_node", "label AS hop_label")
+        jumped = (lowered.join(hop, F.expr("label = hop_node"), "left")
+                  .selectExpr("node", "least(label, coalesce(hop_label, label)) AS label"))
         updated = jumped.checkpoint()
         old, new = labels.alias("o"), updated.alias("n")
         changed = (old.join(new, F.expr("o.node = n.node"))
