@@ -394,3 +394,32 @@ def refund_rates(t: DataFrame, o: DataFrame) -> DataFrame:
                         " AS refunded_amount"),
                  F.expr(pct("count_if(refunded)", "count(1)", cast_to=PCT10)
                         + " AS refund_rate_pct")))
+
+
+def dispute_liability_summary(disputes: DataFrame, t: DataFrame, o: DataFrame) -> DataFrame:
+    """Dispute counts and amounts by liability party and outcome per merchant and month.
+
+    ``disputes`` are conformed rows with ``landed_at``; each dispute counts
+    once, in its latest version (latest landing, then highest severity, then
+    greatest status), in the month it was opened, under the merchant of its
+    transaction's order.  ``lost_amount`` sizes the chargeback losses.
+    """
+    latest = (disputes.groupBy("dispute_id")
+              .agg(F.expr("max_by(struct(txn_id, liability_party, dispute_status, dispute_amount, "
+                          "dispute_opened_at, is_dispute_closed), "
+                          "struct(landed_at, stage_severity_level, dispute_status)) AS r"))
+              .selectExpr("r.*").alias("d"))
+    owners = _transaction_merchants(t, o).alias("x")
+    joined = latest.join(owners, F.expr("d.txn_id = x.txn_id"), "inner")
+    won = count_of("d.dispute_status = 'won'")
+    lost = count_of("d.dispute_status = 'lost'")
+    return (joined.groupBy(F.expr("x.merchant_id AS merchant_id"),
+                           F.expr("trunc(to_date(d.dispute_opened_at), 'month') AS month"),
+                           F.expr("d.liability_party AS liability_party"))
+            .agg(F.expr("count(1) AS disputes"),
+                 F.expr(f"CAST(sum(d.dispute_amount) AS {SUM28}) AS amount"),
+                 F.expr(f"{won} AS won"),
+                 F.expr(f"{lost} AS lost"),
+                 F.expr(f"{count_of('NOT d.is_dispute_closed')} AS still_open"),
+                 F.expr("CAST(coalesce(sum(CASE WHEN d.dispute_status = 'lost' "
+                        f"THEN d.dispute_amount END), 0) AS {SUM28}) AS lost_amount")))

@@ -1040,3 +1040,20 @@ SELECT merchant_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
   {_div(_count_if('refunded') + ' * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS refund_rate_pct
 FROM x GROUP BY 1, 2
 """
+
+
+DISPUTE_LIABILITY_SUMMARY_SQL = f"""
+WITH d AS ({_with_columns(CONFORMED_DISPUTES_SQL, 'dispute_feed', 'landed_at')}),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dispute_id ORDER BY landed_at DESC,
+        stage_severity_level DESC, dispute_status DESC) AS pick FROM d) WHERE pick = 1),
+t AS ({CONFORMED_TRANSACTIONS_SQL}), o AS ({CONFORMED_ORDERS_SQL}),
+x AS (SELECT DISTINCT t.txn_id, o.merchant_id FROM t JOIN o ON t.order_id = o.order_id)
+SELECT x.merchant_id, CAST(date_trunc('month', CAST(l.dispute_opened_at AS DATE)) AS DATE) AS month,
+  l.liability_party, CAST(count(*) AS BIGINT) AS disputes,
+  CAST(sum(l.dispute_amount) AS DECIMAL(28,2)) AS amount,
+  {_count_if("l.dispute_status = 'won'")} AS won, {_count_if("l.dispute_status = 'lost'")} AS lost,
+  {_count_if('NOT l.is_dispute_closed')} AS still_open,
+  CAST(coalesce(sum(l.dispute_amount) FILTER (WHERE l.dispute_status = 'lost'), 0)
+       AS DECIMAL(28,2)) AS lost_amount
+FROM l JOIN x ON l.txn_id = x.txn_id GROUP BY 1, 2, 3
+"""

@@ -104,3 +104,10 @@ def merchant_fee_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunded share and amount of each merchant's monthly transactions."""
     return reports.refund_rates(*layers.silver_set(spark, data_dir, "to"))
+
+
+def dispute_liability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dispute counts and amounts by liability party and outcome per merchant-month."""
+    t, o = layers.silver_set(spark, data_dir, "to")
+    disputes = layers.silver(spark, data_dir, "disputes", keep=("landed_at",))
+    return reports.dispute_liability_summary(disputes, t, o)

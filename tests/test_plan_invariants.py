@@ -25,7 +25,8 @@ JOBS = [
                    "merchant_dispute_ratio", "decline_reasons_by_processor", "order_retries",
                    "hourly_volume", "currency_daily_totals", "merchant_monthly_rollup",
                    "top_merchants_by_country", "bin_risk_summary", "card_expiry_exposure",
-                   "customer_cohorts", "merchant_fee_margin", "refund_rates"]),
+                   "customer_cohorts", "merchant_fee_margin", "refund_rates",
+                   "dispute_liability_summary"]),
         (risk_analytics, ["approx_amount_quantiles", "review_sample", "instrument_velocity"]),
     )
     for name in names
