@@ -59,7 +59,8 @@ def _find(texts: DataFrame, rule: Rule) -> DataFrame:
                          F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)).alias("match"),
                          F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
     lengths = (texts.where(F.col("text").rlike(rule.pattern))
-               .select("blob", F.monotonically_increasing_id().alias("copy"), F.posexplode(parts).alias("at", "part"))
+               .withColumn("copy", F.monotonically_increasing_id())
+               .select("blob", "copy", F.posexplode(parts).alias("at", "part"))
                .select("blob", "copy", "at", F.length("part.gap").alias("gap"), F.length("part.match").alias("match"),
                        F.length("part.value").alias("value")))
     upto = Window.partitionBy("blob", "copy").orderBy("at")
@@ -90,7 +91,7 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     found = reduce(DataFrame.unionByName, (
         _find(hits.where(F.array_contains("kinds", r.kind)), r) for r in rules))
     versions = F.create_map(*(F.lit(x) for r in rules for x in (r.kind, r.version)))
-    scanned = unseen.select("blob", F.explode("kinds").alias("kind")).withColumn("version", versions["kind"])
+    scanned = unseen.select("blob", F.explode("kinds").alias("kind")).withColumn("version", versions[F.col("kind")])
     scanned = scanned.join(found, ["blob", "kind", "version"], "left").select(
         "blob", "kind", "version", F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")).alias("spans"))
     scanned.write.mode("append").parquet(ledger)
@@ -112,7 +113,7 @@ def with_secrets(docs: DataFrame, ledger: str, column: str = "secrets",
                 .where(F.struct("kind", "version").isin(*current))
                 .select("blob", "kind", F.explode("spans").alias("span"))
                 .groupBy(F.col("blob").alias("__blob")).agg(F.array_sort(F.collect_set(F.struct(
-                    F.col("span.start").alias("start"), order["kind"].alias("order"), "kind",
+                    F.col("span.start").alias("start"), order[F.col("kind")].alias("order"), "kind",
                     F.col("span.end").alias("end")))).alias("__found")))
     joined = join_small(docs.withColumn("__blob", blob_of(F.col("text"))), stored(findings, "secrets-found"), ["__blob"])
     empty = F.array().cast("array<struct<start:long,order:int,kind:string,end:long>>")
