@@ -3,12 +3,13 @@
 Links are built as *stars*: every customer sharing a key (an email hash, a
 phone hash, an instrument) is linked to the smallest customer id holding
 that key, so a key held by k customers yields k - 1 edges rather than
-k·(k-1)/2 pairs.  Connected components are then found by iterated
-minimum-label propagation with pointer jumping (each node adopts the
-smallest label among itself and its neighbours, then the label of its
-label), a join-and-aggregate per round that stops when no label changes.
-Each round's labels are checkpointed to the shared checkpoint folder, which
-bounds lineage and lets a lost executor recompute only the current round.
+k·(k-1)/2 pairs.  Connected components are then found by alternating *large-star* and
+*small-star* steps (Kiveris et al., "Connected Components in MapReduce and Beyond",
+2014): neighbours of a node are linked to the smallest of them instead, first those
+above the node, then those below it.  Long chains shorten by a factor each round, so
+the rounds grow with the logarithm of a component's size.  Each round's links are
+checkpointed to the shared checkpoint folder, which bounds lineage and lets a lost
+executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -31,34 +32,39 @@ def star_edges(memberships: DataFrame) -> DataFrame:
             .selectExpr("node AS src", "centre AS dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _distinct_links(pairs: DataFrame) -> DataFrame:
+    """Links (high, low) between different nodes, each once."""
+    return pairs.where("high <> low").distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (treated
-    as undirected).  Raises if the labels have not settled after
-    ``max_rounds`` rounds rather than returning a partial answer.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (treated as
+    undirected).  Rounds go on until the links no longer change; then each node is
+    linked to its component's smallest node alone.
     """
-    undirected = edges.unionByName(edges.selectExpr("dst AS src", "src AS dst")).distinct()
-    undirected = undirected.checkpoint()
-    labels = nodes.selectExpr("node", "node AS label").distinct().checkpoint()
-    for _ in range(max_rounds):
-        e, lab = undirected.alias("e"), labels.alias("l")
-        offered = (e.join(lab, F.expr("e.dst = l.node"))
-                   .selectExpr("e.src AS node", "l.label AS label"))
-        lowered = (labels.unionByName(offered).groupBy("node")
-                   .agg(F.expr("min(label) AS label"))).checkpoint()
-        # Pointer jumping: adopt the label of the node named by the label.
-        hop = lowered.selectExpr("node AS hop_node", "label AS hop_label")
-        jumped = (lowered.join(hop, F.expr("label = hop_node"), "left")
-                  .selectExpr("node", "least(label, coalesce(hop_label, label)) AS label"))
-        updated = jumped.checkpoint()
-        old, new = labels.alias("o"), updated.alias("n")
-        changed = (old.join(new, F.expr("o.node = n.node"))
-                   .where("o.label <> n.label").limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    links = _distinct_links(edges.selectExpr(
+        "greatest(src, dst) AS high", "least(src, dst) AS low")).checkpoint()
+    seen = None
+    while True:
+        state = links.selectExpr("count(1)", "bit_xor(xxhash64(high, low))").first()
+        if state == seen or state[0] == 0:
+            break
+        seen = state
+        both = links.selectExpr("high AS node", "low AS other").unionByName(
+            links.selectExpr("low AS node", "high AS other"))
+        smallest = both.groupBy("node").agg(F.expr("least(node, min(other)) AS low"))
+        above = _distinct_links(both.where("other > node").join(smallest, "node")
+                                .selectExpr("other AS high", "low"))
+        centres = above.groupBy("high").agg(F.expr("min(low) AS centre"))
+        links = _distinct_links(
+            above.join(centres, "high")
+            .select(F.explode(F.expr("array(high, low)")).alias("high"), F.col("centre").alias("low"))
+        ).checkpoint()
+    return nodes.select("node").distinct().join(
+        links.withColumnRenamed("high", "node"), "node", "left").selectExpr(
+            "node", "coalesce(low, node) AS label")
 
 
 def linked_customer_clusters(customers: DataFrame, transactions: DataFrame, orders: DataFrame,

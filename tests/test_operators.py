@@ -68,6 +68,13 @@ def test_connected_components_match_union_find(spark):
     assert {r.node: r.label for r in labels.collect()} == _components(nodes, edges)
 
 
+def test_a_long_chain_settles_in_few_rounds(spark):
+    order = [0, *range(299, 0, -1)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    labels = clusters.connected_components(spark.range(301).withColumnRenamed("id", "node"), edges)
+    assert {r.node: r.label for r in labels.collect()} == {n: 0 for n in range(300)} | {300: 300}
+
+
 def test_customer_links_skip_hot_cards_and_crowded_hashes(spark):
     customers = spark.createDataFrame(
         [("c1", "hash_shared", "hash_p1"), ("c2", "hash_shared", "hash_p2"),
