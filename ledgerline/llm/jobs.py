@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerline.llm import bpe, quality, secrets, token_files, toxicity
+from ledgerline.llm import (
+    bpe, near_duplicates, quality, secrets, token_files, toxicity, vector_search,
+)
 from ledgerline.session import new_work_area
 
 
@@ -62,3 +64,16 @@ def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *(count(r.kind) for r in secrets.RULES),
                         F.sha2(places, 256).alias("base_sha256"), places.alias("spans"))
+
+
+def join_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class and number of links of every document among texts that nearly repeat each other."""
+    return near_duplicates.similar_documents(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one, by inner product of scaled integers."""
+    finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+    scaled = read_table(spark, data_dir, "embeddings").where(finite).selectExpr(
+        "vec_id", "transform(embedding, x -> floor(256 * double(x))) AS vector")
+    return vector_search.top_inner_products(scaled, "vec_id % 50 = 0")
