@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    bpe, near_duplicates, quality, secrets, token_files, toxicity, vector_search,
+    bpe, decontaminate, near_duplicates, quality, secrets, token_files, toxicity, vector_search,
 )
 from ledgerline.session import new_work_area
 
@@ -77,3 +77,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = read_table(spark, data_dir, "embeddings").where(finite).selectExpr(
         "vec_id", "transform(embedding, x -> floor(256 * double(x))) AS vector")
     return vector_search.top_inner_products(scaled, "vec_id % 50 = 0")
+
+
+def find_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that repeat or paraphrase a benchmark item, one row per pair."""
+    return decontaminate.contaminated(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
