@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    bpe, decontaminate, near_duplicates, quality, secrets, token_files, toxicity, vector_search,
+    bpe, decontaminate, near_duplicates, pages, quality, secrets, token_files, toxicity, vector_search,
 )
 from ledgerline.session import new_work_area
 
@@ -82,3 +82,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that repeat or paraphrase a benchmark item, one row per pair."""
     return decontaminate.contaminated(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page, without menus, adverts and the like."""
+    found = pages.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
