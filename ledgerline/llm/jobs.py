@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    bpe, decontaminate, near_duplicates, pages, quality, secrets, token_files, toxicity, vector_search,
+    bpe, decontaminate, near_duplicates, pages, quality, repeats, secrets, token_files, toxicity, vector_search,
 )
 from ledgerline.session import new_work_area
 
@@ -88,3 +88,10 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page, without menus, adverts and the like."""
     found = pages.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps when passages that occur earlier are removed."""
+    left = repeats.without_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
