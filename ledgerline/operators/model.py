@@ -66,7 +66,7 @@ def fraud_dispute_model(risk_view: DataFrame) -> tuple[DataFrame, float]:
     """Train on the non-held-out transactions; score every transaction.
 
     Fraud is rare, so each class is weighted by the inverse of its share in
-    the training rows.  Returns the scored rows and the held-out ROC AUC.
+    the training rows; the fitted odds are then scaled back to true shares.  Returns the scored rows and the held-out ROC AUC.
     """
     rows = fraud_training_rows(risk_view).cache()
     train = rows.where("NOT held_out")
@@ -79,8 +79,9 @@ def fraud_dispute_model(risk_view: DataFrame) -> tuple[DataFrame, float]:
     weighted = rows.withColumn("weight", F.when(F.col("label") == 1, weight_pos)
                                .otherwise(weight_neg))
     fitted = _pipeline().fit(weighted.where("NOT held_out"))
-    scored = fitted.transform(weighted).withColumn(
-        "fraud_probability", vector_to_array("probability")[1])
+    weighted_odds = F.exp(vector_to_array("rawPrediction")[1])
+    odds = weighted_odds * (weight_neg / weight_pos)
+    scored = fitted.transform(weighted).withColumn("fraud_probability", odds / (1 + odds))
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
                                         metricName="areaUnderROC").evaluate(
         scored.where("held_out"))

@@ -41,8 +41,10 @@ def _silver(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     raw_path = env.path("bronze", bronze)
     ingest_feed(spark, source, entity, raw_path, env.checkpoint("bronze", bronze), schema=schema)
     silver_path = env.path("silver", silver)
-    conform_stream(spark, entity, raw_path, raw_table_schema(entity, schema), silver_path,
-                   env.checkpoint("silver", silver), AS_OF)
+    counts = conform_stream(spark, entity, raw_path, raw_table_schema(entity, schema), silver_path,
+                            env.checkpoint("silver", silver), AS_OF)
+    if counts:  # rows that broke each rule, per micro-batch
+        spark.createDataFrame(counts).write.parquet(env.path("silver", f"{silver}_rule_counts"))
     return spark.read.parquet(silver_path)
 
 

@@ -20,6 +20,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import new_work_area
+
 LAYERS = ("bronze", "silver", "silver_l2", "gold")
 
 
@@ -53,6 +55,12 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def run_environment(spark: SparkSession, purpose: str) -> Environment:
+    """A new environment whose folder and databases no other run shares."""
+    root = new_work_area(spark, purpose)
+    return Environment(f"run_{root.rpartition('-')[2]}", root)
+
+
 def register_table(spark: SparkSession, env: Environment, dataset: Dataset, location: str) -> None:
     """Publish (or repoint) a table in its environment and layer database."""
     database = env.database(dataset.layer)
@@ -63,6 +71,12 @@ def register_table(spark: SparkSession, env: Environment, dataset: Dataset, loca
     if spark.catalog.tableExists(f"`{database}`.`{dataset.name}`"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_sql_text(location)}")
         spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ({props})")
+        known = {c.lower() for c in spark.table(qualified).columns}
+        added = [f"`{c.name}` {c.dataType.simpleString()}" for c in
+                 spark.read.option("mergeSchema", "true").parquet(location).schema
+                 if c.name.lower() not in known]
+        if added:
+            spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({', '.join(added)})")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_sql_text(location)} "
