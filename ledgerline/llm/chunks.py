@@ -81,7 +81,7 @@ def encode_column(docs: DataFrame, column: str,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(open_encoder, path)
         for batch in batches:
-            for a, b in parts(batch["text"], 4 << 20):
+            for a, b in parts(batch["text"], 2 << 20):
                 rows = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*(rows[c] for c in kept), encoder(rows["text"])], [*kept, column])
 

@@ -64,7 +64,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     depth = prefix_length()
     factors = (mix(np.arange(1, TREES * depth + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     for batch in batches:
-        for a, b in parts(batch["text"], 4 << 20):
+        for a, b in parts(batch["text"], 2 << 20):
             values, counts = shingles(batch["text"].slice(a, b - a))
             some = np.flatnonzero(counts)
             starts = (np.cumsum(counts) - counts)[some]

@@ -67,7 +67,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _file_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b in parts(batch["text"], 4 << 20):
+        for a, b in parts(batch["text"], 1 << 20):
             data, offsets = utf8_parts(batch["text"].slice(a, b - a))
             row, start, strings, place, seed, whole = segments(data, offsets)
             yield pa.record_batch({

@@ -21,7 +21,7 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
-def parts(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[tuple[int, int]]:
+def parts(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``max_bytes`` of text each (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // max_bytes
