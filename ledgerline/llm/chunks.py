@@ -20,7 +20,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from ledgerline.llm.text import parts
 
 _CUT = re.compile(r" (?=\S)")
-MAX_REMEMBERED = 600_000  # pieces a worker keeps (about 120 MB); beyond that it starts afresh
+MAX_REMEMBERED = 250_000  # pieces a worker keeps (about 50 MB); beyond that it starts afresh
 
 
 # A space before another blank, or at the end, is no cut.

@@ -12,7 +12,13 @@ from ledgerline.llm import (
 from ledgerline.session import new_work_area
 
 
+# Whole texts make long rows, so fewer of them go to a Python worker at once than by default.
+ROWS_PER_BATCH = 1000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A stored table, in a session whose Arrow batches suit long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -22,11 +22,15 @@ class Words(NamedTuple):
 
 
 def parts(texts: pa.Array, max_bytes: int = 2 << 20) -> Iterator[tuple[int, int]]:
-    """Row ranges of about ``max_bytes`` of text each (one row at least)."""
+    """Row ranges of about ``max_bytes`` of text each (one row at least).
+
+    Workers live on between tasks, so memory that Arrow keeps for reuse is given back at the end.
+    """
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes, dtype=np.int64) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-    return ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+    yield from ((a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+    pa.default_memory_pool().release_unused()
 
 
 def word_codes(texts: pa.Array) -> Words:
