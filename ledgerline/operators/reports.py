@@ -423,3 +423,22 @@ def dispute_liability_summary(disputes: DataFrame, t: DataFrame, o: DataFrame) -
                  F.expr(f"{count_of('NOT d.is_dispute_closed')} AS still_open"),
                  F.expr("CAST(coalesce(sum(CASE WHEN d.dispute_status = 'lost' "
                         f"THEN d.dispute_amount END), 0) AS {SUM28}) AS lost_amount")))
+
+
+def settlement_ageing(payouts: DataFrame, as_of: str) -> DataFrame:
+    """Payouts still pending or in transit, by age band per merchant and currency.
+
+    ``payouts`` are conformed rows with ``landed_at``, including those without a payment
+    time, which pending payouts lack.  Each payout counts once, in its latest landed version.
+    """
+    versions = ", ".join(c for c in payouts.columns if c != "landed_at")
+    latest = (payouts.groupBy("payout_id").agg(F.expr(f"max(struct(landed_at, {versions})) AS r"))
+              .select("r.*").where("payout_status IN ('pending', 'in_transit')")
+              .withColumn("age", F.expr(f"datediff(DATE'{as_of}', payout_batch_date)")))
+    band = ("CASE WHEN age <= 3 THEN '0-3' WHEN age <= 7 THEN '4-7' WHEN age <= 30 THEN '8-30' "
+            "WHEN age <= 60 THEN '31-60' ELSE 'over_60' END")
+    return latest.groupBy("merchant_id", "payout_currency", F.expr(band).alias("age_band")).agg(
+        F.expr("count_if(payout_status = 'pending') AS pending_payouts"),
+        F.expr("count_if(payout_status = 'in_transit') AS in_transit_payouts"),
+        F.expr(f"CAST(sum(net_amount) AS {SUM28}) AS net_amount"),
+        F.expr("min(payout_batch_date) AS oldest_batch_date"))

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from .. import AS_OF
 from ..operators import reports
 from ..operators.current_state import dispute_current_state, latest_instruments
+from ..functions.rules import PAYOUT_RULES
+from ..operators.conform import conform_payouts
+from ..sources.feeds import read_feed
 from . import layers
 
 
@@ -111,3 +114,10 @@ def dispute_liability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t, o = layers.silver_set(spark, data_dir, "to")
     disputes = layers.silver(spark, data_dir, "disputes", keep=("landed_at",))
     return reports.dispute_liability_summary(disputes, t, o)
+
+
+def settlement_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open payouts by age band, merchant and currency, to chase delayed settlements."""
+    checked = conform_payouts(read_feed(spark, data_dir, "payouts"), keep=("landed_at",), enforce=False)
+    rules = " AND ".join(f"({r.sql})" for r in PAYOUT_RULES if r.name != "valid_paid_at")
+    return reports.settlement_ageing(checked.where(rules), AS_OF)
