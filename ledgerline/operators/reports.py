@@ -128,18 +128,22 @@ def dispute_trends(current: DataFrame) -> DataFrame:
 SLA_BANDS = ((7, "within_sla"), (30, "approaching_sla"), (60, "sla_warning"))
 
 
-def _transaction_merchants(t: DataFrame, o: DataFrame) -> DataFrame:
-    """Distinct (txn_id, merchant_id) pairs through the transaction's order."""
-    return _with_orders(t, o, ["txn_id"], ["merchant_id"]).distinct()
+def _disputed_merchants(disputes: DataFrame, t: DataFrame, o: DataFrame) -> DataFrame:
+    """Distinct (txn_id, merchant_id) pairs of disputed transactions, through their order.
+
+    The few disputed transactions are picked before the join to orders.
+    """
+    disputed = t.select("txn_id", "order_id").join(disputes.select("txn_id"), "txn_id", "left_semi")
+    return _with_orders(disputed, o, ["txn_id"], ["merchant_id"]).distinct()
 
 
 def dispute_sla_backlog(current: DataFrame, t: DataFrame, o: DataFrame,
                         as_of: str | None) -> DataFrame:
     """Open disputes per merchant and service-level band with amounts at stake."""
     age = f"datediff({as_of_date(as_of)}, to_date(d.dispute_opened_at))"
-    open_disputes = current.where("NOT is_dispute_closed").alias("d")
-    owners = _transaction_merchants(t, o).alias("x")
-    joined = open_disputes.join(owners, F.expr("d.txn_id = x.txn_id"), "inner").selectExpr(
+    open_disputes = current.where("NOT is_dispute_closed")
+    owners = _disputed_merchants(open_disputes, t, o).alias("x")
+    joined = open_disputes.alias("d").join(owners, F.expr("d.txn_id = x.txn_id"), "inner").selectExpr(
         "x.merchant_id AS merchant_id", "d.dispute_amount AS dispute_amount", f"{age} AS age")
     return (joined.groupBy("merchant_id",
                            F.expr(f"{band_upto('age', SLA_BANDS, 'sla_breached')} AS sla_status"))
@@ -227,21 +231,20 @@ def currency_daily_totals(t: DataFrame) -> DataFrame:
                  F.expr(successful_sum("net_amount") + " AS net")))
 
 
-def merchant_monthly_rollup(operations: DataFrame) -> DataFrame:
+def merchant_monthly_rollup(daily: DataFrame, m: DataFrame) -> DataFrame:
     """Monthly revenue rolled up by country, category and merchant.
 
-    Merchant-days are taken once (the payout fan-out of the operations view
-    is dropped), then one ``rollup`` produces the merchant, category, country
-    and month levels in a single aggregation; the grand total is left out.
+    ``daily`` is the daily merchant summary.  A merchant with several records
+    takes its greatest country and category.  One ``rollup`` produces the
+    merchant, category, country and month levels in a single aggregation; the
+    grand total is left out.
     """
-    days = (operations.groupBy("merchant_id", "transaction_date")
-            .agg(F.expr("max(merchant_country) AS merchant_country"),
-                 F.expr("max(mcc_category) AS mcc_category"),
-                 F.expr("max(daily_gross_revenue) AS gross"),
-                 F.expr("max(daily_net_revenue) AS net"),
-                 F.expr("max(daily_transaction_count) AS transactions"))
-            .selectExpr("trunc(transaction_date, 'month') AS month", "merchant_country",
-                        "mcc_category", "merchant_id", "gross", "net", "transactions"))
+    profile = m.groupBy("merchant_id").agg(F.expr("max(country_code) AS merchant_country"),
+                                           F.expr("max(mcc_category) AS mcc_category"))
+    days = daily.join(profile, "merchant_id").selectExpr(
+        "trunc(transaction_date, 'month') AS month", "merchant_country", "mcc_category",
+        "merchant_id", "daily_gross_revenue AS gross", "daily_net_revenue AS net",
+        "daily_transaction_count AS transactions")
     rolled = (days.rollup("month", "merchant_country", "mcc_category", "merchant_id")
               .agg(F.expr("grouping_id() AS gid"),
                    F.expr(f"CAST(sum(gross) AS {SUM28}) AS gross"),
@@ -409,7 +412,7 @@ def dispute_liability_summary(disputes: DataFrame, t: DataFrame, o: DataFrame) -
                           "dispute_opened_at, is_dispute_closed), "
                           "struct(landed_at, stage_severity_level, dispute_status)) AS r"))
               .selectExpr("r.*").alias("d"))
-    owners = _transaction_merchants(t, o).alias("x")
+    owners = _disputed_merchants(disputes, t, o).alias("x")
     joined = latest.join(owners, F.expr("d.txn_id = x.txn_id"), "inner")
     won = count_of("d.dispute_status = 'won'")
     lost = count_of("d.dispute_status = 'lost'")

@@ -15,7 +15,7 @@ from ..functions.expressions import flag
 from ..functions.rules import UNIFIED_RULES, all_pass
 from .joins import (
     attach_disputes, attach_payouts, join_customer, join_instrument, join_merchant, join_order,
-    select_as,
+    per_salt, select_as, with_salt,
 )
 from .merchants import daily_merchant_summary, DAILY_MEASURES
 from .risk import merchant_risk_score, customer_risk_score, pattern_risk_score
@@ -102,14 +102,24 @@ d.is_merchant_liable, d.is_fraud_dispute, d.sla_status:dispute_sla_status
 
 def _context(spec: str, t: DataFrame, o: DataFrame, c: DataFrame, p: DataFrame, m: DataFrame,
              d: DataFrame, c_extra: tuple[str, ...] = (), p_extra: tuple[str, ...] = (),
-             m_extra: tuple[str, ...] = ()) -> DataFrame:
-    """Transactions joined to order, customer, instrument, merchant and disputes."""
-    tx = select_as(t, "t", _needed(spec, "t", ("order_id", "payment_id", "txn_id")))
+             m_extra: tuple[str, ...] = (), salts: int = 1) -> DataFrame:
+    """Transactions joined to order, customer, instrument, merchant and disputes.
+
+    With several ``salts``, rows of one card or merchant are joined in as many places.
+    """
+    salted = salts > 1
+    if salted:
+        t, p, m = with_salt(t, salts), per_salt(p, salts), per_salt(m, salts)
+        p_extra, m_extra = (*p_extra, "join_salt"), (*m_extra, "join_salt")
+    tx = select_as(t, "t", _needed(spec, "t", ("order_id", "payment_id", "txn_id",
+                                               *(["join_salt"] if salted else []))))
     od = select_as(o, "o", _needed(spec, "o", ("order_id", "customer_id", "merchant_id")))
     joined = join_order(tx, od)
     joined = join_customer(joined, select_as(c, "c", _needed(spec, "c", ("customer_id",) + c_extra)))
-    joined = join_instrument(joined, select_as(p, "p", _needed(spec, "p", ("payment_id",) + p_extra)))
-    joined = join_merchant(joined, select_as(m, "m", _needed(spec, "m", ("merchant_id",) + m_extra)))
+    joined = join_instrument(joined, select_as(p, "p", _needed(spec, "p", ("payment_id",) + p_extra)),
+                             salted)
+    joined = join_merchant(joined, select_as(m, "m", _needed(spec, "m", ("merchant_id",) + m_extra)),
+                           salted)
     return attach_disputes(joined, select_as(d, "d", _needed(spec, "d", ("txn_id",))))
 
 
@@ -156,14 +166,14 @@ d.stage_severity_level:dispute_severity_level
 
 
 def risk_operations(t: DataFrame, o: DataFrame, c: DataFrame, p: DataFrame, m: DataFrame,
-                    d: DataFrame) -> DataFrame:
+                    d: DataFrame, salts: int = 1) -> DataFrame:
     """Each transaction with entity ages, three risk scores and review flags.
 
     Scores here take the night-time hour from the authorisation time.
     """
     spec = RISK_COLUMNS
     joined = _context(spec, t, o, c, p, m, d, c_extra=("customer_created_at",),
-                      m_extra=("merchant_created_at",))
+                      m_extra=("merchant_created_at",), salts=salts)
     card_age = "datediff(t.transaction_date, to_date(p.payment_first_seen_at))"
     merchant_score = merchant_risk_score("m.risk_level", "m.is_kyb_approved")
     customer_score = customer_risk_score("c.is_flagged_customer", "c.customer_tenure_days",

@@ -1,9 +1,10 @@
 """Batch construction of the conformed, joined and gold layers from stored feeds.
 
 These helpers read a feed, apply raw lineage and conformance in one narrow
-plan, and compose the views on top.  Nothing is materialised in between:
-Catalyst sees each job end to end, prunes unused columns down to the
-Parquet scan and pushes the raw-column parts of the rules into it.
+plan, and compose the views on top.  Only a join that two aggregations read
+is stored in between.  Otherwise Catalyst sees each job end to end, prunes
+unused columns down to the Parquet scan and pushes the raw-column parts of
+the rules into it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ..operators import views
 from ..operators.conform import conform
 from ..operators.quality import raw_records
 from ..sources.feeds import read_feed
+from ..sources.tables import stored
 
 
 def raw(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -53,6 +55,12 @@ def customer_service_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     return views.customer_service(*silver_set(spark, data_dir, "tocpmd", as_of))
 
 
+def customer_activity(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """What lifetime measures need of the customer-service view, joined once and stored."""
+    view = customer_service_view(spark, data_dir, as_of)
+    return stored(view.select(*cust.LIFETIME_INPUTS), "customer-activity")
+
+
 def risk_view(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """The risk view over freshly conformed feeds."""
     return views.risk_operations(*silver_set(spark, data_dir, "tocpmd", as_of))
@@ -76,7 +84,7 @@ def merchant_performance_table(spark: SparkSession, data_dir: str, as_of: str =
 
 def customer_analytics_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Gold customer analytics over the customer-service view."""
-    return cust.customer_analytics(customer_service_view(spark, data_dir, as_of), as_of)
+    return cust.customer_analytics(customer_activity(spark, data_dir, as_of), as_of)
 
 
 def risk_monitoring_table(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -166,12 +166,18 @@ def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def zorder_unified_layout(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
-    """The unified table rewritten clustered on txn_id, date, merchant and customer."""
-    from ..operators.layout import zorder
+def zorder_unified_layout(spark: SparkSession, data_dir: str, file_bytes: int = 128 << 20
+                          ) -> DataFrame:
+    """The unified table rewritten clustered on txn_id, date, merchant and customer.
+
+    The table is joined and stored once; its size gives the number of clustered files.
+    """
+    from ..operators.layout import files_for, zorder
     from . import layers
-    target = new_work_area(spark, "unified_zordered")
-    clustered = zorder(layers.unified_view(spark, data_dir),
-                       ["txn_id", "transaction_date", "merchant_id", "customer_id"], files)
+    source, target = (new_work_area(spark, p) for p in ("unified", "unified_zordered"))
+    layers.unified_view(spark, data_dir).write.parquet(source)
+    clustered = zorder(spark.read.parquet(source),
+                       ["txn_id", "transaction_date", "merchant_id", "customer_id"],
+                       files_for(spark, source, file_bytes))
     clustered.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -9,6 +9,7 @@ from ..operators import reports
 from ..operators.current_state import dispute_current_state, latest_instruments
 from ..functions.rules import PAYOUT_RULES
 from ..operators.conform import conform_payouts
+from ..operators.merchants import daily_merchant_summary
 from ..sources.feeds import read_feed
 from . import layers
 
@@ -73,7 +74,8 @@ def currency_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by country, category and merchant with subtotals."""
-    return reports.merchant_monthly_rollup(layers.merchant_operations_view(spark, data_dir))
+    t, o, m = layers.silver_set(spark, data_dir, "tom")
+    return reports.merchant_monthly_rollup(daily_merchant_summary(t, o), m)
 
 
 def top_merchants_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

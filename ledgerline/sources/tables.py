@@ -91,6 +91,13 @@ def materialize(df: DataFrame, env: Environment, dataset: Dataset) -> str:
     return location
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write rows once to the shared folder and read them back, for results that are read twice."""
+    location = new_work_area(df.sparkSession, purpose)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def catalog_listing(spark: SparkSession, env: Environment) -> DataFrame:
     """Every table published for an environment: name, layer, kind, location, comment."""
     rows = []

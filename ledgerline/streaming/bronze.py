@@ -13,14 +13,19 @@ becomes a new nullable column, NULL in earlier rows.
 
 from __future__ import annotations
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.quality import raw_records
+from ..session import file_system
 from ..sources.feeds import FEEDS, feed_schema
 
 
-def evolve_schema(spark: SparkSession, source: str, entity: str, source_format: str = "parquet",
+def evolve_schema(spark: SparkSession, source: str | list[str], entity: str, source_format: str = "parquet",
                   known: T.StructType | None = None) -> T.StructType:
     """Declared fields first (with their declared types), then any new fields.
 
@@ -28,6 +33,8 @@ def evolve_schema(spark: SparkSession, source: str, entity: str, source_format:
     for Parquet that is a footer read, for JSON Lines an inference pass.
     """
     declared = known or feed_schema(entity, with_lineage=True)
+    if source_format == "json" and "_corrupt_record" not in declared.names:
+        declared = T.StructType([*declared.fields, T.StructField("_corrupt_record", T.StringType())])
     reader = spark.read.format(source_format)
     if source_format == "parquet":
         reader = reader.option("mergeSchema", "true")
@@ -42,6 +49,38 @@ def evolve_schema(spark: SparkSession, source: str, entity: str, source_format:
     return T.StructType([*declared.fields, *extra])
 
 
+def remembered_schema(spark: SparkSession, source: str, entity: str, memory: str,
+                      source_format: str = "parquet") -> T.StructType:
+    """The feed's schema, widened only by files that landed since the last call.
+
+    The folder ``memory`` keeps the name of every file looked at so far, with
+    the schema known by then.  Files in it are listed, but not opened again.
+    """
+    try:
+        landed = spark.read.format("binaryFile").load(source).select("path")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return evolve_schema(spark, source, entity, source_format)
+    fs, folder = file_system(spark, memory)
+    known = None
+    if fs.exists(folder):
+        seen = spark.read.schema("path STRING, schema STRING").parquet(memory)
+        # A schema only ever gains fields, so the longest text is the latest one.
+        known = seen.selectExpr("max_by(schema, length(schema))").first()[0]
+    if known is None:
+        schema = evolve_schema(spark, source, entity, source_format)
+    else:
+        schema = T.StructType.fromJson(json.loads(known))
+        landed = landed.join(seen, "path", "left_anti")
+        new = [r.path for r in landed.collect()]
+        if not new:
+            return schema
+        schema = evolve_schema(spark, new, entity, source_format, known=schema)
+    landed.withColumn("schema", F.lit(schema.json())).write.mode("append").parquet(memory)
+    return schema
+
+
 def landed_stream(spark: SparkSession, source: str, schema: T.StructType,
                   source_format: str = "parquet", max_files_per_trigger: int | None = None
                   ) -> DataFrame:

@@ -23,7 +23,7 @@ from ..operators import merchants as merch
 from ..operators import risk, views
 from ..sources.feeds import ENTITIES, FEEDS, feed_path
 from ..sources.tables import Dataset, Environment, materialize, register_table
-from .bronze import evolve_schema, ingest_feed, raw_table_schema
+from .bronze import ingest_feed, raw_table_schema, remembered_schema
 from .silver import conform_stream
 from .unified import run_unified_stream
 
@@ -104,7 +104,8 @@ def ingest_layers(spark: SparkSession, env: Environment, sources: dict[str, str]
     for entity in entities:
         bronze = by_name[BRONZE_NAMES[entity]]
         silver = by_name[SILVER_NAMES[entity]]
-        schema = evolve_schema(spark, sources[entity], entity, source_format)
+        schema = remembered_schema(spark, sources[entity], entity,
+                                   f"{env.root.rstrip('/')}/_schemas/{bronze.name}", source_format)
         raw_path = env.path("bronze", bronze.name)
         ingest_feed(spark, sources[entity], entity, raw_path,
                     env.checkpoint("bronze", bronze.name), source_format, schema)

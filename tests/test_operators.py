@@ -191,6 +191,12 @@ def test_zorder_keeps_rows_and_narrows_file_ranges(spark):
     assert spread < 700
 
 
+def test_clustered_files_grow_with_the_table(spark, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "t"))
+    small, large = (layout.files_for(spark, str(tmp_path / "t"), size) for size in (20_000, 1 << 30))
+    assert small > 10 and large == 1
+
+
 def test_layer_profile_compares_like_units_only(spark):
     trace = spark.createDataFrame(
         [("orders", "files", 1, "files", "ok", 7), ("orders", "bronze", 2, "rows", "ok", 200),

@@ -2,13 +2,22 @@
 growth and keyed merges.  All rows are made up."""
 
 import datetime as dt
+import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.conform import conform
 from ledgerline.operators.quality import raw_records
+from ledgerline.operators.risk import risk_fraud_monitoring
+from ledgerline.operators.views import risk_operations
+from ledgerline.plans import layers
+from ledgerline.sources import keyed_table
 from ledgerline.sources.keyed_table import upsert_merchants
-from ledgerline.streaming.bronze import evolve_schema, ingest_feed, raw_table_schema, read_raw_table
+from ledgerline.streaming.alerts import ALERT_ACTIONS, run_risk_alerts
+from ledgerline.streaming.bronze import (
+    evolve_schema, ingest_feed, raw_table_schema, read_raw_table, remembered_schema,
+)
 from ledgerline.streaming.silver import conform_stream
 from ledgerline.streaming.unified import run_unified_stream
 
@@ -130,3 +139,53 @@ def test_merchant_merge_is_split_invariant_and_idempotent(spark, tmp_path):
     out = {r.merchant_id: r for r in one.collect()}
     assert out["m1"].kyb_status == "approved" and out["m1"].versions == 2
     assert out["m2"].versions == 2
+
+
+def test_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
+    valid = _merchant_rows(spark)
+    early = valid.where("landed_at < TIMESTAMP '2025-01-15'")
+    late = valid.where("landed_at >= TIMESTAMP '2025-01-15'")
+    root = scratch(tmp_path)
+    before = sorted(upsert_merchants(spark, root, early).collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(keyed_table, "_commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_merchants(spark, root, late)
+    assert sorted(keyed_table.current_version(spark, root).collect()) == before
+    merged = sorted(upsert_merchants(spark, root, late).collect())
+    assert merged != before
+    assert sorted(upsert_merchants(spark, root, late).collect()) == merged   # stopped just after it
+
+
+def test_schema_looks_at_each_landed_file_once(spark, tmp_path):
+    landing, memory = scratch(tmp_path), scratch(tmp_path)
+    _orders(spark, ["a"], dt.datetime(2025, 1, 1)).withColumn("promo_code", F.lit("P1")).write.parquet(landing)
+    first = remembered_schema(spark, landing, "orders", memory)
+    for old in pathlib.Path(landing).glob("part-*.parquet"):
+        old.write_bytes(b"no parquet")      # made unreadable: opening it again would fail
+    for crc in pathlib.Path(landing).glob(".*.crc"):
+        crc.write_bytes(b"")
+    assert remembered_schema(spark, landing, "orders", memory) == first
+    (_orders(spark, ["b"], dt.datetime(2025, 1, 2)).withColumn("gift", F.lit(True))
+     .write.mode("append").parquet(landing))
+    assert remembered_schema(spark, landing, "orders", memory).names == [*first.names, "gift"]
+
+
+def test_alerts_equal_the_batch_rows_and_a_restart_adds_none(spark, tmp_path, data_root):
+    tables, paths = {}, {}
+    for entity in ("transactions", "orders", "merchants", "customers", "payments", "disputes"):
+        paths[entity] = scratch(tmp_path)
+        layers.silver(spark, f"{data_root}/sf0.001", entity).write.parquet(paths[entity])
+        tables[entity] = spark.read.parquet(paths[entity])
+    scored = risk_fraud_monitoring(risk_operations(
+        *(tables[e] for e in ("transactions", "orders", "customers", "payments", "merchants", "disputes"))))
+    expected = sorted(map(str, scored.where(F.col("recommended_action").isin(*ALERT_ACTIONS)).select(
+        "txn_id", "dispute_id", "merchant_id", "customer_id", "total_risk_score",
+        "fraud_indicator_count", "recommended_action").collect()))
+    table, checkpoint = scratch(tmp_path), scratch(tmp_path)
+    for _ in range(2):
+        run_risk_alerts(spark, paths, table, checkpoint)
+        assert sorted(map(str, spark.read.parquet(table).collect())) == expected != []
