@@ -1,10 +1,9 @@
 """Documents whose five-word shingles overlap by a Jaccard similarity of 0.8 or more.
 
 Texts with the same shingles form one class and are compared once.  MinHash signatures of
-the classes are laid out as an LSH forest: each tree orders signatures by their first
-values, and classes that share a prefix are candidates.  The prefix starts long, which
-keeps chance matches out, and is shortened until pairs at the threshold are found with the
-target recall.  Candidates that hang together are then compared exactly, in blocks of
+the classes are cut into bands of fixed length, and classes that share a band are
+candidates.  Bands are as long as the target recall at the threshold allows, which keeps
+chance matches out.  Candidates that hang together are then compared exactly, in blocks of
 bounded size, so that no pair of a large group is ever a row.
 """
 
