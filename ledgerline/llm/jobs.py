@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerline.llm import (
-    bpe, decontaminate, near_duplicates, pages, quality, repeats, secrets, token_files, toxicity, vector_search,
+    bpe, centroids, decontaminate, minhash, near_duplicates, pages, quality, repeats, resampling, secrets, token_files,
+    toxicity, vector_search,
 )
 from ledgerline.session import new_work_area
 
@@ -77,12 +78,37 @@ def join_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.similar_documents(read_table(spark, data_dir, "documents"))
 
 
-def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five vectors closest to every fiftieth one, by inner product of scaled integers."""
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(*(read_table(spark, data_dir, t) for t in ("documents", "benchmark")))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among near copies, and whether it is the one of its group to keep."""
+    groups = minhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, with the spread of its cluster and of all."""
+    found = centroids.cluster_vectors(scaled_vectors(spark, data_dir), dimensions=64)
+    spread = found.centroids.select(
+        "cluster", "cluster_inertia", F.expr("sum(cluster_inertia) OVER ()").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+    return found.assigned.join(F.broadcast(spread), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings without null or infinite components, as integers of 1/256."""
     finite = "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-    scaled = read_table(spark, data_dir, "embeddings").where(finite).selectExpr(
+    return read_table(spark, data_dir, "embeddings").where(finite).selectExpr(
         "vec_id", "transform(embedding, x -> floor(256 * double(x))) AS vector")
-    return vector_search.top_inner_products(scaled, "vec_id % 50 = 0")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors closest to every fiftieth one, by inner product of scaled integers."""
+    return vector_search.top_inner_products(scaled_vectors(spark, data_dir), "vec_id % 50 = 0")
 
 
 def find_contaminated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,3 +80,24 @@ def string_hashes(strings: pa.Array) -> np.ndarray:
         out[rows] = (out[rows] + data[offsets[rows] + at] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
         out[rows] ^= out[rows] >> np.uint64(29)
     return mix(out)
+
+
+def byte_words(texts: pa.Array, inside: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Words made of the bytes that ``inside`` marks (a table of 256), with A-Z in lower case.
+
+    Returns the words of all texts in one array, and how many each text has.  Null texts have none.
+    """
+    data, offsets = utf8_parts(texts)
+    lower = np.arange(256, dtype=np.uint8)
+    lower[ord("A"):ord("Z") + 1] += ord("a") - ord("A")
+    data = lower[data]
+    kept = inside[data]
+    begins = kept.copy()
+    begins[1:] &= ~kept[:-1]
+    edges = offsets[:-1][np.diff(offsets) > 0]
+    begins[edges] = kept[edges]  # a word ends with its text
+    begins = np.flatnonzero(begins)
+    sizes = np.add.reduceat(kept, begins, dtype=np.int32) if len(begins) else np.zeros(0, np.int32)
+    ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(data[kept])])
+    return words, np.diff(np.searchsorted(begins, offsets))
