@@ -2,10 +2,11 @@
 
 Texts with equal sets of shingles form one class and are handled once.  Each class gets
 the minima of many universal hash functions over its set.  Classes that agree in a whole
-band of minima share a bucket.  First each class is compared with the least class of its
-buckets, which joins most copies of one text at little cost.  Only buckets that still hold
-several groups are then searched for more pairs.  A pair has to agree in enough of its
-signature, and counts as a link only if the full sets confirm it.
+band of minima share a bucket.  First each class is compared with the one class, among the
+least of its buckets, whose signature agrees best; this joins most copies of one text at
+little cost.  Buckets that still hold several groups are then searched for links between
+those, in blocks of bounded size.  Only full sets confirm a link, and no more links are
+kept than it takes to hold a group together.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BANDS, ROWS = 36, 7  # a pair at the threshold misses all bands once in 5,000 ca
 # Share of equal minima from which full sets are compared. At the threshold it is 0.8 on
 # average with a deviation of 0.025, so less than one pair in 10,000 falls short.
 ALIKE = 0.7
-BLOCK = 1000  # classes on either side when a large bucket is searched
+BLOCK = 2_000_000  # shingles, on either side, of the classes that are searched together
 SHARES = 32  # over which the comparisons with one class are dealt
 
 
@@ -128,34 +129,47 @@ def confirmed(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _pairs_of_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes in different groups whose signatures agree, from rows ordered by search."""
+def _join_groups(table: pa.Table) -> pa.RecordBatch:
+    """Links (a, b) that join groups of similar classes within one search, found on their full sets."""
+    node, block = table["node"].to_numpy(), table["block"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"].combine_chunks()]
+    sizes = np.array([len(x) for x in sets])
+    ends = np.cumsum(sizes)
+    group = np.unique(table["label"].to_numpy(), return_inverse=True)[1]
+    _, which = np.unique(np.concatenate(sets), return_inverse=True)
+    own, links = np.zeros(len(which), bool), []
+    for row in range(len(node) - 1):
+        if (group == group[0]).all():
+            break
+        mine, later = which[ends[row] - sizes[row]:ends[row]], slice(row + 1, None)
+        own[mine] = True
+        shared = np.add.reduceat(own[which[ends[row]:]], ends[row:-1] - ends[row], dtype=np.int64)
+        own[mine] = False
+        near = 100 * shared >= PERCENT * (sizes[later] + sizes[row] - shared)
+        near &= group[later] != group[row]
+        if table["crossing"][0].as_py():  # pairs within a block have a search of their own
+            near &= block[later] != block[row]
+        near = np.flatnonzero(near) + row + 1
+        others, first = np.unique(group[near], return_index=True)
+        links += [(node[row], other) for other in node[near[first]]]
+        group[np.isin(group, others)] = group[row]
+    return pa.record_batch({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+
+def _search_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between groups, from rows ordered by search."""
     waiting: list[pa.RecordBatch] = []
-
-    def search(table: pa.Table) -> pa.RecordBatch:
-        group, node, label, block = (table[c].to_numpy() for c in ("search", "node", "label", "block"))
-        crossing = table["crossing"].to_numpy()
-        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(len(table), -1)
-        ends = np.searchsorted(group, group, side="right")
-        found = [np.zeros((2, 0), np.int64)]
-        for row, end in enumerate(ends.tolist()):
-            later = np.arange(row + 1, end)
-            later = later[(label[later] != label[row]) & (~crossing[row] | (block[later] != block[row]))]
-            near = later[(signatures[later] == signatures[row]).mean(1) >= ALIKE] if len(later) else later
-            found.append(np.stack([np.full(len(near), node[row]), node[near]]))
-        a, b = np.concatenate(found, 1)
-        return pa.record_batch({"a": a, "b": b})
-
     for batch in batches:
-        waiting.append(batch)
-        table = pa.Table.from_batches(waiting).combine_chunks()
-        group = table["search"].to_numpy()
-        cut = int(np.searchsorted(group, group[-1])) if len(group) else 0  # the last search may go on
-        if cut:
-            yield search(table.slice(0, cut))
-        waiting = table.slice(cut).to_batches()
+        search = batch["search"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(search)) + 1).tolist(), len(search)]
+        for start, end in zip(cuts, cuts[1:]):
+            if waiting and end > start and waiting[-1]["search"][0].as_py() != search[start]:
+                yield _join_groups(pa.Table.from_batches(waiting))
+                waiting = []
+            if end > start:
+                waiting.append(batch.slice(start, end - start))
     if waiting:
-        yield search(pa.Table.from_batches(waiting))
+        yield _join_groups(pa.Table.from_batches(waiting))
 
 
 def _confirmed_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -182,16 +196,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     "minhash-signatures")
     classes = stored(signed.where("name IS NOT NULL").groupBy("name").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.any_value("signature").alias("signature"),
-        F.any_value("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id()), "minhash-classes")
+        F.any_value("bands").alias("bands"), F.any_value("n_shingles").alias("shingles")).withColumn("node", F.monotonically_increasing_id()), "minhash-classes")
 
-    entries = classes.select("node", F.posexplode("bands").alias("band", "value"))
+    entries = classes.select("node", "shingles", F.posexplode("bands").alias("band", "value"))
     buckets = entries.groupBy("band", "value").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
     members = stored(entries.join(buckets, ["band", "value"]), "minhash-buckets")
     signatures = lambda end: classes.select(F.col("node").alias(end), F.col("signature").alias(f"{end}_signature"))
     alike = members.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().join(
-        signatures("a"), "a").join(signatures("b"), "b").where(
-        F.arrow_udf(agreement, "double")("a_signature", "b_signature") >= ALIKE)
-    first = stored(alike.groupBy("a").agg(F.min("b").alias("b")), "minhash-first-pairs")
+        signatures("a"), "a").join(signatures("b"), "b").select(
+        "a", "b", F.arrow_udf(agreement, "double")("a_signature", "b_signature").alias("equal")).where(F.col("equal") >= ALIKE)
+    first = stored(alike.groupBy("a").agg(F.max_by("b", "equal").alias("b")), "minhash-first-pairs")
 
     # One plan at every size: texts are shuffled to the classes that need their full set.
     wanted = members.select("node").distinct().join(classes.select("node", "doc_id", "name"), "node")
@@ -201,19 +215,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     centres = stored(component_centres(links), "minhash-first-groups")
 
     grouped = members.join(centres, "node", "left").select(
-        "band", "value", "node", "size", F.coalesce("centre", "node").alias("label"))
-    several = grouped.groupBy("band", "value").agg(F.min("label").alias("one"), F.max("label").alias("two")).where("one <> two")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    opened = (grouped.join(several.select("band", "value"), ["band", "value"]).withColumn("block", block)
-              .withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        "band", "value", "node", "shingles", F.coalesce("centre", "node").alias("label"))
+    several = (grouped.groupBy("band", "value").agg(F.min("label").alias("one"), F.max("label").alias("two"),
+                                                    F.ceil(F.sum("shingles") / BLOCK).cast("int").alias("blocks"))
+               .where("one <> two").select("band", "value", "blocks"))
+    opened = (grouped.join(several, ["band", "value"])
+              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("node", "label", "block", (F.col("block") != F.col("with")).alias("crossing"), F.xxhash64(
                   "band", "value", F.least("block", "with"), F.greatest("block", "with")).alias("search")))
-    more = (opened.join(classes.select("node", "signature"), "node").repartition("search").sortWithinPartitions("search")
-            .mapInArrow(_pairs_of_buckets, "a long, b long"))
-    more = stored(more.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct(), "minhash-more-pairs")
-    links = links.unionAll(_confirmed_links(more, sets))
-    centres = component_centres(links)
+    more = (opened.join(sets, "node").repartition("search").sortWithinPartitions("search")
+            .mapInArrow(_search_buckets, "a long, b long"))
+    centres = component_centres(links.unionAll(more))
 
     groups = stored(classes.where("copies > 1").select("node").unionAll(centres.select("node")).distinct()
                     .join(centres, "node", "left").join(classes.select("node", "name", "doc_id"), "node")
