@@ -1057,3 +1057,108 @@ SELECT x.merchant_id, CAST(date_trunc('month', CAST(l.dispute_opened_at AS DATE)
        AS DECIMAL(28,2)) AS lost_amount
 FROM l JOIN x ON l.txn_id = x.txn_id GROUP BY 1, 2, 3
 """
+
+
+def _latest(conformed: str, feed: str, key: str, columns: str, state_time: bool = False) -> str:
+    """SQL for the latest landed valid row of each id; ties go to the greatest values in column order."""
+    order = ["landed_at", *columns.replace("\n", " ").split(", ")]
+    if state_time:
+        order.insert(0, "state.timestamp")
+    ranks = ", ".join(f"{c.strip()} DESC NULLS LAST" for c in order)
+    source = _with_columns(conformed, feed, "landed_at" + (", state" if state_time else ""))
+    return f"SELECT * FROM ({source}) QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {ranks}) = 1"
+
+
+_LATEST_TRANSACTIONS = _latest(CONFORMED_TRANSACTIONS_SQL, "txn_feed", "txn_id", """order_id, payment_id,
+ transaction_currency, amount_cents, transaction_state, state_timestamp, transaction_state_category, response_code,
+ response_code_description, three_ds_status, is_3ds_authenticated, fees_total_cents, network_fee_cents, processor_name,
+ is_successful, is_failed, is_disputed, is_declined, transaction_authorized_at""", state_time=True)
+_LATEST_ORDERS = _latest(CONFORMED_ORDERS_SQL, "order_feed", "order_id", """merchant_id, customer_id, order_currency,
+ subtotal_cents, tax_cents, tip_cents, total_amount_cents, order_channel, order_created_at""")
+_LATEST_PAYOUTS = _latest(CONFORMED_PAYOUTS_SQL, "payout_feed", "payout_id", """merchant_id, payout_batch_date,
+ payout_currency, gross_cents, fees_cents, reserve_cents, net_cents, payout_transaction_count, payout_status,
+ payout_paid_at""")
+
+_PROFILE = "legal_name, merchant_category_code, country_code, kyb_status, pricing_tier, risk_level"
+
+MERCHANT_HISTORY_SQL = f"""
+WITH m AS ({_with_columns(CONFORMED_MERCHANTS_SQL, 'merchant_feed', 'landed_at, source_file')}),
+one AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY merchant_id, landed_at ORDER BY source_file DESC,
+  {', '.join(f'{c} DESC' for c in _PROFILE.split(', '))}) = 1),
+changed AS (SELECT *, ({_PROFILE}) IS DISTINCT FROM lag(({_PROFILE})) OVER (PARTITION BY merchant_id ORDER BY landed_at)
+  AS opens FROM one),
+v AS (SELECT merchant_id, {_PROFILE}, landed_at AS valid_from,
+  lead(landed_at) OVER (PARTITION BY merchant_id ORDER BY landed_at) AS valid_to FROM changed WHERE opens)
+SELECT *, valid_to IS NULL AS is_current FROM v
+"""
+
+UNAPPROVED_PROCESSING_SQL = f"""
+WITH h AS ({MERCHANT_HISTORY_SQL}), t AS ({_LATEST_TRANSACTIONS}), o AS ({_LATEST_ORDERS}),
+judged AS (SELECT o.merchant_id, t.transaction_amount, t.transaction_authorized_at AS paid_at, coalesce((SELECT h.kyb_status
+  FROM h WHERE h.merchant_id = o.merchant_id AND h.valid_from <= t.transaction_authorized_at
+  AND (h.valid_to IS NULL OR h.valid_to > t.transaction_authorized_at)), 'unknown') AS status_then
+  FROM t JOIN o ON t.order_id = o.order_id WHERE t.is_successful)
+SELECT j.merchant_id, status_then, count(*) AS transactions, CAST(sum(transaction_amount) AS DECIMAL(28,2)) AS amount,
+  min(paid_at) AS first_at, max(paid_at) AS last_at, any_value(h.kyb_status) AS status_now
+FROM judged j LEFT JOIN h ON h.merchant_id = j.merchant_id AND h.is_current
+WHERE status_then <> 'approved' GROUP BY 1, 2
+"""
+
+MERCHANT_BALANCES_SQL = f"""
+WITH t AS ({_LATEST_TRANSACTIONS}), o AS ({_LATEST_ORDERS}), y AS ({_LATEST_PAYOUTS}),
+entries AS (
+  SELECT o.merchant_id, t.transaction_date AS day, coalesce(t.net_amount, 0) AS credit, 0 AS debit, 0 AS reserve
+  FROM t JOIN o ON t.order_id = o.order_id WHERE t.transaction_state IN ('completed', 'closed', 'settled')
+  UNION ALL SELECT merchant_id, CAST(payout_paid_at AS DATE), 0, coalesce(net_amount, 0), coalesce(reserve_amount, 0)
+  FROM y WHERE payout_status = 'paid'),
+days AS (SELECT DISTINCT merchant_id, day FROM entries)
+SELECT d.merchant_id, d.day, CAST(sum(credit) FILTER (e.day = d.day) AS DECIMAL(28,2)) AS credited,
+  CAST(sum(debit) FILTER (e.day = d.day) AS DECIMAL(28,2)) AS paid_out,
+  CAST(sum(credit) - sum(debit) AS DECIMAL(28,2)) AS balance, CAST(sum(reserve) AS DECIMAL(28,2)) AS reserve_held
+FROM days d JOIN entries e ON e.merchant_id = d.merchant_id AND e.day <= d.day GROUP BY 1, 2
+"""
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH t AS ({_with_columns(CONFORMED_TRANSACTIONS_SQL, 'txn_feed', 'landed_at')}),
+o AS ({_with_columns(CONFORMED_ORDERS_SQL, 'order_feed', 'landed_at')}),
+j AS (SELECT o.merchant_id, t.transaction_date, o.total_amount, greatest(t.landed_at, o.landed_at) AS known_at
+  FROM t JOIN o ON t.order_id = o.order_id),
+r AS (SELECT *, CAST(known_at AS DATE) + (epoch_us(known_at) % 86400000000 > 6 * 3600000000)::INT AS seen_on
+  FROM j)
+SELECT merchant_id, transaction_date, count(*) FILTER (seen_on > transaction_date + 1) AS late_rows,
+  CAST(coalesce(sum(total_amount) FILTER (seen_on <= transaction_date + 1), 0) AS DECIMAL(28,2)) AS first_gross,
+  CAST(sum(total_amount) AS DECIMAL(28,2)) AS final_gross,
+  CAST(coalesce(sum(total_amount) FILTER (seen_on > transaction_date + 1), 0) AS DECIMAL(28,2)) AS restatement,
+  max(seen_on) AS settled_on
+FROM r GROUP BY 1, 2 HAVING max(seen_on) > transaction_date + 1
+"""
+
+DISPUTE_EVIDENCE_SQL = f"""
+WITH s AS ({DISPUTE_CURRENT_STATE_SQL}), d AS ({CONFORMED_DISPUTES_SQL}),
+j AS (SELECT t.*, o.customer_id, o.merchant_id FROM ({CONFORMED_TRANSACTIONS_SQL}) t
+  JOIN ({CONFORMED_ORDERS_SQL}) o ON t.order_id = o.order_id),
+c AS (SELECT s.dispute_id, j.* FROM s JOIN j ON s.txn_id = j.txn_id
+  WHERE NOT s.is_dispute_closed AND s.dispute_category = 'fraud_related'),
+p AS (SELECT c.dispute_id, j.txn_id, bool_or(j.payment_id = c.payment_id) AS same_card, min(j.transaction_authorized_at) AS at
+  FROM c JOIN j ON j.customer_id = c.customer_id AND j.merchant_id = c.merchant_id AND j.txn_id <> c.txn_id
+  AND j.transaction_authorized_at < c.transaction_authorized_at
+  WHERE j.is_successful AND j.txn_id NOT IN (SELECT txn_id FROM d) GROUP BY 1, 2)
+SELECT x.dispute_id, x.txn_id, x.is_3ds_authenticated, count(p.txn_id) AS prior_payments,
+  count(*) FILTER (p.same_card) AS same_card_payments, min(p.at) AS first_prior_at,
+  coalesce(string_agg(p.txn_id, ',' ORDER BY p.txn_id), '') AS prior_txns
+FROM (SELECT dispute_id, txn_id, bool_or(is_3ds_authenticated) AS is_3ds_authenticated FROM c GROUP BY 1, 2) x
+LEFT JOIN p ON p.dispute_id = x.dispute_id GROUP BY 1, 2, 3
+"""
+
+RISK_SCORE_BACKTEST_SQL = f"""
+WITH r AS ({RISK_SCORES_SQL.replace("SELECT txn_id,", "SELECT txn_id, transaction_amount,").replace(
+    " d.dispute_id,", " d.dispute_id, t.transaction_amount,")}), d AS ({CONFORMED_DISPUTES_SQL}),
+e AS (SELECT r.txn_id, max(total_risk_score) AS score, max(transaction_amount) AS amount,
+  r.txn_id IN (SELECT txn_id FROM d WHERE is_fraud_dispute) AS fraud FROM r GROUP BY 1)
+SELECT s.score AS threshold, count(*) AS flagged, count(*) FILTER (fraud) AS fraud_caught,
+  CAST(coalesce(sum(amount) FILTER (fraud), 0) AS DECIMAL(28,2)) AS fraud_amount,
+  CAST(coalesce(sum(amount) FILTER (NOT fraud), 0) AS DECIMAL(28,2)) AS good_amount,
+  {_div('(count(*) FILTER (fraud)) * 100', 'count(*)', 2, 'DECIMAL(10,2)')} AS precision_pct,
+  {_div('(count(*) FILTER (fraud)) * 100', 'any_value((SELECT count(*) FROM e WHERE fraud))', 2, 'DECIMAL(10,2)')} AS recall_pct
+FROM (SELECT DISTINCT score FROM e) s JOIN e ON e.score >= s.score GROUP BY 1
+"""

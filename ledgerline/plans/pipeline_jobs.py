@@ -8,6 +8,7 @@ stored feeds of ``data_dir``, and returns the resulting table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import AS_OF
 from ..session import new_work_area
@@ -155,6 +156,21 @@ def merchant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("source_file")
 
 
+def merchant_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each merchant's profile with the time it was valid.
+
+    The stored feed is added to the history one landing year at a time.
+    """
+    from ..sources.history_table import extend_history
+    from . import layers
+    valid = layers.silver(spark, data_dir, "merchants", keep=("landed_at", "source_file"))
+    year, root = F.year("landed_at"), new_work_area(spark, "merchant_history")
+    versions = extend_history(spark, root, valid.limit(0))
+    for row in valid.select(year.alias("year")).distinct().orderBy("year").collect():
+        versions = extend_history(spark, root, valid.where(year == row.year))
+    return versions
+
+
 def stream_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts appended by the streaming risk scorer over freshly ingested feeds."""
     from ..streaming.alerts import run_risk_alerts

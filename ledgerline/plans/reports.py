@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import AS_OF
-from ..operators import reports
-from ..operators.current_state import dispute_current_state, latest_instruments
+from ..operators import finance, fraud_cases, merchant_history as history, reports
+from ..operators.current_state import dispute_current_state, latest_instruments, latest_rows
 from ..functions.rules import PAYOUT_RULES
 from ..operators.conform import conform_payouts
 from ..operators.merchants import daily_merchant_summary
@@ -123,3 +123,43 @@ def settlement_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = conform_payouts(read_feed(spark, data_dir, "payouts"), keep=("landed_at",), enforce=False)
     rules = " AND ".join(f"({r.sql})" for r in PAYOUT_RULES if r.name != "valid_paid_at")
     return reports.settlement_ageing(checked.where(rules), AS_OF)
+
+
+def _current_rows(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    """The latest landed valid row of each id."""
+    return latest_rows(layers.silver(spark, data_dir, entity, keep=("landed_at",)), f"{entity[:-1]}_id", "landed_at")
+
+
+def _current_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid row of each transaction with the latest state, however late an earlier one landed."""
+    rows = layers.silver(spark, data_dir, "transactions", keep=("landed_at", "state"))
+    return latest_rows(rows.withColumn("state", F.col("state.timestamp")), "txn_id", "state", "landed_at")
+
+
+def unapproved_processing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments processed while the merchant's business verification was not approved."""
+    merchants = layers.silver(spark, data_dir, "merchants", keep=("landed_at", "source_file"))
+    return history.unapproved_processing(_current_transactions(spark, data_dir), _current_rows(spark, data_dir, "orders"),
+                                         history.merchant_versions(history.merchant_sightings(merchants)))
+
+
+def merchant_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance owed to each merchant, day by day, with the reserves still held."""
+    return finance.merchant_balances(_current_transactions(spark, data_dir), *(
+        _current_rows(spark, data_dir, e) for e in ("orders", "payouts")))
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchant days whose revenue changed after it was first published."""
+    return finance.revenue_restatements(*(
+        layers.silver(spark, data_dir, e, keep=("landed_at",)) for e in ("transactions", "orders")))
+
+
+def dispute_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier undisputed payments by the customer of each open fraud dispute to the same merchant."""
+    return fraud_cases.dispute_evidence(_current_disputes(spark, data_dir), *layers.silver_set(spark, data_dir, "dto"))
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud that each risk-score threshold would have caught, and good payments it would have held up."""
+    return fraud_cases.risk_score_backtest(layers.risk_monitoring_table(spark, data_dir))
