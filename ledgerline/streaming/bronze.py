@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from ..operators.quality import raw_records
 from ..session import file_system
 from ..sources.feeds import FEEDS, feed_schema
+from ..sources.merged_files import read_files, table_files
 
 
 def evolve_schema(spark: SparkSession, source: str | list[str], entity: str, source_format: str = "parquet",
@@ -102,10 +103,10 @@ def landed_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 def ingest_feed(spark: SparkSession, source: str, entity: str, table_path: str,
                 checkpoint_path: str, source_format: str = "parquet",
-                schema: T.StructType | None = None) -> None:
+                schema: T.StructType | None = None, max_files_per_trigger: int | None = None) -> None:
     """Append every newly landed record of one feed to its raw table, then stop."""
     schema = schema or evolve_schema(spark, source, entity, source_format)
-    raw = raw_records(landed_stream(spark, source, schema, source_format))
+    raw = raw_records(landed_stream(spark, source, schema, source_format, max_files_per_trigger))
     query = (raw.writeStream.format("parquet")
              .option("checkpointLocation", checkpoint_path)
              .outputMode("append")
@@ -131,5 +132,5 @@ def raw_table_schema(entity: str, extra: T.StructType | None = None) -> T.Struct
 
 
 def read_raw_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Batch read of a raw table, merging the schemas of older and newer files."""
-    return spark.read.option("mergeSchema", "true").parquet(table_path)
+    """Batch read of a raw table, whose small files may have been merged since they were appended."""
+    return read_files(spark, table_files(spark, table_path) or [table_path])
