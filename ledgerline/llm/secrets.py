@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from ledgerline.llm.storage import join_small, stored
+from ledgerline.llm.storage import join_texts, stored
 
 
 class Rule(NamedTuple):
@@ -82,12 +82,12 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     pairs = blobs.select("*", wanted.alias("rule")).select("blob", "carrier", "rule.*")
     unseen = stored(pairs.join(known, ["blob", "kind", "version"], "left_anti")
                     .groupBy("blob", "carrier").agg(F.collect_set("kind").alias("kinds")), "secrets-unseen")
-    texts = docs.select(address(F.col("doc_id")).alias("carrier"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(address(F.col("doc_id")).alias("carrier"), blob_of(F.col("text")).alias("blob"),
+                        F.coalesce("text", F.lit("")).alias("text"))
     # The condition needs both sides, so contents that the ledger has are never searched.
     match = reduce(lambda a, b: a | b, (F.when(F.array_contains("kinds", r.kind), F.col("text").rlike(r.pattern))
                                         .otherwise(False) for r in rules))
-    hits = stored(join_small(texts, unseen, ["carrier"], "inner").where(match)
-                  .where(F.col("blob") == blob_of(F.col("text"))).select("blob", "text", "kinds"), "secrets-hits")
+    hits = stored(join_texts(texts, unseen, ["carrier", "blob"]).where(match).select("blob", "text", "kinds"), "secrets-hits")
     found = reduce(DataFrame.unionByName, (
         _find(hits.where(F.array_contains("kinds", r.kind)), r) for r in rules))
     versions = F.create_map(*(F.lit(x) for r in rules for x in (r.kind, r.version)))
@@ -115,7 +115,7 @@ def with_secrets(docs: DataFrame, ledger: str, column: str = "secrets",
                 .groupBy(F.col("blob").alias("__blob")).agg(F.array_sort(F.collect_set(F.struct(
                     F.col("span.start").alias("start"), order[F.col("kind")].alias("order"), "kind",
                     F.col("span.end").alias("end")))).alias("__found")))
-    joined = join_small(docs.withColumn("__blob", blob_of(F.col("text"))), stored(findings, "secrets-found"), ["__blob"])
+    joined = join_texts(docs.withColumn("__blob", blob_of(F.col("text"))), findings, ["__blob"], "left")
     empty = F.array().cast("array<struct<start:long,order:int,kind:string,end:long>>")
     return joined.withColumn(column, F.coalesce("__found", empty)).drop("__blob", "__found")
 
