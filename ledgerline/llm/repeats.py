@@ -7,7 +7,8 @@ look.  Equal segments are settled by their hash.  Different segments with one mi
 overlap in part: their texts are aligned at the minimiser and sorted as a collection,
 column by column from the right.  Each round puts one symbol before every suffix, which
 updates their order and the lengths of common prefixes; suffixes that share 100 bytes are
-the same string.
+the same string.  A phrase that recurs in very many surroundings would put too many segments
+together, so there each 100-byte string is filed by its own hash and the earliest is kept.
 """
 
 from __future__ import annotations
@@ -18,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerline.llm.storage import join_small, stored
+from ledgerline.llm.storage import Steps, join_small, join_texts, stored
 from ledgerline.llm.text import mix, parts, utf8_parts
 
 LENGTH = 100  # bytes of the strings that are compared
 SEED = 16  # bytes of a minimiser
 REACH = LENGTH - SEED + 1  # places of a minimiser in a string
 CHUNK = 20_000  # segments that are sorted together, at least
+FREQUENT = 20_000  # different segments of one minimiser from which each string is filed by itself
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -145,33 +147,67 @@ def _settle(table: pa.Table) -> pa.RecordBatch:
                             "end": start[row] - first[row] + end + LENGTH - 1})
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Byte ranges (doc_id, begin, end) whose every 100-byte string occurs earlier; they may overlap."""
+def string_hashes_of(data: np.ndarray) -> np.ndarray:
+    """Hash of every 100-byte string of a piece of text."""
+    powers = np.cumprod(np.full(len(data), FACTOR))
+    sums = np.append(np.uint64(0), np.cumsum(mix(data.astype(np.uint64) + np.uint64(1)) * powers))
+    return mix((sums[LENGTH:] - sums[:-LENGTH]) * np.cumprod(np.full(len(sums) - LENGTH, INVERSE)))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each wanted segment: seed, doc_id, at, piece."""
+    for batch in batches:
+        for doc_id, text, wanted in zip(*(batch[c] for c in ("doc_id", "text", "segments"))):
+            data, wanted = text.as_py().encode(), wanted.values
+            at = wanted.field("at")
+            pieces = [data[x >> 16:(x >> 16) + (x >> 8 & 255) + LENGTH - 1] for x in at.to_pylist()]
+            yield pa.record_batch({"seed": wanted.field("seed"), "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()),
+                                   "at": at, "piece": pa.array(pieces, pa.binary())})
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every 100-byte string of the wanted segments: seed, string, doc_id, begin."""
+    for batch in _pieces(batches):
+        for seed, doc_id, at, piece in zip(*(batch[c].to_pylist() for c in ("seed", "doc_id", "at", "piece"))):
+            hashes = string_hashes_of(np.frombuffer(piece, np.uint8))
+            same = lambda value: pa.array(np.full(len(hashes), value, np.int64))
+            yield pa.record_batch({"seed": same(seed), "string": hashes.view(np.int64), "doc_id": same(doc_id),
+                                   "begin": (at >> 16) + np.arange(len(hashes))})
+
+
+def repeated_passages(docs: DataFrame, steps: Steps) -> DataFrame:
+    """Byte ranges (doc_id, begin, end) whose every 100-byte string occurs earlier; they may overlap.
+
+    The result reads tables that ``steps`` keeps.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL AND length(text) > 0")
     filed = texts.mapInArrow(_file_segments, "seed long, whole long, doc_id long, at long")
-    recurring = stored(filed.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeats-seeds")
-    filed = stored(join_small(filed, recurring, ["seed"], "inner"), "repeats-segments")
-    oldest = stored(filed.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "at")).alias("first")), "repeats-oldest")
+    recurring = steps.store(filed.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "seeds")
+    filed = steps.store(join_small(filed, recurring, ["seed"], "inner"), "segments")
+    oldest = steps.store(filed.groupBy("seed", "whole").agg(F.min(F.struct("doc_id", "at")).alias("first")), "oldest")
     start, end = F.shiftright("at", 16), F.shiftright("at", 16) + F.shiftright("at", 8).bitwiseAND(255) + LENGTH - 1
     copies = join_small(filed, oldest, ["seed", "whole"], "inner").where(F.struct("doc_id", "at") != F.col("first"))
-    several = stored(oldest.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1").select("seed"), "repeats-variants")
-    variants = stored(join_small(oldest, several, ["seed"], "inner").groupBy("first.doc_id").agg(
-        F.collect_list(F.struct("seed", "first.at")).alias("segments")), "repeats-compared")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for doc_id, text, wanted in zip(*(batch[c] for c in ("doc_id", "text", "segments"))):
-                data, wanted = text.as_py().encode(), wanted.values
-                seeds, at = wanted.field("seed"), wanted.field("at")
-                pieces = [data[x >> 16:(x >> 16) + (x >> 8 & 255) + LENGTH - 1] for x in at.to_pylist()]
-                yield pa.record_batch({"seed": seeds, "doc_id": pa.array([doc_id.as_py()] * len(at), pa.int64()),
-                                       "at": at, "piece": pa.array(pieces, pa.binary())})
-
-    compared = (join_small(texts, variants, ["doc_id"], "inner").select("doc_id", "text", "segments")
-                .mapInArrow(cut, "seed long, doc_id long, at long, piece binary")
-                .repartition("seed").sortWithinPartitions("seed")
-                .mapInArrow(_sort_segments, "doc_id long, begin long, end long"))
-    return copies.select("doc_id", start.alias("begin"), end.alias("end")).unionByName(compared)
+    several = steps.store(oldest.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "variants")
+
+    def compared(seeds: DataFrame, name: str) -> DataFrame:
+        """Texts that hold different segments of the seeds, with those segments."""
+        wanted = steps.store(join_small(oldest, seeds.select("seed"), ["seed"], "inner").groupBy("first.doc_id").agg(
+            F.collect_list(F.struct("seed", "first.at")).alias("segments")), name)
+        return join_texts(texts, wanted, ["doc_id"]).select("doc_id", "text", "segments")
+
+    found = copies.select("doc_id", start.alias("begin"), end.alias("end")).unionByName(
+        compared(several.where(F.col("n") <= FREQUENT), "compared")
+        .mapInArrow(_pieces, "seed long, doc_id long, at long, piece binary")
+        .repartition("seed").sortWithinPartitions("seed")
+        .mapInArrow(_sort_segments, "doc_id long, begin long, end long"))
+    frequent = several.where(F.col("n") > FREQUENT)
+    if frequent.isEmpty():
+        return found
+    strings = steps.store(compared(frequent, "frequent").mapInArrow(
+        _strings, "seed long, string long, doc_id long, begin long"), "strings")
+    first = strings.groupBy("seed", "string").agg(F.min(F.struct("doc_id", "begin")).alias("first"))
+    again = strings.join(first, ["seed", "string"]).where(F.struct("doc_id", "begin") != F.col("first"))
+    return found.unionByName(again.select("doc_id", "begin", (F.col("begin") + LENGTH).alias("end")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -181,8 +217,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     removed ranges as (begin, end). Null texts count as empty. Rows with a null doc_id keep
     all their text, and rows that repeat an id are taken for the same document.
     """
-    ranges = stored(repeated_passages(docs).groupBy("doc_id").agg(
+    steps = Steps(docs, "repeats")
+    ranges = stored(repeated_passages(docs, steps).groupBy("doc_id").agg(
         F.collect_set(F.struct("begin", "end")).alias("ranges")), "repeats-ranges")
+    steps.remove()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,5 +242,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                                    "kept": pa.array(kept, pa.binary()), "removed": pa.array(removed, kind)})
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return join_small(texts, ranges, ["doc_id"]).select("doc_id", "text", "ranges").mapInArrow(
+    return join_texts(texts, ranges, ["doc_id"], "left").select("doc_id", "text", "ranges").mapInArrow(
         remove, "doc_id long, n_bytes long, kept binary, removed array<struct<begin:long,end:long>>")
