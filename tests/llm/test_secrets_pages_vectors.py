@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -45,6 +46,40 @@ def test_article_without_the_rest_of_the_page(spark):
     assert out == {k: f"T{k}\n\n" + expected.format(k) for k in range(3)} | {9: expected.format(9), 10: "", 11: ""}
 
 
+def _texts(*sources):
+    """Main texts of made-up pages that share one template."""
+    wrapper = None
+    for source in sources:
+        own = pages.page_wrapper(pages.parse(source))
+        wrapper = own if wrapper is None else pages.merge(wrapper, own)
+    return [pages.main_text(source, pages.article_path(wrapper)) for source in sources]
+
+
+def test_numbered_articles_are_told_from_what_every_page_repeats():
+    page = ("<body><div class=top><p>Our tagline</p></div><{0} id=post-{1} class='post post-{1}'><h2>T{1}</h2><div class=lead>L{1}"
+            "</div><div class=body><p>B{1}</p><p>C{1}</p></div></{0}><div class=end><p>Copyright us</p><p>All rights</p></div>")
+    for tag in ("article", "div"):
+        assert _texts(*(page.format(tag, k) for k in range(3))) == [f"T{k}\n\nL{k}\n\nB{k}\n\nC{k}" for k in range(3)]
+
+
+def test_all_articles_and_harmless_labels_are_kept():
+    page = ("<article class=a><h1>One</h1><p class='market-share'>Two<p title=it's>Three <a title='a > b' href=x>four</a></article>"
+            "<article class=b>Five<div class='share-buttons'>tweet</div><p class=ad>buy</p></article><div class=site-footer>us</div><p")
+    assert _texts(page) == ["One\n\nTwo\n\nThree four\n\nFive"]
+    assert _texts("<div id=post><h1>Title</h1><div class=lead>Lead</div><div class=body>Body</div></div>") == ["Title\n\nLead\n\nBody"]
+    assert _texts("same <b>page</b>", "same <b>page</b>") == ["same page"] * 2
+
+
+def test_deep_and_unfinished_markup_takes_no_longer_than_its_length():
+    for source in ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>after", "<b><ul><li>" * 2000 + "deep<p>after"):
+        assert _texts(source) == ["deep\n\nafter"]
+    began = time.perf_counter()
+    assert _texts("text" + "<a " * 100_000) == ["text"]
+    page = "<div id=page-{0}><p class=x{0}>{0}</p></div>"
+    assert _texts(*(page.format(k) for k in range(3000))) == list(map(str, range(3000)))
+    assert time.perf_counter() - began < 10
+
+
 def test_siblings_fold_into_groups_and_missing_ones_become_optional():
     one, two = (pages.page_wrapper(pages.parse(h)) for h in (
         "<div><p>a</p><p>b</p><table></table></div>", "<div><h2>t</h2><p>c</p></div>"))
