@@ -27,6 +27,12 @@ MAX_REMEMBERED = 250_000  # pieces a worker keeps (about 50 MB); beyond that it
 _NO_CUT = r" ([\pZ\pC]|$)"
 
 
+def _strings(column: pa.Array) -> list[str]:
+    """The column as a list; strings without spaces are cut from one long string, which is faster."""
+    whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column), " ")[0].as_py().split(" ")
+    return whole if len(whole) == len(column) else column.to_pylist()
+
+
 class PieceEncoder:
     """Encode whole texts through ``encode_new``, which maps strings to little-endian uint32 ids."""
 
@@ -51,7 +57,7 @@ class PieceEncoder:
             return pa.array([], pa.binary())
         flat, offsets = pieces.flatten(), pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         distinct = flat.dictionary_encode()
-        words = distinct.dictionary.to_pylist()
+        words = _strings(distinct.dictionary)
         if len(self.known) > MAX_REMEMBERED:
             self.known = {}
         new = [w for w in words if w not in self.known]
@@ -65,7 +71,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def worker_encoder(open_encoder: Callable[[str], Callable[[list[str]], list[bytes]]], path: str) -> PieceEncoder:
-    """The encoder of a vocabulary file; workers keep it, and the pieces it knows, between tasks."""
+    """The encoder of a vocabulary file; workers keep it between tasks."""
     return PieceEncoder(open_encoder(path))
 
 
@@ -80,9 +86,12 @@ def encode_column(docs: DataFrame, column: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(open_encoder, path)
-        for batch in batches:
-            for a, b in parts(batch["text"], 2 << 20):
-                rows = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([*(rows[c] for c in kept), encoder(rows["text"])], [*kept, column])
+        try:
+            for batch in batches:
+                for a, b in parts(batch["text"], 2 << 20):
+                    rows = batch.slice(a, b - a)
+                    yield pa.RecordBatch.from_arrays([*(rows[c] for c in kept), encoder(rows["text"])], [*kept, column])
+        finally:
+            encoder.known = {}  # workers live on, and their next task may need the memory
 
     return docs.select(*kept).mapInArrow(encode, schema)

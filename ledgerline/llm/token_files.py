@@ -87,14 +87,31 @@ def read_documents(source, rows: Iterable[int] | None = None) -> Iterator[tuple[
         yield (None if ids[row] == NO_ID else int(ids[row])), tokens
 
 
+JOINED = 500  # pieces that are encoded as one string
+
+
 def _encoder(path: str):
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return lambda texts: [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(
-        texts, add_special_tokens=False)]
+    # In byte-level vocabularies this letter stands for a space.
+    spaced = np.array([(tokenizer.id_to_token(k) or "").startswith("Ġ") for k in range(tokenizer.get_vocab_size())])
+
+    def ids_of(texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[bytes]:
+        """Ids of each text; pieces with one space each, at their start, are encoded many at a time."""
+        if texts and all(t.startswith(" ") for t in texts):
+            joined = b"".join(ids_of(["".join(texts[k:k + JOINED]) for k in range(0, len(texts), JOINED)]))
+            begins = (4 * np.flatnonzero(spaced[np.frombuffer(joined, np.uint32)])).tolist()
+            if len(begins) == len(texts):
+                return [joined[a:b] for a, b in zip(begins, [*begins[1:], len(joined)])]
+        return ids_of(texts)
+
+    return encode
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 0) -> DataFrame:
