@@ -63,3 +63,28 @@ def risk_score_backtest(monitoring: DataFrame) -> DataFrame:
         "CAST(fraud_amount AS DECIMAL(28,2)) AS fraud_amount", "CAST(good_amount AS DECIMAL(28,2)) AS good_amount",
         pct("fraud_caught", "flagged", cast_to="DECIMAL(10,2)") + " AS precision_pct",
         pct("fraud_caught", "all_fraud", cast_to="DECIMAL(10,2)") + " AS recall_pct")
+
+
+def compromised_merchants(transactions: DataFrame, orders: DataFrame, disputes: DataFrame) -> DataFrame:
+    """Merchants where cards had been used before fraud hit them, compared with all merchants.
+
+    Uses are summed up per merchant and card before they are counted, so neither repeated rows
+    nor a card that is used everywhere weigh more than once.
+    """
+    uses = stored(transactions.select("txn_id", "order_id", "payment_id", "transaction_authorized_at")
+                  .join(orders.select("order_id", "merchant_id"), "order_id")
+                  .selectExpr("txn_id", "merchant_id", "payment_id", "transaction_authorized_at AS at"), "card-uses")
+    fraud = disputes.where("dispute_category = 'fraud_related'").select("txn_id").distinct()
+    stolen = uses.join(fraud, "txn_id", "left_semi").groupBy("payment_id").agg(F.min("at").alias("fraud_at"))
+    exposed = "CASE WHEN at < fraud_at THEN at END"
+    cards = stored(uses.join(stolen, "payment_id", "left").groupBy("merchant_id", "payment_id").agg(
+        F.expr(f"min({exposed}) AS first_at"), F.expr(f"max({exposed}) AS last_at")), "merchant-cards")
+    everywhere = cards.groupBy("payment_id").agg(F.expr("count(first_at) > 0 AS exposed")).agg(
+        F.expr("count_if(exposed) / count(1) AS share"))
+    return (cards.groupBy("merchant_id").agg(
+        F.expr("count(1) AS cards"), F.expr("count(first_at) AS stolen_cards"),
+        F.expr("min(first_at) AS first_exposed_at"), F.expr("max(last_at) AS last_exposed_at"))
+        .where("stolen_cards > 0").crossJoin(F.broadcast(everywhere))  # one row
+        .selectExpr("merchant_id", "cards", "stolen_cards",
+                    pct("stolen_cards", "cards", cast_to="DECIMAL(10,2)") + " AS stolen_pct",
+                    "stolen_cards / cards / share AS lift", "first_exposed_at", "last_exposed_at"))

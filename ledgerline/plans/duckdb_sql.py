@@ -1162,3 +1162,67 @@ SELECT s.score AS threshold, count(*) AS flagged, count(*) FILTER (fraud) AS fra
   {_div('(count(*) FILTER (fraud)) * 100', 'any_value((SELECT count(*) FROM e WHERE fraud))', 2, 'DECIMAL(10,2)')} AS recall_pct
 FROM (SELECT DISTINCT score FROM e) s JOIN e ON e.score >= s.score GROUP BY 1
 """
+
+COMPROMISED_MERCHANTS_SQL = f"""
+WITH d AS ({CONFORMED_DISPUTES_SQL}),
+j AS (SELECT t.txn_id, t.payment_id, t.transaction_authorized_at AS used_at, o.merchant_id
+  FROM ({CONFORMED_TRANSACTIONS_SQL}) t JOIN ({CONFORMED_ORDERS_SQL}) o ON t.order_id = o.order_id),
+f AS (SELECT payment_id, min(used_at) AS fraud_at FROM j
+  WHERE txn_id IN (SELECT txn_id FROM d WHERE dispute_category = 'fraud_related') GROUP BY 1),
+e AS (SELECT j.* FROM j JOIN f ON j.payment_id = f.payment_id AND j.used_at < f.fraud_at),
+s AS (SELECT merchant_id, count(DISTINCT payment_id) AS stolen_cards, min(used_at) AS first_exposed_at,
+  max(used_at) AS last_exposed_at FROM e GROUP BY 1),
+c AS (SELECT merchant_id, count(DISTINCT payment_id) AS cards FROM j GROUP BY 1)
+SELECT c.merchant_id, cards, stolen_cards, {_div('stolen_cards * 100', 'cards', 2, 'DECIMAL(10,2)')} AS stolen_pct,
+  stolen_cards / cards / ((SELECT count(DISTINCT payment_id) FROM e) / (SELECT count(DISTINCT payment_id) FROM j)) AS lift,
+  first_exposed_at, last_exposed_at
+FROM c JOIN s ON c.merchant_id = s.merchant_id
+"""
+
+MERCHANT_ANOMALIES_SQL = f"""
+WITH j AS (SELECT o.merchant_id, t.transaction_date AS day, t.txn_id, t.is_declined
+  FROM ({CONFORMED_TRANSACTIONS_SQL}) t JOIN ({CONFORMED_ORDERS_SQL}) o ON t.order_id = o.order_id),
+a AS (SELECT merchant_id, day, count(DISTINCT txn_id) AS n, count(DISTINCT txn_id) FILTER (is_declined) AS d FROM j GROUP BY 1, 2),
+c AS (SELECT merchant_id, first, CAST(unnest(generate_series(CAST(first AS TIMESTAMP), TIMESTAMP '2025-06-30', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT merchant_id, min(day) AS first FROM a GROUP BY 1)),
+x AS (SELECT c.merchant_id, c.first, c.day, coalesce(n, 0) AS n, coalesce(d, 0) AS d
+  FROM c LEFT JOIN a ON a.merchant_id = c.merchant_id AND a.day = c.day),
+w AS (SELECT x.merchant_id, x.day, any_value(x.n) AS n, any_value(x.d) AS d, avg(b.n) AS m, stddev_pop(b.n) AS s,
+  sum(b.d) / nullif(sum(b.n), 0) AS p
+  FROM x JOIN x b ON b.merchant_id = x.merchant_id AND b.day BETWEEN x.day - 28 AND x.day - 1
+  WHERE x.day >= x.first + 28 GROUP BY 1, 2)
+SELECT merchant_id, day, 'volume_drop' AS kind, n AS observed, m AS expected FROM w WHERE n < m - 3 * s - 1e-9
+UNION ALL SELECT merchant_id, day, 'volume_surge', n, m FROM w WHERE n >= 5 AND n > m + 3 * s + 1e-9
+UNION ALL SELECT merchant_id, day, 'decline_surge', d, n * p FROM w WHERE d >= 5 AND d > n * p + 3 * sqrt(n * p * (1 - p)) + 1e-9
+"""
+
+SETTLEMENT_ALLOCATION_SQL = f"""
+WITH t AS (SELECT o.merchant_id, t.txn_id, t.transaction_amount AS amount, sum(t.transaction_amount) OVER (
+    PARTITION BY o.merchant_id ORDER BY t.transaction_authorized_at, t.txn_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM ({_LATEST_TRANSACTIONS}) t JOIN ({_LATEST_ORDERS}) o ON t.order_id = o.order_id
+  WHERE t.transaction_state IN ('completed', 'closed', 'settled')),
+y AS (SELECT merchant_id, payout_id, payout_paid_at AS paid_at, gross_amount AS amount, sum(gross_amount) OVER (
+    PARTITION BY merchant_id ORDER BY payout_paid_at, payout_id ROWS UNBOUNDED PRECEDING) AS upto
+  FROM ({_LATEST_PAYOUTS}) WHERE payout_status = 'paid'),
+settled AS (SELECT t.merchant_id, t.txn_id, y.payout_id, y.paid_at,
+  least(t.upto, y.upto) - greatest(t.upto - t.amount, y.upto - y.amount) AS part
+  FROM t JOIN y ON t.merchant_id = y.merchant_id),
+every AS (SELECT * FROM settled WHERE part > 0 UNION ALL
+  SELECT t.merchant_id, t.txn_id, NULL, NULL, least(t.amount, t.upto - coalesce(z.total, 0))
+  FROM t LEFT JOIN (SELECT merchant_id, sum(amount) AS total FROM y GROUP BY 1) z ON t.merchant_id = z.merchant_id)
+SELECT merchant_id, txn_id, payout_id, paid_at, CAST(part AS DECIMAL(18,2)) AS allocated_amount FROM every WHERE part > 0
+"""
+
+EXPECTED_DISPUTES_SQL = f"""
+WITH p AS (SELECT t.txn_id, o.merchant_id, t.transaction_date AS day, t.transaction_amount AS amount
+  FROM ({_LATEST_TRANSACTIONS}) t JOIN ({_LATEST_ORDERS}) o ON t.order_id = o.order_id
+  WHERE NOT t.is_declined AND t.transaction_date < DATE '2025-07-01'),
+k AS (SELECT p.merchant_id, s.dispute_amount AS amount, greatest(CAST(s.dispute_opened_at AS DATE) - p.day, 0) AS lag
+  FROM ({DISPUTE_CURRENT_STATE_SQL}) s JOIN p ON s.txn_id = p.txn_id WHERE s.dispute_opened_at < TIMESTAMP '2025-07-01'),
+r AS (SELECT lag, CAST(sum(amount) AS DOUBLE) / (SELECT sum(amount) FROM p WHERE day < DATE '2025-07-01' - CAST(k.lag AS INTEGER)) AS rate
+  FROM k GROUP BY lag),
+e AS (SELECT merchant_id, count(*) AS payments, sum(amount) AS amount, sum(CAST(amount AS DOUBLE) * coalesce(
+  (SELECT sum(rate) FROM r WHERE r.lag >= DATE '2025-07-01' - p.day), 0)) AS expected_amount FROM p GROUP BY 1)
+SELECT merchant_id, payments, CAST(amount AS DECIMAL(28,2)) AS amount, CAST(coalesce((SELECT sum(k.amount) FROM k
+  WHERE k.merchant_id = e.merchant_id), 0) AS DECIMAL(28,2)) AS disputed_amount, round(expected_amount, 6) AS expected_amount FROM e
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import AS_OF
-from ..operators import finance, fraud_cases, merchant_history as history, reports
+from ..operators import anomalies, finance, fraud_cases, merchant_history as history, reports
 from ..operators.current_state import dispute_current_state, latest_instruments, latest_rows
 from ..functions.rules import PAYOUT_RULES
 from ..operators.conform import conform_payouts
@@ -163,3 +163,25 @@ def dispute_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud that each risk-score threshold would have caught, and good payments it would have held up."""
     return fraud_cases.risk_score_backtest(layers.risk_monitoring_table(spark, data_dir))
+
+
+def compromised_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants where cards later hit by fraud had been used more often than elsewhere."""
+    return fraud_cases.compromised_merchants(*layers.silver_set(spark, data_dir, "tod"))
+
+
+def merchant_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a merchant's payments or declines depart sharply from its own recent past."""
+    return anomalies.merchant_anomalies(*layers.silver_set(spark, data_dir, "to"), AS_OF)
+
+
+def settlement_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payouts that settled each captured payment, and the parts that none has settled yet."""
+    return finance.settlement_allocation(_current_transactions(spark, data_dir), *(
+        _current_rows(spark, data_dir, e) for e in ("orders", "payouts")))
+
+
+def expected_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disputed amounts still to come on each merchant's payments, to size reserves."""
+    return finance.expected_disputes(_current_transactions(spark, data_dir), _current_rows(spark, data_dir, "orders"),
+                                     _current_disputes(spark, data_dir), AS_OF)

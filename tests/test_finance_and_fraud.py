@@ -1,7 +1,10 @@
 """Laws of the balance, restatement, evidence and backtest reports over small made-up rows."""
 
-from feeds import GOLDEN, ts, write_feeds, scratch
+from datetime import timedelta
 
+from feeds import GOLDEN, day, ts, write_feeds, scratch
+
+from ledgerline.operators import finance
 from ledgerline.plans import analytics, reports
 
 
@@ -70,3 +73,63 @@ def test_no_count_rises_with_the_threshold(spark, data_root):
         assert values == sorted(values, reverse=True)
     monitored = analytics.risk_fraud_monitoring(spark, f"{data_root}/sf0.01").select("txn_id").distinct().count()
     assert (rows[0].flagged, float(rows[0].recall_pct)) == (monitored, 100.0)
+
+
+def payout(name, cents, at, merchant="m1"):
+    return (name, merchant, day("2025-06-15"), "USD", cents, 0, 0, cents, 1, "paid", ts(at))
+
+
+def test_payouts_settle_the_oldest_payments_first(spark, tmp_path):
+    root = write_feeds(spark, scratch(tmp_path), feeds(
+        orders=[order("o1"), order("o2", merchant="m2")],
+        transactions=[payment("t2", at="2025-06-16 01:00:00"), payment("t1"), payment("t1"), payment("t3", at="2025-06-17 01:00:00"),
+                      payment("t4", order="o2"), payment("t5", state="pending")],
+        payouts=[payout("y2", 40000, "2025-06-18 09:00:00"), payout("y1", 36900, "2025-06-17 09:00:00")]))
+    out = {(r.txn_id, r.payout_id): float(r.allocated_amount) for r in reports.settlement_allocation(spark, root).collect()}
+    assert out == {("t1", "y1"): 369.0, ("t2", "y2"): 369.0, ("t3", "y2"): 31.0, ("t3", None): 338.0, ("t4", None): 369.0}
+
+
+def test_a_payout_longer_than_a_stretch_is_carried_on(spark, data_root, monkeypatch):
+    rows = lambda: sorted(map(str, reports.settlement_allocation(spark, f"{data_root}/sf0.001").collect()))
+    whole = rows()
+    monkeypatch.setattr(finance, "STRETCH_CENTS", 5_000)
+    assert whole and rows() == whole
+
+
+def test_an_outage_and_a_wave_of_declines_stand_out(spark, tmp_path):
+    """Made-up days: two payments each, then none on the 30th day and eight declined ones on the 31st."""
+    start = ts("2025-05-01 06:00:00")
+    paid = [payment(f"t{d}-{k}", at=str(start + timedelta(days=d))) for d in range(29) for k in range(2)]
+    declined = [(*payment(f"x{k}", at=str(start + timedelta(days=30)))[:6], "05", *payment("x")[7:11], start + timedelta(days=30))
+                for k in range(8)]
+    root = write_feeds(spark, scratch(tmp_path), feeds(orders=[order("o1"), order("o1")], transactions=[*paid, *declined, paid[0]]))
+    out = {(str(r.day), r.kind): (r.observed, round(r.expected, 3)) for r in reports.merchant_anomalies(spark, root)
+           .where("day <= '2025-05-31'").collect()}
+    assert out == {("2025-05-30", "volume_drop"): (0, 2.0), ("2025-05-31", "volume_surge"): (8, 1.929),
+                   ("2025-05-31", "decline_surge"): (8, 0.0)}
+
+
+def test_a_card_counts_as_exposed_only_before_its_first_fraud(spark, tmp_path):
+    fraud = lambda name, txn: (name, txn, "fraud", "inquiry", "merchant", "open", 36900, ts("2025-06-23 10:00:00"), None)
+    root = write_feeds(spark, scratch(tmp_path), feeds(
+        orders=[order("o1"), order("o2", merchant="m2"), order("o3", merchant="m3")],
+        transactions=[payment("t1", at="2025-06-10 01:00:00"), payment("t2", order="o2", at="2025-06-12 01:00:00"),
+                      payment("t3", order="o3", at="2025-06-13 01:00:00"), payment("t4", card="p2", at="2025-06-11 01:00:00"),
+                      payment("t1", at="2025-06-10 01:00:00")],
+        disputes=[fraud("d1", "t2"), fraud("d2", "t2"), fraud("d3", "t3")]))
+    row, = reports.compromised_merchants(spark, root).collect()
+    assert (row.merchant_id, row.cards, row.stolen_cards, float(row.stolen_pct), row.lift) == ("m1", 2, 1, 50.0, 1.0)
+
+
+def test_disputes_opened_later_change_no_expectation(spark, tmp_path):
+    dispute = lambda name, txn, at: (name, txn, "fraud", "inquiry", "merchant", "open", 36900, ts(at), None)
+    transactions = [payment("t1", at="2025-06-01 01:00:00"), payment("t2", at="2025-06-02 01:00:00"),
+                    payment("t3", at="2025-06-25 01:00:00")]
+    known = [dispute("d1", "t1", "2025-06-11 10:00:00")]
+    out = [reports.expected_disputes(spark, write_feeds(spark, scratch(tmp_path), feeds(
+        orders=[order("o1")], transactions=transactions, disputes=found))).collect()
+        for found in (known, [*known, dispute("d2", "t2", "2025-07-01 00:00:00")])]
+    # A tenth day after payment saw one of two payments disputed, and only t3 has yet to reach it.
+    assert out[0] == out[1]
+    row, = out[0]
+    assert (row.payments, float(row.disputed_amount), row.expected_amount) == (3, 369.0, 184.5)
