@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import stored
+
 NUMERIC = ("amount", "order_hour", "transaction_hour", "card_age_days", "customer_age_days",
            "merchant_age_days", "customer_tenure_days", "authenticated", "wallet", "flagged",
            "vip", "high_value")
@@ -68,7 +70,7 @@ def fraud_dispute_model(risk_view: DataFrame) -> tuple[DataFrame, float]:
     Fraud is rare, so each class is weighted by the inverse of its share in
     the training rows; the fitted odds are then scaled back to true shares.  Returns the scored rows and the held-out ROC AUC.
     """
-    rows = fraud_training_rows(risk_view).cache()
+    rows = stored(fraud_training_rows(risk_view), "fraud-training-rows")
     train = rows.where("NOT held_out")
     positives = train.where("label = 1").count()
     total = train.count()

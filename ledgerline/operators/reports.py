@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import as_of_date, band_from, band_upto, count_of, pct, pct_of_amounts
+from ..sources.tables import stored
 from .joins import select_as
 
 PCT10 = "DECIMAL(10,2)"
@@ -324,13 +325,13 @@ def card_expiry_exposure(instruments: DataFrame, t: DataFrame, as_of: str | None
 def customer_cohorts(t: DataFrame, o: DataFrame) -> DataFrame:
     """Monthly retention of customers by the month of their first transaction.
 
-    Activity is reduced to distinct (customer, month) before anything else;
+    Activity is reduced to distinct (customer, month) and stored, as it is read four times;
     every cohort gets a row for each month up to the last month in the data,
     zero-filled where nobody returned.
     """
-    activity = (_with_orders(t, o, ["transaction_date"], ["customer_id"])
-                .selectExpr("customer_id", "trunc(transaction_date, 'month') AS month")
-                .distinct())
+    activity = stored(_with_orders(t, o, ["transaction_date"], ["customer_id"])
+                      .selectExpr("customer_id", "trunc(transaction_date, 'month') AS month")
+                      .distinct(), "customer-months")
     first = activity.groupBy("customer_id").agg(F.expr("min(month) AS cohort_month"))
     a, f = activity.alias("a"), first.alias("f")
     active = (a.join(f, F.expr("a.customer_id = f.customer_id"), "inner")
