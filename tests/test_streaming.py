@@ -114,6 +114,20 @@ def test_late_parent_is_emitted_and_late_dispute_is_not(spark, tmp_path):
     assert spark.read.parquet(table).count() == 1           # emitted rows are never revised
 
 
+def test_each_combination_is_emitted_once_and_no_join_state_is_kept(spark, tmp_path):
+    root = scratch(tmp_path)
+    paths = _silver_tables(spark, root, {e: frame(spark, e, GOLDEN[e] if e != "disputes" else []) for e in (
+        "merchants", "customers", "payments", "orders", "transactions", "disputes")})
+    run_unified_stream(spark, paths, f"{root}/unified", f"{root}/cpu")
+    assert spark.read.parquet(f"{root}/unified").count() == 1
+    # Second copies of a card, an order and a transaction arrive: 2 x 2 x 2 combinations in all.
+    _silver_tables(spark, root, {e: frame(spark, e, GOLDEN[e]) for e in ("transactions", "payments", "orders")})
+    for _ in range(2):
+        run_unified_stream(spark, paths, f"{root}/unified", f"{root}/cpu")
+        assert spark.read.parquet(f"{root}/unified").count() == 8
+    assert not [f for f in pathlib.Path(f"{root}/cpu").glob("state/**/*") if f.is_file()]
+
+
 def _merchant_rows(spark):
     base = GOLDEN["merchants"][0]
     rows = [("m1", *base[1:], "f1", dt.datetime(2025, 1, 1)),
