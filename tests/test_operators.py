@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators import approximate, clusters, current_state, layout, velocity
+from ledgerline.operators import approximate, clusters, current_state, customers, layout, velocity
 from ledgerline.operators.diagnostics import layer_profile, status_matrix
 
 START = dt.datetime(2025, 3, 1, 0, 0, 0)
@@ -210,3 +210,38 @@ def test_layer_profile_compares_like_units_only(spark):
     assert (matrix.files, matrix.bronze_rows, matrix.silver_rows, matrix.gold_rows) == (
         7, 200, 150, None)
 
+
+
+def _service(spark, rows):
+    """Customer-service rows with made-up values, given as dictionaries; other columns are null."""
+    kinds = {"customer_tenure_days": "int", "customer_created_at": "timestamp", "transaction_date": "date",
+             "transaction_amount": "decimal(18,2)", "order_total_amount": "decimal(18,2)",
+             "tip_amount": "decimal(18,2)", "dispute_amount": "decimal(18,2)", "tip_rate": "decimal(8,4)"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'boolean' if c.startswith(('is_', 'has_')) else 'string')}"
+                       for c in customers.LIFETIME_INPUTS)
+    return spark.createDataFrame([tuple(r.get(c) for c in customers.LIFETIME_INPUTS) for r in rows], schema)
+
+
+def test_customer_profiles_that_differ_in_a_null_stay_apart(spark):
+    day = {"transaction_date": dt.date(2025, 3, 1), "transaction_amount": Decimal(5)}
+    service = _service(spark, [
+        {"customer_id": "c1", "customer_email_hash": "a", "txn_id": "t1", **day},
+        {"customer_id": "c1", "customer_phone_hash": "a", "txn_id": "t2", **day},
+        {"customer_id": "c1", "customer_phone_hash": "a", "txn_id": "t3", **day},
+        {"customer_id": "", "txn_id": "t4", **day}, {"txn_id": "t5", **day}, {"txn_id": "t5", **day}])
+    life = customers.customer_lifetime(service, "2025-07-01")
+    assert {(r.customer_id, r.customer_email_hash, r.customer_phone_hash, r.lifetime_transaction_count,
+             r.lifetime_gross_value) for r in life.collect()} == {
+        ("c1", "a", None, 1, 5), ("c1", None, "a", 2, 10), ("", None, None, 1, 5), (None, None, None, 1, 10)}
+
+
+def test_customer_measures_are_joined_without_another_shuffle(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        life = customers.customer_lifetime(_service(spark, [{"customer_id": "c1"}]), "2025-07-01")
+        plan = life._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert plan.count("Exchange hashpartitioning") == 3  # one for the sums, two for the distinct counts
