@@ -138,7 +138,7 @@ def test_every_run_has_its_own_count_and_large_models_use_shorter_runs(spark, wo
                         before.setdefault((run, toxic), set()).add(word[at - 1])
     for (run, toxic), letters in before.items():
         counts[run][not toxic] += len(letters)
-    model = toxicity.build_model(marked, max_runs=len(counts))
+    model = toxicity.build_model(marked, order)
     assert model.order == order
     asked = [*words[:40], "źle3", "𝒳y", "unseen", "x"]
     found = toxicity.word_ratios(pa.array(asked), model)
