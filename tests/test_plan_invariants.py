@@ -1,6 +1,8 @@
 """Plan-level invariants of the batch jobs: rows stay in the JVM, no job pairs
 every row with every other, and conformance loses no row unaccounted."""
 
+import re
+
 import pytest
 
 from ledgerline.functions.rules import RULES_BY_ENTITY, all_pass
@@ -47,3 +49,16 @@ def test_kept_plus_rejected_equals_input(spark, data_root, entity):
     checked = conform(entity, feed, "2025-07-01", enforce=False)
     rejected = checked.where(f"NOT coalesce({all_pass(RULES_BY_ENTITY[entity])}, false)").count()
     assert conform(entity, feed, "2025-07-01").count() + rejected == feed.count()
+
+
+def test_joins_never_shuffle_the_columns_of_all_tables(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        unified = analytics.unified_transactions(spark, f"{data_root}/sf0.001")
+        plan = unified._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    widths = [int(n) for n in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan)]
+    assert len(widths) == 10 and max(widths) < 0.65 * len(unified.columns)
