@@ -1,5 +1,7 @@
 """The daily refresh over a small environment: all datasets, rerun laws, catalog."""
 
+from collections import Counter
+
 from ledgerline.sources.tables import Environment, catalog_listing
 from ledgerline.streaming import refresh
 
@@ -50,3 +52,16 @@ def test_refresh_stopped_midway_reaches_the_same_counts(spark, tmp_path):
     resumed = {r.dataset: r.row_count for r in
                refresh.incremental_refresh(spark, cut, landing, "2025-07-01").collect()}
     assert resumed == expected
+
+
+def test_views_of_the_stored_join_equal_views_joined_directly(spark, data_root):
+    from ledgerline.operators import views
+    from ledgerline.plans.layers import silver_set
+    from ledgerline.sources.tables import stored
+    sides = silver_set(spark, f"{data_root}/odd", "tocpmd")
+    context = stored(views.transaction_context(*sides), "transaction-context")
+    for project, view in ((views.service_projection, views.customer_service),
+                          (views.risk_projection, views.risk_operations)):
+        once, direct = (df.drop("_processed_at") for df in (project(context), view(*sides)))
+        assert once.schema.simpleString() == direct.schema.simpleString()
+        assert Counter(once.collect()) == Counter(direct.collect()) != Counter()
