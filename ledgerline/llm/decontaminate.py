@@ -1,11 +1,12 @@
 """Find documents that repeat or paraphrase benchmark items.
 
-Documents are cut into overlapping passages.  Those that hold at least half of an item's
-words, in any order, are compared with it word by word: the longest common subsequence must
-cover most of the item, or a good part of it together with its answer, the last sentence.
-No match has fewer of the words, so none is lost, whichever words were changed.  How close
-a match is in meaning is measured by its cosine with the item, after weighting by TF-IDF and
-projection onto the leading directions of a randomised singular value decomposition.
+Documents are cut into overlapping passages, weighted by TF-IDF over the words of the
+benchmark, and projected onto the leading directions of a randomised singular value
+decomposition of all documents.  There a reworded or rearranged passage stays close to its
+item: passages with a high enough cosine are searched out, and the closest ones match.  The
+others are compared word by word: the longest common subsequence must cover most of the item,
+or a good part of it together with its answer, the last sentence.  So that no such match is
+lost to the projection, passages with half of an item's words are compared whatever their cosine.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from ledgerline.llm.storage import stored
 from ledgerline.llm.text import WORD_GAP, parts, word_codes
 
 ITEMS = 256  # benchmark items that are searched together; larger benchmarks take several turns
-RANK = 288  # directions kept: one for each item of a turn, and some to spare
+RANK = 128  # directions kept
 SLICE = 256  # passages that are projected at once
+NEAR = 0.8  # cosine from which a passage is compared with an item
+SAME = 0.95  # cosine that is a match by itself
 COMMON = 0.02  # share of the benchmark's texts beyond which a word says little about an answer
 COVERED = 0.7  # share of an item's words, in order, that is a match by itself
 COVERED_WITH_ANSWER, ANSWER_COVERED = 0.5, 0.7
@@ -134,11 +137,18 @@ def _word_copies(items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return most, first, table
 
 
-def _passages(coded: DataFrame, items: Items) -> DataFrame:
-    """Passages with enough words of some items to match them, as the codes of all their benchmark words."""
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+
+def _passages(coded: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
+    """Passages near some items, or with enough of their words, as the codes of all their benchmark words."""
     window, step, size = items.window, items.window // 3, len(items.vocabulary)
     most, first_copy, table = _word_copies(items)
     least = np.array([np.ceil(min(COVERED, COVERED_WITH_ANSWER) * len(w)) for w in items.words])
+    directions = basis * weights[:, None].astype(np.float32)
+    own = _unit(_weighted(
+        np.concatenate(items.words), np.append(0, np.cumsum([len(w) for w in items.words])), directions))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,7 +158,7 @@ def _passages(coded: DataFrame, items: Items) -> DataFrame:
             row = np.repeat(np.arange(len(batch)), counts)
             start = offsets[row] + step * (np.arange(len(row)) - first[row])
             end = np.minimum(start + window, offsets[row + 1])
-            keep, near = [], []
+            keep, near, cosines = [], [], []
             for a in range(0, len(row), SLICE):
                 lengths = (end - start)[a:a + SLICE]
                 at = np.repeat(start[a:a + SLICE] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
@@ -156,52 +166,59 @@ def _passages(coded: DataFrame, items: Items) -> DataFrame:
                 new = np.flatnonzero(np.diff(words, prepend=-1))
                 copy = np.arange(len(words)) - np.repeat(new, np.diff(np.append(new, len(words))))
                 passage, word = np.divmod(words, size)
-                some = copy < most[word]
-                passage, entry = passage[some], (first_copy[word] + copy)[some]
                 if not len(passage):
                     continue
+                latent = np.add.reduceat(directions[word[new]], np.flatnonzero(np.diff(passage[new], prepend=-1)))
+                cosine = _unit(latent) @ own.T
+                some = copy < most[word]
+                passage, entry = passage[some], (first_copy[word] + copy)[some]
                 begins = np.flatnonzero(np.diff(passage, prepend=-1))
                 shared = np.add.reduceat(table.view(np.uint64)[entry], begins).view(table.dtype)[:, :len(least)]
-                enough = shared >= least
+                enough = (shared >= least) | (cosine >= NEAR)
                 found = np.flatnonzero(enough.any(1))
                 keep.extend((a + passage[begins[found]]).tolist())
                 near.extend(np.flatnonzero(enough[k]) for k in found)
+                cosines.extend(cosine[k, enough[k]] for k in found)
             found = [codes[s:e] for s, e in zip(start[keep].tolist(), end[keep].tolist())] if keep else []
             keep = np.array(keep, np.int64)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"].take(pa.array(row[keep])), "start": (start - offsets[row])[keep],
                 "codes": pa.array([f[f >= 0] for f in found], pa.list_(pa.int32())),
-                "items": pa.array(near, pa.list_(pa.int32()))})
+                "items": pa.array(near, pa.list_(pa.int32())), "cosines": pa.array(cosines, pa.list_(pa.float32()))})
 
-    return coded.mapInArrow(cut, "doc_id long, start long, codes array<int>, items array<int>")
+    return coded.mapInArrow(cut, "doc_id long, start long, codes array<int>, items array<int>, cosines array<float>")
 
 
-def _weighted(codes: np.ndarray, offsets: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """TF-IDF rows times ``basis``; every word counts once in a passage."""
-    size = len(weights)
+def _weighted(codes: np.ndarray, offsets: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """Sums of the weighted ``directions`` of each row's words; every word counts once in a row."""
+    size = len(directions)
     row, word = np.divmod(np.unique(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) * size + codes), size)
-    out = np.zeros((len(offsets) - 1, basis.shape[1]), np.float32)
+    out = np.zeros((len(offsets) - 1, directions.shape[1]), np.float32)
     starts = np.flatnonzero(np.diff(row, prepend=-1))
     if len(row):
-        out[row[starts]] = np.add.reduceat(basis[word] * weights[word, None].astype(np.float32), starts)
+        out[row[starts]] = np.add.reduceat(directions[word], starts)
     return out
 
 
-def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
-    """Orthonormal directions that span the leading right singular vectors of the passages.
+def latent_basis(coded: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
+    """Orthonormal directions that span the leading right singular vectors of the documents.
 
     One pass multiplies a random matrix by A and then by its transpose; tasks add up their
-    passages' parts word by word.
+    documents' parts word by word.
     """
     size = len(weights)
     start = np.random.default_rng(11).standard_normal((size, min(rank, size))).astype(np.float32)
 
+    weighted_start = start * weights[:, None].astype(np.float32)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(start.shape, np.float32)
         for batch in batches:
             for a in range(0, len(batch), SLICE):
                 codes, offsets = _lists(batch["codes"].slice(a, SLICE))
-                rows = _weighted(codes, offsets, weights, start)
+                offsets = np.append(0, np.cumsum(codes >= 0))[offsets]
+                codes = codes[codes >= 0]
+                rows = _weighted(codes, offsets, weighted_start)
                 row, word = np.divmod(np.unique(np.repeat(np.arange(len(rows)), np.diff(offsets)) * size + codes), size)
                 order = np.argsort(word, kind="stable")
                 row, word = row[order], word[order]
@@ -215,7 +232,7 @@ def latent_basis(passages: DataFrame, weights: np.ndarray, rank: int = RANK) ->
         return pa.table({"word": group["word"][:1], "part": pa.array(
             [np.stack(group["part"].to_numpy()).sum(0)], pa.list_(pa.float32()))})
 
-    sums = passages.mapInArrow(sketch, "word long, part array<float>").groupBy("word").applyInArrow(
+    sums = coded.select("codes").mapInArrow(sketch, "word long, part array<float>").groupBy("word").applyInArrow(
         add, "word long, part array<float>").toArrow()
     image = np.zeros(start.shape)
     if len(sums):
@@ -244,7 +261,8 @@ def telling_words(words: np.ndarray, common: np.ndarray) -> tuple[int, ...]:
 
 
 def _matches(passages: DataFrame, items: Items, common: pa.Array) -> DataFrame:
-    """Pairs of passage and item (its number) that pass the comparison word by word."""
+    """Pairs of passage and item that mean the same or pass the comparison word by word."""
+    ids = pa.array(items.ids, pa.int64())
     words = [tuple(w.tolist()) for w in items.words]
     common = pc.is_in(items.vocabulary, common).to_numpy(zero_copy_only=False)
     answers = [telling_words(w, common) for w in items.answers]
@@ -254,50 +272,29 @@ def _matches(passages: DataFrame, items: Items, common: pa.Array) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, found = [], []
-            for row, (codes, near) in enumerate(zip(batch["codes"], batch["items"])):
+            for row, (codes, near, cosines) in enumerate(zip(batch["codes"], batch["items"], batch["cosines"])):
                 passage = tuple(codes.values.to_numpy().tolist())
-                for item in near.values.to_numpy().tolist():
+                for item, cosine in zip(near.values.to_numpy().tolist(), cosines.values.to_numpy().tolist()):
                     covered = common_words(words[item], passage) / len(words[item])
-                    if covered < COVERED_WITH_ANSWER:
+                    if covered < COVERED_WITH_ANSWER and cosine < SAME:
                         continue
                     answer = common_words(answers[item], passage) / max(1, len(answers[item]))
-                    if covered >= COVERED or (
+                    if covered >= COVERED or cosine >= SAME or (
+                            covered >= COVERED_WITH_ANSWER and
                             answer >= ANSWER_COVERED and
                             common_words(backing[item], passage) >= COVERED_WITH_ANSWER * len(backing[item])):
                         rows.append(row)
-                        found.append((item, covered, answer))
+                        found.append((item, cosine, covered, answer))
             if rows:
-                item, covered, answer = zip(*found)
-                some = batch.select(["doc_id", "start", "codes"]).take(pa.array(rows))
-                yield pa.record_batch({**dict(zip(some.schema.names, some.columns)), "item": pa.array(item, pa.int64()),
-                                       "covered": pa.array(covered), "answer_covered": pa.array(answer)})
-        common_words.cache_clear()  # workers live on, and their next task may need the memory
-
-    return passages.mapInArrow(compare, "doc_id long, start long, codes array<int>, item long, covered double, "
-                                        "answer_covered double")
-
-
-def _with_cosine(matches: DataFrame, items: Items, weights: np.ndarray, basis: np.ndarray) -> DataFrame:
-    """Matches with the item's id and the cosine between passage and item."""
-    def unit(x: np.ndarray) -> np.ndarray:
-        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
-
-    own = unit(_weighted(
-        np.concatenate(items.words), np.append(0, np.cumsum([len(w) for w in items.words])), weights, basis))
-    ids = pa.array(items.ids, pa.int64())
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a in range(0, len(batch), SLICE):
-                part = batch.slice(a, SLICE)
-                latent = unit(_weighted(*_lists(part["codes"]), weights, basis))
-                cosine = (latent * own[part["item"].to_numpy()]).sum(1)
+                item, cosine, covered, answer = zip(*found)
+                some = batch.select(["doc_id", "start"]).take(pa.array(rows))
                 yield pa.record_batch({
-                    "doc_id": part["doc_id"], "item_id": ids.take(part["item"]), "start": part["start"],
-                    "cosine": cosine.astype(float), "covered": part["covered"], "answer_covered": part["answer_covered"]})
+                    "doc_id": some["doc_id"], "item_id": ids.take(pa.array(item)), "start": some["start"],
+                    "cosine": pa.array(cosine), "covered": pa.array(covered), "answer_covered": pa.array(answer)})
+        common_words.cache_clear()  # workers live on, and their next task may need the memory
 
-    return matches.mapInArrow(
-        measure, "doc_id long, item_id long, start long, cosine double, covered double, answer_covered double")
+    return passages.mapInArrow(
+        compare, "doc_id long, item_id long, start long, cosine double, covered double, answer_covered double")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -322,8 +319,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 continue
             coded = stored(_coded_documents(docs, items), "benchmark-words")
             weights = word_weights(coded, len(items.vocabulary))
-            matches = stored(_matches(_passages(coded, items), items, common), "benchmark-matches")
-            found.append(_with_cosine(matches, items, weights, latent_basis(matches.select("codes"), weights)))
+            found.append(_matches(_passages(coded, items, weights, latent_basis(coded, weights)), items, common))
     if not found:
         return spark.createDataFrame(
             [], "doc_id long, item_id long, covered double, answer_covered double, cosine double, start long")

@@ -87,6 +87,16 @@ def test_paraphrases_that_change_only_rare_words_are_found(spark, prose):
     assert {r.doc_id: round(r.covered, 2) for r in found.collect()} == {1000: 0.74, 1001: 1.0}
 
 
+def test_rearranged_items_are_found_by_their_meaning(spark, prose):
+    items = [(k, prose(k, 24)) for k in range(30)]
+    docs = [(k, prose(500 + k, 200)) for k in range(300)]
+    docs += [(1000 + k, " ".join(reversed(text.split()))) for k, text in items[:5]]
+    found = decontaminate.contaminated(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1000 + k, k) for k in range(5)}
+    assert all(r.covered < 0.5 and r.cosine > 0.95 for r in found)
+
+
 def test_answers_count_in_small_and_in_widely_copied_tables(spark, prose):
     # Made-up items; the second one's answer has only words that most items have.
     items = [(1, f"{prose(1, 14)}. {prose(2, 6)}."), (2, f"{prose(3, 14)}. It is so.")]
