@@ -137,6 +137,13 @@ def _word_copies(items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return most, first, table
 
 
+def _words_present(row: np.ndarray, word: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """A row for each text with 1 for every word that it has, however often."""
+    present = np.zeros(shape, np.float32)
+    present[row, word] = 1
+    return present
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
@@ -147,8 +154,8 @@ def _passages(coded: DataFrame, items: Items, weights: np.ndarray, basis: np.nda
     most, first_copy, table = _word_copies(items)
     least = np.array([np.ceil(min(COVERED, COVERED_WITH_ANSWER) * len(w)) for w in items.words])
     directions = basis * weights[:, None].astype(np.float32)
-    own = _unit(_weighted(
-        np.concatenate(items.words), np.append(0, np.cumsum([len(w) for w in items.words])), directions))
+    item = np.repeat(np.arange(len(items.words)), [len(w) for w in items.words])
+    own = _unit(_words_present(item, np.concatenate(items.words), (len(items.words), size)) @ directions)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,12 +175,12 @@ def _passages(coded: DataFrame, items: Items, weights: np.ndarray, basis: np.nda
                 passage, word = np.divmod(words, size)
                 if not len(passage):
                     continue
-                latent = np.add.reduceat(directions[word[new]], np.flatnonzero(np.diff(passage[new], prepend=-1)))
-                cosine = _unit(latent) @ own.T
+                cosine = _unit(_words_present(passage[new], word[new], (len(lengths), size)) @ directions) @ own.T
                 some = copy < most[word]
                 passage, entry = passage[some], (first_copy[word] + copy)[some]
                 begins = np.flatnonzero(np.diff(passage, prepend=-1))
                 shared = np.add.reduceat(table.view(np.uint64)[entry], begins).view(table.dtype)[:, :len(least)]
+                cosine = cosine[passage[begins]]
                 enough = (shared >= least) | (cosine >= NEAR)
                 found = np.flatnonzero(enough.any(1))
                 keep.extend((a + passage[begins[found]]).tolist())
@@ -189,17 +196,6 @@ def _passages(coded: DataFrame, items: Items, weights: np.ndarray, basis: np.nda
     return coded.mapInArrow(cut, "doc_id long, start long, codes array<int>, items array<int>, cosines array<float>")
 
 
-def _weighted(codes: np.ndarray, offsets: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """Sums of the weighted ``directions`` of each row's words; every word counts once in a row."""
-    size = len(directions)
-    row, word = np.divmod(np.unique(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)) * size + codes), size)
-    out = np.zeros((len(offsets) - 1, directions.shape[1]), np.float32)
-    starts = np.flatnonzero(np.diff(row, prepend=-1))
-    if len(row):
-        out[row[starts]] = np.add.reduceat(directions[word], starts)
-    return out
-
-
 def latent_basis(coded: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.ndarray:
     """Orthonormal directions that span the leading right singular vectors of the documents.
 
@@ -216,15 +212,10 @@ def latent_basis(coded: DataFrame, weights: np.ndarray, rank: int = RANK) -> np.
         for batch in batches:
             for a in range(0, len(batch), SLICE):
                 codes, offsets = _lists(batch["codes"].slice(a, SLICE))
-                offsets = np.append(0, np.cumsum(codes >= 0))[offsets]
-                codes = codes[codes >= 0]
-                rows = _weighted(codes, offsets, weighted_start)
-                row, word = np.divmod(np.unique(np.repeat(np.arange(len(rows)), np.diff(offsets)) * size + codes), size)
-                order = np.argsort(word, kind="stable")
-                row, word = row[order], word[order]
-                begins = np.flatnonzero(np.diff(word, prepend=-1))
-                if len(word):
-                    total[word[begins]] += np.add.reduceat(rows[row], begins) * weights[word[begins], None]
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+                present = _words_present(row[codes >= 0], codes[codes >= 0], (len(offsets) - 1, size))
+                total += present.T @ (present @ weighted_start)
+        total *= weights[:, None]
         used = np.flatnonzero(total.any(1))
         yield pa.record_batch({"word": pa.array(used, pa.int64()), "part": pa.array(list(total[used]), pa.list_(pa.float32()))})
 
