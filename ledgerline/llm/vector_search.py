op9_nearest_vectors: take queries through the metric tree in blocks

Symptom: the vector search spent far more CPU time than comparing its vectors needs.
Evidence: 1,608 of 1,804 task seconds per GB were Python's, in a loop that opened the tree's pages for one query after another.
Fix: a block of up to 1,024 queries now goes through the tree together, with one matrix product per page; what a query finds on its nearest page still rules out others by the triangle inequality.
Effect: at 0.6 GB of input CPU 235 -> 153 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10386 -> 510 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 859 -> 30 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 0.6 GB of input CPU 209 -> 145 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -2,20 +2,21 @@
 
 Vectors are lifted by one coordinate onto a sphere, where a larger inner product means a
 smaller Euclidean distance, so a metric tree applies.  Its pages hold routing vectors with
-covering radii and distances to the parent.  The search opens the most promising page
-first; the triangle inequality on stored distances rules out most pages unopened and
-many entries uncomputed.  Each task builds a tree over its share of the vectors and reads
-the queries in blocks from shared storage, so neither side is held whole anywhere.
+covering radii and distances to the parent.  A block of queries goes through the tree
+together, so each page costs one matrix product for all of them.  Every query first looks
+at the page nearest to it; the triangle inequality on stored distances then rules out pages
+unopened and entries uncomputed.  Each task builds a tree over its share of the vectors and
+reads the queries in blocks from shared storage, so neither side is held whole anywhere.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window, functions as F
@@ -24,7 +25,8 @@ from ledgerline.session import new_work_area
 
 PAGE = 128  # entries per page
 TREE_VECTORS = 50_000  # vectors per tree, which bounds a task's memory
-QUERY_BLOCK = 4096
+QUERY_BLOCK = 1024  # queries searched together
+NONE = -np.iinfo(np.int64).max  # the score of a place without a vector
 
 
 class Page(NamedTuple):
@@ -65,48 +67,68 @@ def build_tree(vectors: np.ndarray, ids: np.ndarray, parent: np.ndarray | None =
                 [build_tree(vectors[g], ids[g], vectors[s]) for g, s in zip(groups, seeds)])
 
 
-def search(tree: Page, query: np.ndarray, own_id: int, k: int, sphere: float) -> list[tuple[int, int]]:
-    """The ``k`` best (score, vec_id) for a query; ties go to smaller ids."""
-    point = np.append(query, 0.0).astype(float)
-    size = float(point @ point)
-    slack = 1e-9 * (size + sphere) + 1e-6
-    best: list[tuple[int, int]] = []  # a heap of (score, -id): the worst on top
-    reach = np.inf  # distance beyond which nothing can enter
-    queue, serial = [(0.0, 0, 0.0, tree)], 0
-    while queue:
-        bound, _, from_parent, page = heapq.heappop(queue)
-        if bound > reach:
-            break
+def search(tree: Page, queries: np.ndarray, own_ids: np.ndarray, k: int, sphere: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best scores and their vec_ids for each query, best first; ties go to smaller ids.
+
+    Places that no vector fills have the score ``NONE``.
+    """
+    points = queries.astype(float)
+    spread = (points ** 2).sum(1) + sphere
+    slack = 1e-5 * np.sqrt(spread)  # far above the rounding errors of distances
+    exact = np.sqrt(spread.max() * sphere) < 2 ** 52  # products of floats are whole numbers then
+    scores = np.full((len(queries), k), NONE)
+    ids = np.zeros((len(queries), k), np.int64)
+    reach = np.full(len(queries), np.inf)  # distance beyond which nothing can enter
+
+    def visit(page: Page, some: np.ndarray, from_parent: np.ndarray, nearest_only: bool) -> None:
+        """Search a page for some queries, given their distances to its routing vector."""
         radii = 0.0 if page.radii is None else page.radii
-        able = np.arange(len(page.vectors))
-        if page is not tree:
-            able = np.flatnonzero(np.abs(from_parent - page.to_parent) - radii <= reach)
+        able = np.abs(from_parent[:, None] - page.to_parent) - radii <= reach[some, None]
+        some, entries = some[able.any(1)], np.flatnonzero(able.any(0))
+        if not len(some):
+            return
+        vectors = page.vectors[entries, :-1]
         if page.ids is not None:
-            scores = page.vectors[able, :-1].astype(np.int64) @ query
-            for score, vec_id in zip(scores.tolist(), page.ids[able].tolist()):
-                if vec_id == own_id or (len(best) == k and (score, -vec_id) <= best[0]):
-                    continue
-                (heapq.heappush if len(best) < k else heapq.heapreplace)(best, (score, -vec_id))
-            if len(best) == k:
-                reach = np.sqrt(max(0.0, size + sphere - 2 * best[0][0] + slack))
-            continue
-        distances = _distances(page.vectors[able], point)
-        for entry, distance in zip(able.tolist(), distances.tolist()):
-            serial += 1
-            least = max(bound, distance - page.radii[entry])
-            if least <= reach:
-                heapq.heappush(queue, (least, serial, distance, page.pages[entry]))
-    return [(score, -negative) for score, negative in sorted(best, reverse=True)]
-
-
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and integer vectors, by vector length, up to ``TREE_VECTORS`` at a time."""
+            products = (points[some] @ vectors.T).astype(np.int64) if exact else queries[some] @ vectors.astype(np.int64).T
+            enter(some, products, page.ids[entries])
+            return
+        distances = np.sqrt(np.maximum(spread[some, None] - 2 * (points[some] @ vectors.T), 0))
+        wanted = np.ones(distances.shape, bool)
+        if nearest_only:
+            wanted = distances.argmin(1)[:, None] == np.arange(len(entries))
+        for i, entry in enumerate(entries):
+            chosen = wanted[:, i] & (distances[:, i] - page.radii[entry] <= reach[some])
+            if chosen.any():
+                visit(page.pages[entry], some[chosen], distances[chosen, i], nearest_only)
+
+    def enter(some: np.ndarray, products: np.ndarray, vec_ids: np.ndarray) -> None:
+        """Keep the best of what some queries had and of a leaf's vectors."""
+        products[own_ids[some, None] == vec_ids] = NONE
+        better = products.max(1) >= scores[some, -1]
+        some, products = some[better], products[better]
+        all_scores = np.hstack([scores[some], products])
+        all_ids = np.hstack([ids[some], np.broadcast_to(vec_ids, products.shape)])
+        best = np.lexsort((all_ids, -all_scores))[:, :k]
+        scores[some], ids[some] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
+        worst = scores[some, -1]
+        bound = np.sqrt(np.maximum(spread[some] - 2.0 * worst, 0)) + slack[some]
+        reach[some] = np.where(worst == NONE, reach[some], np.minimum(reach[some], bound))
+
+    everyone, start = np.arange(len(queries)), np.zeros(len(queries))
+    visit(tree, everyone, start, nearest_only=True)  # the reach found there rules out pages from the start
+    scores[:] = NONE
+    visit(tree, everyone, start, nearest_only=False)
+    return scores, ids
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and integer vectors, by vector length, up to ``most`` at a time."""
     waiting: dict[int, list] = {}
     for batch in batches:
         for vec_id, vector in zip(batch["vec_id"].to_pylist(), batch["vector"]):
             rows = waiting.setdefault(len(vector), [])
             rows.append((vec_id, vector.values.to_numpy()))
-            if len(rows) == TREE_VECTORS:
+            if len(rows) == most:
                 yield _stack(waiting.pop(len(vector)))
     for rows in waiting.values():
         yield _stack(rows)
@@ -116,6 +138,16 @@ def _stack(rows: list) -> tuple[np.ndarray, np.ndarray]:
     return np.array([r[0] for r in rows]), np.stack([r[1] for r in rows])
 
 
+def _queries(folder: str, length: int) -> Iterator[pa.RecordBatch]:
+    """The stored queries of one vector length."""
+    system, root = fs.FileSystem.from_uri(folder)
+    files = [f.path for f in system.get_file_info(fs.FileSelector(root)) if f.path.endswith(".parquet")]
+    for path in sorted(files):
+        with system.open_input_file(path) as source:
+            for batch in pq.ParquetFile(source).iter_batches(QUERY_BLOCK):
+                yield batch.filter(pc.equal(pc.list_value_length(batch["vector"]), length))
+
+
 def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query, exactly.
 
@@ -131,21 +163,15 @@ def top_inner_products(vectors: DataFrame, is_query: str, k: int = 5) -> DataFra
     usable.where(is_query).write.parquet(folder)
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
-        files = [f.path for f in system.get_file_info(fs.FileSelector(root)) if f.path.endswith(".parquet")]
-        for ids, block in _blocks(batches):
+        for ids, block in _blocks(batches, TREE_VECTORS):
             norms = (block.astype(float) ** 2).sum(1)
             sphere = float(norms.max())
             tree = build_tree(np.column_stack([block, np.sqrt(sphere - norms)]), ids)
-            for path in sorted(files):
-                with system.open_input_file(path) as source:
-                    for queries in pq.ParquetFile(source).iter_batches(QUERY_BLOCK):
-                        found = [(query_id, vec_id, score) for query_id, query in zip(
-                            queries["vec_id"].to_pylist(), queries["vector"]) if len(query) == block.shape[1]
-                            for score, vec_id in search(tree, query.values.to_numpy(), query_id, k, sphere)]
-                        if found:
-                            columns = zip(("query_id", "vec_id", "score"), zip(*found))
-                            yield pa.record_batch({n: pa.array(c, pa.int64()) for n, c in columns})
+            for query_ids, queries in _blocks(_queries(folder, block.shape[1]), QUERY_BLOCK):
+                scores, vec_ids = search(tree, queries, query_ids, k, sphere)
+                filled = scores != NONE
+                columns = {"query_id": np.repeat(query_ids, filled.sum(1)), "vec_id": vec_ids[filled], "score": scores[filled]}
+                yield pa.record_batch({n: pa.array(c, pa.int64()) for n, c in columns.items()})
 
     found = usable.mapInArrow(nearest, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

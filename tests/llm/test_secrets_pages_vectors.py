@@ -4,6 +4,7 @@ import random
 import re
 import time
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import pages, secrets, vector_search
@@ -100,3 +101,33 @@ def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     for i, query in whole[::20]:
         scores = [(-sum(a * b for a, b in zip(query, v)), j) for j, v in whole if j != i]
         assert out[i] == [(j, -s) for s, j in sorted(scores)[:5]]
+
+
+def test_a_block_of_queries_opens_each_page_at_most_twice():
+    class Opened(list):
+        count = 0
+
+        def __getitem__(self, i):
+            self.count += 1
+            return super().__getitem__(i)
+
+    random.seed(5)
+    for size in (9, 10 ** 9):  # products of the larger numbers are not whole as floats
+        vectors = np.array([[random.randrange(-size, size) for _ in range(4)] for _ in range(1000)])
+        ids = np.arange(1000) // 2  # every id twice, with different vectors
+        norms = (vectors.astype(float) ** 2).sum(1)
+        tree = vector_search.build_tree(np.column_stack([vectors, np.sqrt(norms.max() - norms)]), ids)
+        tree = tree._replace(pages=Opened(tree.pages))
+        scores, found = vector_search.search(tree, vectors[:300], ids[:300], 5, float(norms.max()))
+        assert tree.pages.count <= 2 * len(tree.pages)
+        for i in range(300):
+            best = sorted((-int(vectors[i] @ v), j) for j, v in zip(ids.tolist(), vectors) if j != ids[i])[:5]
+            assert list(zip((-scores[i]).tolist(), found[i].tolist())) == best
+
+
+def test_vectors_without_enough_others_give_fewer_neighbours(spark):
+    rows = [(1, [2, 0]), (1, [2, 0]), (2, [1, 5]), (3, [0, 0]), (4, [7]), (None, [9, 9]), (5, []), (6, None)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    out = vector_search.top_inner_products(frame, "vec_id < 9").orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in out] == [(1, 1, 2, 2), (1, 2, 3, 0), (2, 1, 1, 2), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
+    assert vector_search.top_inner_products(frame.where("false"), "vec_id < 9").count() == 0
