@@ -245,3 +245,16 @@ def test_customer_measures_are_joined_without_another_shuffle(spark):
     finally:
         spark.conf.set(threshold, before)
     assert plan.count("Exchange hashpartitioning") == 3  # one for the sums, two for the distinct counts
+
+
+def test_only_ids_are_shuffled_by_value_for_distinct_counts(spark):
+    day = {"transaction_date": dt.date(2025, 3, 1), "transaction_amount": Decimal(5)}
+    service = _service(spark, [
+        {"customer_id": "c1", "merchant_country": "US", "transaction_currency": "USD", **day},
+        {"customer_id": "c1", "merchant_country": "US", "transaction_currency": "GBP", **day},
+        {"customer_id": "c1", "merchant_country": "AU", **day}, {"customer_id": "c2", **day}])
+    life = customers.customer_lifetime(service, "2025-07-01")
+    assert {(r.customer_id, r.countries_transacted, r.currencies_used) for r in life.collect()} == {
+        ("c1", 2, 2), ("c2", 0, 0)}
+    expand = life._jdf.queryExecution().optimizedPlan().toString().split("Expand ")[1].splitlines()[0]
+    assert expand.count("txn_id#") > 0 and "merchant_country#" not in expand and "transaction_currency#" not in expand
